@@ -77,7 +77,8 @@ def disjoint_segments(ranges: DataFrame, lo: str, hi: str, range_id: str, priori
     w = Window.orderBy("seg_start")
     chained = (edge.withColumn("_prev_end", F.lag("seg_end").over(w))
                .withColumn("_prev_id", F.lag("range_id").over(w))
-               .withColumn("_new", ~((F.col("_prev_end") == F.col("seg_start") - 1) & (F.col("_prev_id") == F.col("range_id"))))
+               .withColumn("_new", ~F.coalesce((F.col("_prev_end") == F.col("seg_start") - 1)
+                                               & (F.col("_prev_id") == F.col("range_id")), F.lit(False)))
                .withColumn("_chain", F.sum(F.col("_new").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0))))
     stitched = chained.groupBy("_chain").agg(F.min("seg_start").alias("seg_start"), F.max("seg_end").alias("seg_end"),
                                              F.first("range_id").alias("range_id")).drop("_chain")

@@ -14,10 +14,12 @@ def period_totals(df: DataFrame, key: str, period: str, value: str, out: str) ->
 def running(df: DataFrame, key: str, order: str, value: str, aggs: dict[str, str]) -> DataFrame:
     """Add running aggregates of ``value`` over each key's rows up to and including this one.
 
+    Rows are ordered by ``order`` ascending with nulls (an unknown period) last.
+
     ``aggs`` maps an output name to ``"sum"`` or ``"max"``. The window runs on per-period
     totals, so a key holds one row per period.
     """
-    w = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy(key).orderBy(F.col(order).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     fns = {"sum": F.sum, "max": F.max, "min": F.min}
     for name, fn in aggs.items():
         df = df.withColumn(name, fns[fn](value).over(w))

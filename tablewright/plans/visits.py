@@ -1,7 +1,7 @@
 """Monthly visit reports: running maximum and total, and change against the previous month.
 
 Months are opaque text ordered by code point, so a month written with an unusual hyphen is
-its own month. Visits are summed per user and month first, so each user's window holds one
+its own month; a null month sorts after every known month. Visits are summed per user and month first, so each user's window holds one
 row per month.
 """
 
@@ -29,7 +29,7 @@ def running_monthly_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visits_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    w = Window.partitionBy("user_id").orderBy("month")
+    w = Window.partitionBy("user_id").orderBy(F.col("month").asc_nulls_last())
     return (monthly_visits(spark, data_dir)
             .withColumn("prev_month", F.lag("month").over(w))
             .withColumn("change", F.col("visits") - F.lag("visits").over(w)))

@@ -49,3 +49,102 @@ COURSE_DAILY_TOTALS_SQL = PARSED_LOG_CTE + """
 SELECT day, course_type, course_id, count(*) AS visits, sum(traffic) AS total_traffic
 FROM clean GROUP BY ALL
 """
+
+# Formatted lines: enough tokens and a real time; traffic as written.
+LOG_FORMAT_SQL = PARSED_LOG_CTE + """
+SELECT strftime(make_timestamp((ep + 28800) * 1000000), '%Y-%m-%d %H:%M:%S') AS datetime,
+       url, bytes_text AS traffic, ip
+FROM stage2 WHERE n >= 11 AND ep IS NOT NULL
+"""
+
+LOG_REJECT_SUMMARY_SQL = PARSED_LOG_CTE + """
+SELECT source_file, reason, count(*) AS rejected,
+       count(*) / (SELECT count(*) FROM access_log a WHERE a.source_file = p.source_file) AS share
+FROM parsed p WHERE reason IS NOT NULL GROUP BY source_file, reason
+"""
+
+DUPLICATE_LOG_LINES_SQL = """
+SELECT line, count(*) AS copies, count(DISTINCT source_file) AS files
+FROM access_log GROUP BY line HAVING count(*) >= 2
+"""
+
+LATE_LOG_LINES_SQL = PARSED_LOG_CTE + """
+SELECT source_file, file_day, day, count(*) AS lines FROM (
+  SELECT source_file, day,
+    CASE WHEN regexp_extract(source_file, '([0-9]{8})\\.log$', 1) <> '' THEN
+      substr(regexp_extract(source_file, '([0-9]{8})\\.log$', 1), 1, 4) || '-' ||
+      substr(regexp_extract(source_file, '([0-9]{8})\\.log$', 1), 5, 2) || '-' ||
+      substr(regexp_extract(source_file, '([0-9]{8})\\.log$', 1), 7, 2) END AS file_day
+  FROM clean)
+WHERE day IS DISTINCT FROM file_day GROUP BY ALL
+"""
+
+
+def course_ranking_sql(day: str, course_type: str, measure: str, ascending: bool) -> str:
+    """Per-course totals of one day and type with their 1-based position."""
+    agg, name = ("sum(traffic)", "total_traffic") if measure == "traffic" else ("count(*)", "times")
+    direction = "ASC" if ascending else "DESC"
+    return PARSED_LOG_CTE + f"""
+SELECT day, course_id, {name},
+       CAST(row_number() OVER (ORDER BY {name} {direction}, course_id ASC) AS INTEGER) AS position
+FROM (SELECT '{day}' AS day, course_id, {agg} AS {name} FROM clean
+      WHERE day = '{day}' AND course_type = '{course_type}' GROUP BY course_id)
+"""
+
+
+COURSE_TRAFFIC_RANKING_SQL = course_ranking_sql("2024-03-11", "article", "traffic", False)
+COURSE_VISITS_RANKING_SQL = course_ranking_sql("2024-03-11", "article", "visits", False)
+BOTTOM_COURSES_BY_TRAFFIC_SQL = course_ranking_sql("2024-03-11", "video", "traffic", True)
+BOTTOM_COURSES_BY_VISITS_SQL = course_ranking_sql("2024-03-11", "video", "visits", True)
+
+TOP_COURSES_PER_TYPE_DAILY_SQL = PARSED_LOG_CTE + """
+SELECT day, course_type, position, course_id, visits FROM (
+  SELECT day, course_type, course_id, visits,
+         CAST(row_number() OVER (PARTITION BY day, course_type ORDER BY visits DESC, course_id) AS INTEGER) AS position
+  FROM (SELECT day, course_type, course_id, count(*) AS visits FROM clean GROUP BY ALL))
+WHERE position <= 10
+"""
+
+COURSE_UNIQUE_VISITORS_SQL = PARSED_LOG_CTE + """
+SELECT day, course_type, course_id, count(DISTINCT ip) AS visitors FROM clean GROUP BY ALL
+"""
+
+HOURLY_TRAFFIC_SQL = PARSED_LOG_CTE + """
+SELECT day, substr(time, 1, 2) AS hour, count(*) AS visits, sum(traffic) AS total_traffic,
+       count(DISTINCT ip) AS visitors
+FROM clean GROUP BY ALL
+"""
+
+TOP_COURSES_OVERALL_SQL = PARSED_LOG_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY visits_estimate DESC, course_type, course_id) AS INTEGER) AS position,
+       course_type, course_id, visits_estimate
+FROM (SELECT course_type, course_id, count(*) AS visits_estimate FROM clean GROUP BY ALL)
+ORDER BY visits_estimate DESC, course_type, course_id LIMIT 20
+"""
+
+# Sessions by a plain window over each address's rows.
+VISITOR_SESSIONS_SQL = PARSED_LOG_CTE + """
+, gaps AS (
+  SELECT ip, epoch, traffic, course_type, course_id,
+         epoch - lag(epoch) OVER (PARTITION BY ip ORDER BY epoch) AS gap FROM clean
+), numbered AS (
+  SELECT *, sum(CASE WHEN gap IS NULL OR gap > 1800 THEN 1 ELSE 0 END)
+            OVER (PARTITION BY ip ORDER BY epoch ROWS UNBOUNDED PRECEDING) AS sid FROM gaps
+)
+SELECT ip,
+       strftime(make_timestamp((min(epoch) + 28800) * 1000000), '%Y-%m-%d %H:%M:%S') AS start,
+       strftime(make_timestamp((max(epoch) + 28800) * 1000000), '%Y-%m-%d %H:%M:%S') AS "end",
+       count(*) AS requests, sum(traffic) AS total_traffic,
+       count(DISTINCT (course_type, course_id)) AS courses
+FROM numbered GROUP BY ip, sid
+"""
+
+LOG_DAILY_INCREMENTAL_LOAD_SQL = PARSED_LOG_CTE + """
+SELECT url, course_type, course_id, traffic, ip, city, time, day FROM clean
+WHERE source_file LIKE '%access-20240311.log'
+"""
+
+SQL_OVER_VIEWS_SQL = PARSED_LOG_CTE + """
+SELECT day, course_id, sum(traffic) AS total_traffic, count(*) AS visits FROM clean
+WHERE day = '2024-03-11' AND course_type = 'article' GROUP BY day, course_id
+"""
