@@ -69,7 +69,14 @@ def disjoint_segments(ranges: DataFrame, lo: str, hi: str, range_id: str, priori
                .select("block", "range_id", "p1", "p2",
                        F.greatest(F.col("lo0"), F.col("block") * size).alias("lo"),
                        F.least(F.col("hi0"), F.col("block") * size + size - 1).alias("hi")))
-    pieces = clipped.groupBy("block").applyInPandas(_sweep_block, SEGMENT_SCHEMA)
+    # A block holding one clipped range is that range; only blocks with several ranges, where
+    # overlaps can occur, are swept in pandas.
+    counted = clipped.withColumn("_k", F.count(F.lit(1)).over(Window.partitionBy("block")))
+    single = counted.where(F.col("_k") == 1).select(
+        "block", F.col("lo").alias("seg_start"), F.col("hi").alias("seg_end"), "range_id")
+    swept = (counted.where(F.col("_k") > 1).drop("_k")
+             .groupBy("block").applyInPandas(_sweep_block, SEGMENT_SCHEMA))
+    pieces = single.unionByName(swept)
     # A piece that starts at its block's first address may continue the previous block's last
     # piece. Only such edge pieces take part in stitching: at most two per block.
     edge = (pieces.where((F.col("seg_start") == F.col("block") * size) | (F.col("seg_end") == F.col("block") * size + size - 1))

@@ -15,6 +15,7 @@ from tablewright.functions.delimited import as_decimal, as_integer, csv_fields,
 from tablewright.operators.joins import join_dimension
 from tablewright.session import work_dir
 from tablewright.sinks.files import write_parquet
+from tablewright.sinks import keyed
 from tablewright.sinks.keyed import latest_per_key
 from tablewright.sources.tables import read_table
 
@@ -326,3 +327,54 @@ def rating_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# --------------------------------------------------------------------------------------
+# Keyed ratings table
+# --------------------------------------------------------------------------------------
+
+RATINGS_SCHEMA = "user_id int, movie_id int, rating double, timestamp bigint"
+
+
+def merge_rating_batch(lines: DataFrame, batch_id: str, table_path: str) -> None:
+    """Merge one batch of rating lines into the keyed ratings table.
+
+    The batch is cleaned, reduced to its latest rating per ``(user_id, movie_id)`` and stored
+    as the batch's own partition; applying the same batch again overwrites that partition, so
+    it leaves the table unchanged. The table's rows per key are resolved when read
+    (:func:`read_ratings_table`), with an order-independent "latest wins" choice, so batches
+    may arrive in any order.
+    """
+    merge_rating_batches(lines.withColumn(keyed.BATCH_COL, F.lit(batch_id)), table_path)
+
+
+def merge_rating_batches(lines: DataFrame, table_path: str) -> None:
+    """Merge several batches at once; ``lines`` carries the batch id in column ``batch``."""
+    reduced = latest_per_key(parse_ratings_keeping(lines, keyed.BATCH_COL), [keyed.BATCH_COL, "user_id", "movie_id"],
+                             ["timestamp", "rating"], ["rating", "timestamp"])
+    keyed.merge_batches(reduced, table_path)
+
+
+def parse_ratings_keeping(lines: DataFrame, extra: str) -> DataFrame:
+    f = F.split(F.col("line"), ",", -1)
+    typed = lines.select(F.col(extra), F.size(f).alias("_n"), as_integer(F.get(f, 0), "int").alias("user_id"),
+                         as_integer(F.get(f, 1), "int").alias("movie_id"), as_decimal(F.get(f, 2)).alias("rating"),
+                         as_integer(F.get(f, 3)).alias("timestamp"))
+    return typed.where((F.col("_n") == 4) & F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
+                       & F.col("rating").isNotNull() & F.col("timestamp").isNotNull()).drop("_n")
+
+
+def read_ratings_table(spark: SparkSession, table_path: str) -> DataFrame:
+    return keyed.read_latest(spark, table_path, RATINGS_SCHEMA, ["user_id", "movie_id"], ["timestamp", "rating"],
+                             ["rating", "timestamp"])
+
+
+def rating_upsert_merge(spark: SparkSession, data_dir: str, table_path: str | None = None,
+                        batches: int = 4) -> DataFrame:
+    """Merge the rating lines, cut into ``batches`` batches by a hash of the line, into a keyed
+    ratings table and return the table."""
+    path = table_path or work_dir(spark, "ratings_table")
+    lines = read_table(spark, data_dir, "rating_lines")
+    batch = F.pmod(F.xxhash64("line"), F.lit(batches)).cast("string")
+    merge_rating_batches(lines.withColumn(keyed.BATCH_COL, batch), path)
+    return read_ratings_table(spark, path)

@@ -75,9 +75,44 @@ def predict(pairs: DataFrame, mu: float, movie_bias: DataFrame, user_bias: DataF
     return scored.withColumn("prediction", clamped).drop("b_user", "b_movie")
 
 
+def rmse(scored: DataFrame) -> float:
+    return scored.agg(F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2))).first()[0]
+
+
+def fit_validated_model(train: DataFrame, grid: tuple = (5.0, 25.0, 100.0, None), holdout: float = 0.1):
+    """Fit the bias model with the damping that predicts best on held-out recent ratings.
+
+    ``train`` has a ``timestamp``; its latest ``holdout`` share validates every damping in
+    ``grid`` (``None`` means no biases at all, the training mean). The winner is refitted on
+    all of ``train``. Where ratings carry no user or movie signal, the mean wins, so the model
+    never predicts worse than the mean on data like its validation slice.
+    """
+    cut = train.agg(F.percentile_approx("timestamp", 1.0 - holdout)).first()[0]
+    early, recent = train.where(F.col("timestamp") < cut), train.where(F.col("timestamp") >= cut)
+    best, best_err = None, None
+    if early.limit(1).count() and recent.limit(1).count():
+        for damping in grid:
+            if damping is None:
+                mu = early.agg(F.avg("rating")).first()[0]
+                err = rmse(recent.withColumn("prediction", F.lit(mu)))
+            else:
+                mu, mb, ub = fit_bias_model(early, damping, damping)
+                err = rmse(predict(recent, mu, mb, ub))
+            if best_err is None or err < best_err:
+                best, best_err = damping, err
+    if best is None:
+        mu = train.agg(F.avg("rating")).first()[0]
+        spark = train.sparkSession
+        empty_m = spark.createDataFrame([], "movie_id int, b_movie double")
+        empty_u = spark.createDataFrame([], "user_id int, b_user double")
+        return mu, empty_m, empty_u
+    return fit_bias_model(train, best, best)
+
+
 def rating_predictions(spark: SparkSession, data_dir: str, train_n: int = 10000, test_n: int = 100) -> DataFrame:
-    """Fit the bias model on the training split and predict every test-split rating."""
-    mu, movie_bias, user_bias = fit_bias_model(movies.model_input(spark, data_dir, train_n))
+    """Fit the validated bias model on the training split and predict every test rating."""
+    train = movies.earliest(movies.clean_ratings(spark, data_dir), train_n)
+    mu, movie_bias, user_bias = fit_validated_model(train)
     test = movies.test_split(spark, data_dir, test_n)
     return predict(test, mu, movie_bias, user_bias).select("user_id", "movie_id", "rating", "prediction")
 
