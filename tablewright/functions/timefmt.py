@@ -17,17 +17,28 @@ def local_seconds(epoch_seconds: Column, offset_seconds: int) -> Column:
     return epoch_seconds + F.lit(offset_seconds)
 
 
+def _days(local_secs: Column) -> Column:
+    return F.floor(local_secs / SECONDS_PER_DAY).cast("int")
+
+
 def day_string(local_secs: Column) -> Column:
     """``yyyy-MM-dd`` of local epoch seconds."""
-    return F.date_from_unix_date(F.floor(local_secs / SECONDS_PER_DAY).cast("int")).cast("string")
+    return F.date_from_unix_date(_days(local_secs)).cast("string")
+
+
+def datetime_string(local_secs: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` of local epoch seconds.
+
+    The value is built as a ``TIMESTAMP_NTZ`` (midnight of the day plus the seconds of the
+    day), whose text form does not depend on the session time zone.
+    """
+    midnight = F.date_from_unix_date(_days(local_secs)).cast("timestamp_ntz")
+    return (midnight + F.make_dt_interval(secs=F.pmod(local_secs, F.lit(SECONDS_PER_DAY)))).cast("string")
 
 
 def time_string(local_secs: Column) -> Column:
     """``HH:mm:ss`` of local epoch seconds."""
-    s = F.pmod(local_secs, F.lit(SECONDS_PER_DAY))
-    text = F.format_string("%02d:%02d:%02d", (s / 3600).cast("int"), ((s % 3600) / 60).cast("int"),
-                           (s % 60).cast("int"))
-    return F.when(local_secs.isNotNull(), text)
+    return F.substring(datetime_string(local_secs), 12, 8)
 
 
 def local_epoch_from_strings(day: Column, time: Column, offset_seconds: int) -> Column:

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.session import materialize
+
 SEGMENT_SCHEMA = "block long, seg_start long, seg_end long, range_id long"
 
 
@@ -76,7 +78,7 @@ def disjoint_segments(ranges: DataFrame, lo: str, hi: str, range_id: str, priori
         "block", F.col("lo").alias("seg_start"), F.col("hi").alias("seg_end"), "range_id")
     swept = (counted.where(F.col("_k") > 1).drop("_k")
              .groupBy("block").applyInPandas(_sweep_block, SEGMENT_SCHEMA))
-    pieces = single.unionByName(swept)
+    pieces = materialize(single.unionByName(swept))
     # A piece that starts at its block's first address may continue the previous block's last
     # piece. Only such edge pieces take part in stitching: at most two per block.
     edge = (pieces.where((F.col("seg_start") == F.col("block") * size) | (F.col("seg_end") == F.col("block") * size + size - 1))
@@ -110,5 +112,5 @@ def lookup_segment(points: DataFrame, point: str, segments: DataFrame, seg_start
                                                                    F.shiftright(seg_end, bucket_bits))))
     probe = points.withColumn("_bucket", F.shiftright(F.col(point), bucket_bits))
     cond = (probe["_bucket"] == expanded["_bucket"]) & F.col(point).between(expanded[seg_start], expanded[seg_end])
-    joined = probe.join(bounded_broadcast(expanded, max_broadcast_rows), cond, "left")
+    joined = probe.join(bounded_broadcast(materialize(expanded), max_broadcast_rows), cond, "left")
     return joined.select(*[probe[c] for c in points.columns], *[expanded[c] for c in seg_cols])

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.joins import bounded_broadcast, join_dimension
 from tablewright.plans import movies
+from tablewright.session import materialize
 
 
 def genre_shortlists(rated: DataFrame, size: int) -> DataFrame:
@@ -33,7 +34,7 @@ def genre_shortlists(rated: DataFrame, size: int) -> DataFrame:
 
 def genre_recommendations(spark: SparkSession, data_dir: str, k: int = 5, shortlist: int = 100) -> DataFrame:
     """Up to ``k`` unrated movies per user from the shortlist of the user's favourite genre."""
-    ratings = movies.clean_ratings(spark, data_dir)
+    ratings = materialize(movies.clean_ratings(spark, data_dir))
     rated = join_dimension(ratings, movies.movie_genres(movies.catalogue(spark, data_dir)), "movie_id")
     favourite = movies.top_genre_per_user(
         rated.groupBy("user_id", "genre").agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating")))
@@ -111,7 +112,7 @@ def fit_validated_model(train: DataFrame, grid: tuple = (5.0, 25.0, 100.0, None)
 
 def rating_predictions(spark: SparkSession, data_dir: str, train_n: int = 10000, test_n: int = 100) -> DataFrame:
     """Fit the validated bias model on the training split and predict every test rating."""
-    train = movies.earliest(movies.clean_ratings(spark, data_dir), train_n)
+    train = materialize(movies.earliest(movies.clean_ratings(spark, data_dir), train_n))
     mu, movie_bias, user_bias = fit_validated_model(train)
     test = movies.test_split(spark, data_dir, test_n)
     return predict(test, mu, movie_bias, user_bias).select("user_id", "movie_id", "rating", "prediction")
@@ -126,7 +127,7 @@ def user_movie_recommendations_learned(spark: SparkSession, data_dir: str, k: in
     the first ``k + r`` slots, ``r`` being the user's rated catalogued movies, so exactly those
     slots are generated per user and joined to the broadcast slot table on equality.
     """
-    ratings = movies.clean_ratings(spark, data_dir)
+    ratings = materialize(movies.clean_ratings(spark, data_dir))
     mu, movie_bias, user_bias = fit_bias_model(ratings)
     catalogue = movies.catalogue(spark, data_dir).select("movie_id")
     slots = (catalogue.join(movie_bias, "movie_id", "left")

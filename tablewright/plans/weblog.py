@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions import timefmt, weblog
+from tablewright.functions import timefmt, weblog, with_fields_once
 from tablewright.session import work_dir
 from tablewright.sources.tables import read_table
 
@@ -34,24 +34,26 @@ def parse_access_log(lines: DataFrame, offset: str = LOCAL_OFFSET, city: str = w
     """
     offset_secs = timefmt.parse_offset(offset)
     passthrough = [c for c in lines.columns if c != line_col]
-    toks = weblog.tokens(F.col(line_col))
-    stage1 = lines.select(
-        F.col(line_col).alias("line"), *passthrough,
-        F.size(toks).alias("_n"),
-        F.get(toks, 0).alias("ip"),
-        weblog.event_epoch(weblog.raw_time(toks)).alias("_epoch"),
-        weblog.digits_to_long(F.get(toks, 9)).alias("traffic"),
-        weblog.referrer_url(toks).alias("url"),
-    )
-    parts = weblog.url_parts(F.col("url"))
-    stage2 = stage1.select(
-        "*", F.get(parts, 2).alias("course_type"), weblog.digits_to_long(F.get(parts, 3)).alias("course_id"))
+    base = lines.select(F.col(line_col).alias("line"), *passthrough)
+    toks = with_fields_once(base, {"_t": weblog.tokens(F.col("line"))})
+    t = F.col("_t")
+    url = weblog.referrer_url(t)
+    parts = weblog.url_parts(url)
+    fields = with_fields_once(toks, {
+        "_n": F.size(t),
+        "ip": F.get(t, 0),
+        "_epoch": weblog.event_epoch(weblog.raw_time(t)),
+        "traffic": weblog.digits_to_long(F.get(t, 9)),
+        "url": url,
+        "course_type": F.get(parts, 2),
+        "course_id": weblog.digits_to_long(F.get(parts, 3)),
+    })
     local = timefmt.local_seconds(F.col("_epoch"), offset_secs)
     reason = (F.when(F.col("_n") < weblog.MIN_TOKENS, F.lit("short_line"))
               .when(F.col("_epoch").isNull(), F.lit("bad_time"))
               .when(F.col("traffic").isNull(), F.lit("bad_bytes"))
               .when(F.col("course_type").isNull() | F.col("course_id").isNull(), F.lit("bad_url")))
-    return stage2.select(
+    return fields.select(
         "line", *passthrough,
         "url", "course_type", "course_id", "traffic", "ip",
         F.lit(city).alias("city"),
@@ -79,6 +81,12 @@ def clean_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_rows(parse_access_log(read_access_log(spark, data_dir)))
 
 
+def clean_log_with_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows plus ``epoch``, the instant of the line in epoch seconds."""
+    parsed = parse_access_log(read_access_log(spark, data_dir))
+    return parsed.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS, "epoch")
+
+
 def clean_log_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parse_access_log(read_access_log(spark, data_dir))
     return parsed.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS, "source_file")
@@ -97,7 +105,7 @@ def format_lines(lines: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
                           F.get(toks, 0).alias("ip"))
     local = timefmt.local_seconds(F.col("_epoch"), offset_secs)
     return (staged.where((F.col("_n") >= weblog.MIN_TOKENS) & F.col("_epoch").isNotNull())
-            .select(F.concat_ws(" ", timefmt.day_string(local), timefmt.time_string(local)).alias("datetime"),
+            .select(timefmt.datetime_string(local).alias("datetime"),
                     "url", "traffic", "ip"))
 
 
@@ -336,8 +344,7 @@ def with_instant(clean: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
 
 
 def render_local(epoch: Column, offset: str = LOCAL_OFFSET) -> Column:
-    local = timefmt.local_seconds(epoch, timefmt.parse_offset(offset))
-    return F.concat_ws(" ", timefmt.day_string(local), timefmt.time_string(local))
+    return timefmt.datetime_string(timefmt.local_seconds(epoch, timefmt.parse_offset(offset)))
 
 
 def visitor_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30,
@@ -350,11 +357,12 @@ def visitor_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30,
     :mod:`tablewright.operators.sessions`) and summed per session.
     """
     from tablewright.operators.sessions import assign_sessions
+    from tablewright.session import materialize
 
-    per_second = (with_instant(clean_log(spark, data_dir))
+    per_second = (clean_log_with_epoch(spark, data_dir)
                   .groupBy("ip", "epoch", "course_type", "course_id")
                   .agg(F.count(F.lit(1)).alias("_requests"), F.sum("traffic").alias("_traffic")))
-    sessions = assign_sessions(per_second, "ip", "epoch", gap_minutes * 60, bucket_seconds)
+    sessions = assign_sessions(materialize(per_second), "ip", "epoch", gap_minutes * 60, bucket_seconds)
     return (sessions.groupBy("ip", "session_start")
             .agg(F.max("epoch").alias("_end"), F.sum("_requests").alias("requests"),
                  F.sum("_traffic").alias("total_traffic"),

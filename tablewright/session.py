@@ -55,3 +55,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint root for one run of job ``name``."""
     return f"{checkpoint_root(spark)}/tablewright/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where one intermediate result feeds several branches of a plan: each branch then
+    reads the copy instead of recomputing it, and a lost executor's blocks are re-read from
+    the shared folder rather than recomputed from the start.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

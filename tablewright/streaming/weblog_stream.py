@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions import timefmt
 from tablewright.plans import weblog
 from tablewright.session import work_dir
 from tablewright.streaming import runner
@@ -64,23 +65,24 @@ def live_course_traffic(spark: SparkSession, data_dir: str, out_dir: str | None
     return read_live_course_traffic(spark, f"{out}/table")
 
 
-def hourly_visits(clean: DataFrame) -> DataFrame:
+def hourly_visits(clean: DataFrame, offset: str = weblog.LOCAL_OFFSET) -> DataFrame:
     """Visits per tumbling event-time hour and course; every row counts, however late.
 
-    There is no watermark: dropping late rows is not allowed here, so window state is kept
-    for every hour seen. Hour windows at a whole-hour offset such as +08:00 coincide with
-    UTC hours, so the window start is rendered in local time afterwards.
+    ``clean`` carries ``epoch``, the instant of each row. The hour window is fixed local
+    hours: its start is the instant minus the local seconds past the hour. There is no
+    watermark: dropping late rows is not allowed here, so state is kept for every hour seen.
     """
-    timed = weblog.with_instant(clean).withColumn("event_time", F.timestamp_seconds("epoch"))
-    counts = timed.groupBy(F.window("event_time", "1 hour"), "course_type", "course_id").agg(
-        F.count(F.lit(1)).alias("visits"))
-    local_start = weblog.render_local(F.unix_seconds(F.col("window.start")))
-    return counts.select(local_start.alias("window_start"), "course_type", "course_id", "visits")
+    local = F.col("epoch") + F.lit(timefmt.parse_offset(offset))
+    start = F.col("epoch") - F.pmod(local, F.lit(3600))
+    counts = clean.groupBy(start.alias("_hour"), "course_type", "course_id").agg(F.count(F.lit(1)).alias("visits"))
+    return counts.select(weblog.render_local(F.col("_hour"), offset).alias("window_start"), "course_type",
+                         "course_id", "visits")
 
 
 def start_live_hourly_course_visits(spark: SparkSession, source, table: str, checkpoint: str,
                                     available_now: bool = True, max_files_per_trigger: int | None = None):
-    counts = hourly_visits(weblog.clean_rows(clean_stream(spark, source, max_files_per_trigger)))
+    parsed = clean_stream(spark, source, max_files_per_trigger)
+    counts = hourly_visits(parsed.where(F.col("reason").isNull()).select(*weblog.CLEAN_COLUMNS, "epoch"))
     writer = counts.writeStream.outputMode("update").foreachBatch(runner.epoch_upserts(table))
     return runner.start(writer, checkpoint, available_now)
 

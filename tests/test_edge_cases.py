@@ -144,7 +144,7 @@ def test_sessions_cross_buckets_and_gap_edges(spark):
     # times in seconds; a 30-minute gap continues, 30 minutes and a second splits
     rows = [("a", 0), ("a", 1800), ("a", 3600), ("a", 5401), ("a", 5401), ("b", 100), ("b", 86399), ("b", 86400 + 1000)]
     df = spark.createDataFrame(rows, "ip string, t long")
-    for bucket in (60, 3600, 86400):
+    for bucket in (1800, 3600, 86400):
         got = sorted((r.ip, r.t, r.session_start) for r in assign_sessions(df, "ip", "t", 1800, bucket).collect())
         assert got == [("a", 0, 0), ("a", 1800, 0), ("a", 3600, 0), ("a", 5401, 5401), ("a", 5401, 5401),
                        ("b", 100, 100), ("b", 86399, 86399), ("b", 87400, 86399)], bucket
