@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import timefmt, weblog, with_fields_once
 from tablewright.session import work_dir
-from tablewright.sources.tables import read_table
+from tablewright.sources.tables import read_table, spread_if_narrow
 
 CLEAN_COLUMNS = ("url", "course_type", "course_id", "traffic", "ip", "city", "time", "day")
 CLEAN_SCHEMA = ("url string, course_type string, course_id bigint, traffic bigint, ip string, "
@@ -73,7 +73,9 @@ def reject_rows(parsed: DataFrame) -> DataFrame:
 
 
 def read_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "access_log")
+    """The raw log lines, spread over the cores when the scan alone would not be (the parse
+    is the costly step of every log job)."""
+    return spread_if_narrow(read_table(spark, data_dir, "access_log"))
 
 
 def clean_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,11 +294,16 @@ def course_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.countDistinct("ip").alias("visitors")))
 
 
-def course_unique_visitors_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct addresses per course and day with HyperLogLog++ (relative standard
-    deviation ``rsd``): one fixed-size sketch per group, merged across tasks."""
+def course_unique_visitors_approx(spark: SparkSession, data_dir: str, lg_config_k: int = 12) -> DataFrame:
+    """Estimated distinct addresses per course and day with HyperLogLog sketches.
+
+    Each group keeps one sketch of at most ``2**lg_config_k`` registers (relative error about
+    ``1.04 / sqrt(2**lg_config_k)``, 1.6% at the default); small groups stay in the sketch's
+    compact list form, so memory follows the data, and partial sketches merge across tasks.
+    """
+    sketch = F.hll_sketch_agg("ip", lg_config_k)
     return (clean_log(spark, data_dir).groupBy("day", "course_type", "course_id")
-            .agg(F.approx_count_distinct("ip", rsd).alias("visitors_estimate")))
+            .agg(F.hll_sketch_estimate(sketch).alias("visitors_estimate")))
 
 
 def traffic_percentiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:

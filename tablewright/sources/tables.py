@@ -16,3 +16,14 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Parquet scan of table ``name`` in ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as one large, unsplittable row group is read by a single task; before a
+    CPU-heavy parse that leaves every other core idle. Large inputs made of many files or row
+    groups already yield enough partitions and pass through unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
