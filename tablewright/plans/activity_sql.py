@@ -128,3 +128,5 @@ SELECT class_id, count(DISTINCT student_id) AS students, avg(chinese_score) AS m
        avg(math_score) AS mean_math, max(math_score) AS max_math, min(math_score) AS min_math
 FROM scores GROUP BY class_id
 """
+
+SUCCESSFUL_LOGINS_SQL = f"WITH {SUCCESS_DAYS_CTE} SELECT user_id, day FROM attempts WHERE ok AND day IS NOT NULL"

@@ -181,3 +181,20 @@ SELECT user_id, genre, rank, movie_id FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY slot) AS INTEGER) AS rank FROM cand)
 WHERE rank <= 5
 """
+
+RATINGS_WITH_TITLES_SQL = f"""WITH {CLEAN_CTE}
+SELECT r.movie_id, r.user_id, r.rating, r.timestamp, m.title
+FROM ratings r JOIN (SELECT DISTINCT movie_id, title FROM movies) m USING (movie_id)
+"""
+
+MOVIE_RATING_COUNTS_SQL = f"""WITH {CLEAN_CTE}
+SELECT movie_id, count(*) AS rating_count, any_value(m.title) AS title FROM ratings
+JOIN (SELECT DISTINCT movie_id, title FROM movies) m USING (movie_id) GROUP BY movie_id, m.title
+"""
+
+TRAIN_SPLIT_SQL = MODEL_INPUT_SQL
+
+TEST_SPLIT_SQL = f"""WITH {CLEAN_CTE}
+SELECT user_id, movie_id, rating FROM ratings
+ORDER BY timestamp DESC, user_id DESC, movie_id DESC, rating DESC LIMIT 100
+"""

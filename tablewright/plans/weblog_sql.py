@@ -148,3 +148,9 @@ SQL_OVER_VIEWS_SQL = PARSED_LOG_CTE + """
 SELECT day, course_id, sum(traffic) AS total_traffic, count(*) AS visits FROM clean
 WHERE day = '2024-03-11' AND course_type = 'article' GROUP BY day, course_id
 """
+
+# Visits per local hour window and course.
+LIVE_HOURLY_COURSE_VISITS_SQL = PARSED_LOG_CTE + """
+SELECT strftime(make_timestamp(((epoch + 28800) // 3600 * 3600) * 1000000), '%Y-%m-%d %H:%M:%S') AS window_start,
+       course_type, course_id, count(*) AS visits FROM clean GROUP BY ALL
+"""

@@ -62,10 +62,8 @@ def test_live_course_traffic_restart(spark, folders):
     assert_same_rows(got, rows_of_duck(duck(data_dir), weblog_sql.COURSE_DAILY_TOTALS_SQL), "live totals")
 
 
-HOURLY_SQL = weblog_sql.PARSED_LOG_CTE + """
-SELECT strftime(make_timestamp(((epoch + 28800) // 3600 * 3600) * 1000000), '%Y-%m-%d %H:%M:%S') AS window_start,
-       course_type, course_id, count(*) AS visits FROM clean GROUP BY ALL
-"""
+HOURLY_SQL = weblog_sql.LIVE_HOURLY_COURSE_VISITS_SQL
+
 
 
 def test_live_hourly_visits(spark):
