@@ -278,8 +278,13 @@ def rating_time_cutoff_split(spark: SparkSession, data_dir: str, cutoff: int = 1
 # --------------------------------------------------------------------------------------
 
 def normal_tag(tag):
-    """Lower-cased, trimmed, inner white-space runs made one space."""
-    return F.trim(F.regexp_replace(F.lower(tag), r"\s+", " "))
+    """Case-folded, trimmed, inner white-space runs made one space.
+
+    ``lower`` plus the two full case foldings that lower-casing misses in common text
+    (sharp s to ``ss``, final sigma to sigma).
+    """
+    folded = F.replace(F.translate(F.lower(tag), "ς", "σ"), F.lit("ß"), F.lit("ss"))
+    return F.trim(F.regexp_replace(folded, r"\s+", " "))
 
 
 def normalised_tags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,8 @@ genres AS (
 ),
 rated AS (SELECT r.*, g.genre FROM ratings r JOIN genres g USING (movie_id)),
 norm_tags AS (
-  SELECT user_id, movie_id, trim(regexp_replace(lower(tag), '\\s+', ' ', 'g')) AS tag FROM tags
+  SELECT user_id, movie_id,
+         trim(regexp_replace(replace(translate(lower(tag), 'ς', 'σ'), 'ß', 'ss'), '\\s+', ' ', 'g')) AS tag FROM tags
 )
 """
 

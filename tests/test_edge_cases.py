@@ -148,3 +148,26 @@ def test_sessions_cross_buckets_and_gap_edges(spark):
         got = sorted((r.ip, r.t, r.session_start) for r in assign_sessions(df, "ip", "t", 1800, bucket).collect())
         assert got == [("a", 0, 0), ("a", 1800, 0), ("a", 3600, 0), ("a", 5401, 5401), ("a", 5401, 5401),
                        ("b", 100, 100), ("b", 86399, 86399), ("b", 87400, 86399)], bucket
+
+
+def test_mixed_encoding_folder(spark, tmp_path):
+    from tablewright.sources.encoding import scan_mixed_encoding
+
+    # made-up lines for the test, the same text in four encodings
+    text = "第一行 hello\r\nsecond, line\n最后\n"
+    (tmp_path / "a.txt").write_bytes(b"\xef\xbb\xbf" + text.encode("utf-8"))
+    (tmp_path / "b.txt").write_bytes(b"\xff\xfe" + text.encode("utf-16-le"))
+    (tmp_path / "c.txt").write_bytes(b"\xfe\xff" + text.encode("utf-16-be"))
+    (tmp_path / "d.txt").write_bytes(text.encode("gbk"))
+    rows = scan_mixed_encoding(spark, str(tmp_path)).collect()
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r.path.rsplit("/", 1)[-1], []).append((r.line_no, r.value))
+    expected = [(1, "第一行 hello"), (2, "second, line"), (3, "最后")]
+    assert {k: sorted(v) for k, v in by_file.items()} == {k: expected for k in ("a.txt", "b.txt", "c.txt", "d.txt")}
+
+
+def test_tag_normal_form(spark):
+    df = spark.createDataFrame([("  Dark   ROAD ",), ("STRASSE",), ("Straße",), ("ΣΟΦΟΣ",), ("σοφος",)], "tag string")
+    got = [r[0] for r in df.select(movies.normal_tag(F.col("tag"))).collect()]
+    assert got == ["dark road", "strasse", "strasse", "σοφοσ", "σοφοσ"]
