@@ -130,3 +130,5 @@ FROM scores GROUP BY class_id
 """
 
 SUCCESSFUL_LOGINS_SQL = f"WITH {SUCCESS_DAYS_CTE} SELECT user_id, day FROM attempts WHERE ok AND day IS NOT NULL"
+
+PERIOD_TOTALS_SQL = f"WITH {MONTHLY_CTE} SELECT user_id, month, visits FROM monthly"

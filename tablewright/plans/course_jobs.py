@@ -26,6 +26,16 @@ def ranking_from_clean_table(spark: SparkSession, clean_table: str, day: str, co
     return weblog.rank_courses(clean, day, course_type, measure)
 
 
+def scan_partitioned(spark: SparkSession, data_dir: str, day: str = weblog.RANKING_DAY,
+                     out_dir: str | None = None) -> DataFrame:
+    """Write the day-partitioned clean table, then read back one day; the filter on ``day``
+    prunes every other day's directory before any file is opened."""
+    out = out_dir or work_dir(spark, "clean_table")
+    clean_table, _ = weblog.write_clean_and_rejects(
+        weblog.parse_access_log(weblog.read_access_log(spark, data_dir)), out)
+    return weblog.read_clean_table(spark, clean_table).where(F.col("day") == F.lit(day))
+
+
 def _ranking_job(spark: SparkSession, data_dir: str, day: str, course_type: str, measure: str,
                  out_dir: str | None, jdbc_url: str | None, jdbc_table: str, jdbc_properties: dict | None,
                  rename: dict, column_types: str) -> DataFrame:

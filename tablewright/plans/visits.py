@@ -10,22 +10,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.operators.running import period_totals, running
+from tablewright.operators import running as run_ops
 from tablewright.sources.tables import read_table
 
 
 def monthly_visits(spark: SparkSession, data_dir: str, out: str = "visits") -> DataFrame:
-    return period_totals(read_table(spark, data_dir, "user_visits"), "user_id", "month", "visits", out)
+    return run_ops.period_totals(read_table(spark, data_dir, "user_visits"), "user_id", "month", "visits", out)
+
+
+def period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per user and month (non-null values summed, repeated rows counted)."""
+    return monthly_visits(spark, data_dir)
 
 
 def running_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     monthly = monthly_visits(spark, data_dir)
-    return running(monthly, "user_id", "month", "visits", {"max_visits": "max", "total_visits": "sum"})
+    return run_ops.running(monthly, "user_id", "month", "visits", {"max_visits": "max", "total_visits": "sum"})
 
 
 def running_monthly_total(spark: SparkSession, data_dir: str) -> DataFrame:
     monthly = monthly_visits(spark, data_dir, out="amount")
-    return running(monthly, "user_id", "month", "amount", {"running_total": "sum"})
+    return run_ops.running(monthly, "user_id", "month", "amount", {"running_total": "sum"})
 
 
 def visits_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:

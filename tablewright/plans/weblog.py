@@ -111,6 +111,11 @@ def format_lines(lines: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
                     "url", "traffic", "ip"))
 
 
+def log_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Formatted rows of the whole log, as a lazy plan (no text written)."""
+    return format_lines(read_access_log(spark, data_dir))
+
+
 def write_formatted(formatted: DataFrame, path: str) -> None:
     """Tab-separated text lines ``datetime url traffic ip``; fails if ``path`` exists."""
     line = F.concat_ws("\t", *[F.coalesce(F.col(c), F.lit("")) for c in ("datetime", "url", "traffic", "ip")])
@@ -250,6 +255,11 @@ def rank_courses(clean: DataFrame, day: str, course_type: str, measure: str = "t
 RANKING_DAY = "2024-03-11"
 
 
+def log_filter(spark: SparkSession, data_dir: str, day: str = RANKING_DAY, course_type: str = "article") -> DataFrame:
+    """Clean rows of one day and one course type, compared exactly."""
+    return day_type_filter(clean_log(spark, data_dir), day, course_type)
+
+
 def bottom_courses_by_traffic(spark: SparkSession, data_dir: str, day: str = RANKING_DAY,
                               course_type: str = "video") -> DataFrame:
     return rank_courses(clean_log(spark, data_dir), day, course_type, "traffic", ascending=True)

@@ -154,3 +154,12 @@ LIVE_HOURLY_COURSE_VISITS_SQL = PARSED_LOG_CTE + """
 SELECT strftime(make_timestamp(((epoch + 28800) // 3600 * 3600) * 1000000), '%Y-%m-%d %H:%M:%S') AS window_start,
        course_type, course_id, count(*) AS visits FROM clean GROUP BY ALL
 """
+
+LOG_FILTER_SQL = PARSED_LOG_CTE + """
+SELECT url, course_type, course_id, traffic, ip, city, time, day FROM clean
+WHERE day = '2024-03-11' AND course_type = 'article'
+"""
+
+SCAN_PARTITIONED_SQL = PARSED_LOG_CTE + """
+SELECT url, course_type, course_id, traffic, ip, city, time, day FROM clean WHERE day = '2024-03-11'
+"""
