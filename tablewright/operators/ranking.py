@@ -40,12 +40,26 @@ def top_k_with_gap(df: DataFrame, group: str, score: str, tie: str, k: int) -> D
 
 
 def rank_variants(df: DataFrame, group: str, score: str, tie: str) -> DataFrame:
-    """``row_no`` (ties by ``tie``), ``score_rank`` (1, 1, 3) and ``dense_rank`` (1, 1, 2)."""
+    """``row_no`` (ties by ``tie``), ``score_rank`` (1, 1, 3) and ``dense_rank`` (1, 1, 2).
+
+    The ranks depend only on how many rows of the group score higher, so they come from a
+    histogram of ``(group, score)`` counts: a window over one row per distinct score of a group,
+    bounded by the score domain however large the group. ``row_no`` adds the position among
+    equal scores, a window partitioned by ``(group, score)``, so even a group holding a large
+    share of all rows is numbered by many tasks instead of one.
+    """
+    hist = df.groupBy(group, score).agg(F.count(F.lit(1)).alias("_n"))
     by_score = Window.partitionBy(group).orderBy(F.col(score).desc())
-    by_row = Window.partitionBy(group).orderBy(F.col(score).desc(), F.col(tie).asc())
-    return (df.withColumn("row_no", F.row_number().over(by_row))
-            .withColumn("score_rank", F.rank().over(by_score))
-            .withColumn("dense_rank", F.dense_rank().over(by_score)))
+    ranked_scores = (hist.withColumn("_above", F.coalesce(F.sum("_n").over(
+        by_score.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        .withColumn("dense_rank", F.row_number().over(by_score))
+        .select(group, score, "_above", "dense_rank"))
+    within = Window.partitionBy(group, score).orderBy(F.col(tie).asc())
+    return (df.join(ranked_scores, [group, score])
+            .withColumn("row_no", (F.col("_above") + F.row_number().over(within)).cast("int"))
+            .withColumn("score_rank", (F.col("_above") + 1).cast("int"))
+            .withColumn("dense_rank", F.col("dense_rank").cast("int"))
+            .drop("_above"))
 
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
