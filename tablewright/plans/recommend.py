@@ -76,8 +76,35 @@ def predict(pairs: DataFrame, mu: float, movie_bias: DataFrame, user_bias: DataF
     return scored.withColumn("prediction", clamped).drop("b_user", "b_movie")
 
 
-def rmse(scored: DataFrame) -> float:
-    return scored.agg(F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2))).first()[0]
+def grid_errors(early: DataFrame, recent: DataFrame, grid: tuple) -> dict:
+    """Validation RMSE of the bias model for every damping in ``grid`` (``None``: the mean).
+
+    Biases for all dampings share the same per-movie and per-user sums and counts, so the
+    whole grid is fitted and scored with one pass of each aggregation.
+    """
+    mu = early.agg(F.avg("rating")).first()[0]
+    dampings = [d for d in grid if d is not None]
+    movie = early.groupBy("movie_id").agg(F.sum(F.col("rating") - F.lit(mu)).alias("_ms"),
+                                          F.count(F.lit(1)).alias("_mn"))
+
+    def b_movie(i):
+        return F.coalesce(F.col("_ms") / (F.col("_mn") + F.lit(dampings[i])), F.lit(0.0))
+
+    user = (early.join(movie, "movie_id", "left").groupBy("user_id")
+            .agg(*[F.sum(F.col("rating") - F.lit(mu) - b_movie(i)).alias(f"_us{i}") for i in range(len(dampings))],
+                 F.count(F.lit(1)).alias("_un")))
+    scored = recent.join(movie, "movie_id", "left").join(user, "user_id", "left")
+    errors = []
+    for i, d in enumerate(dampings):
+        b_user = F.coalesce(F.col(f"_us{i}") / (F.col("_un") + F.lit(d)), F.lit(0.0))
+        pred = F.least(F.greatest(F.lit(mu) + b_user + b_movie(i), F.lit(0.5)), F.lit(5.0))
+        errors.append(F.sqrt(F.avg((pred - F.col("rating")) ** 2)).alias(f"e{i}"))
+    errors.append(F.sqrt(F.avg((F.lit(mu) - F.col("rating")) ** 2)).alias("e_mean"))
+    row = scored.agg(*errors).first()
+    result = {d: row[f"e{i}"] for i, d in enumerate(dampings)}
+    if None in grid:
+        result[None] = row["e_mean"]
+    return result
 
 
 def fit_validated_model(train: DataFrame, grid: tuple = (5.0, 25.0, 100.0, None), holdout: float = 0.1):
@@ -90,23 +117,15 @@ def fit_validated_model(train: DataFrame, grid: tuple = (5.0, 25.0, 100.0, None)
     """
     cut = train.agg(F.percentile_approx("timestamp", 1.0 - holdout)).first()[0]
     early, recent = train.where(F.col("timestamp") < cut), train.where(F.col("timestamp") >= cut)
-    best, best_err = None, None
-    if early.limit(1).count() and recent.limit(1).count():
-        for damping in grid:
-            if damping is None:
-                mu = early.agg(F.avg("rating")).first()[0]
-                err = rmse(recent.withColumn("prediction", F.lit(mu)))
-            else:
-                mu, mb, ub = fit_bias_model(early, damping, damping)
-                err = rmse(predict(recent, mu, mb, ub))
-            if best_err is None or err < best_err:
-                best, best_err = damping, err
+    best = None
+    if cut is not None and early.limit(1).count() and recent.limit(1).count():
+        errors = grid_errors(early, recent, grid)
+        best = min(errors, key=lambda d: (errors[d] is None, errors[d] if errors[d] is not None else 0.0))
     if best is None:
         mu = train.agg(F.avg("rating")).first()[0]
         spark = train.sparkSession
-        empty_m = spark.createDataFrame([], "movie_id int, b_movie double")
-        empty_u = spark.createDataFrame([], "user_id int, b_user double")
-        return mu, empty_m, empty_u
+        return (mu, spark.createDataFrame([], "movie_id int, b_movie double"),
+                spark.createDataFrame([], "user_id int, b_user double"))
     return fit_bias_model(train, best, best)
 
 

@@ -20,6 +20,21 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for large clusters and inputs (hundreds of terabytes): many initial shuffle
+# partitions that adaptive execution coalesces to ~256 MB each, larger input splits, and a
+# RocksDB state store so streaming state (running totals, hour windows, distinct login days)
+# lives off-heap and is checkpointed incrementally.
+LARGE_SCALE_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tablewright",
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings and the web UI off."""
