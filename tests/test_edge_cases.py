@@ -12,6 +12,7 @@ from tablewright.operators.runs import day_runs_summary, label_day_runs
 from tablewright.operators.sessions import assign_sessions
 from tablewright.plans import geo, movies, weblog
 
+# A made-up access-log line for these tests; the fields are filled in per case.
 LINE = ('192.0.2.7 - - [{t}] "POST /api/ping HTTP/1.1" 200 {b} "{u}" "Mozilla/5.0 (X11; Linux)" uid=1')
 
 
