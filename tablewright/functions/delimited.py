@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 INTEGER_SHAPE = r"^[+-]?[0-9]+$"
 DECIMAL_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
-# One CSV field per match: a double-quoted field (doubled quotes inside) or an unquoted run
-# without commas, each preceded by the start of the line or a comma.
-CSV_FIELD = r'(?:^|,)(\s*"(?:[^"]|"")*"\s*|[^,]*)'
+# One CSV field per match: a double-quoted field (doubled quotes inside, running to its closing
+# quote or, if there is none, to the end of the line) or an unquoted run without commas, each
+# preceded by the start of the line or a comma.
+CSV_FIELD = r'(?:^|,)(\s*"(?:[^"]|"")*(?:"\s*|$)|[^,]*)'
 
 
 def as_integer(text: Column, kind: str = "long") -> Column:
@@ -36,6 +37,8 @@ def csv_fields(line: Column) -> Column:
 def unquote(field: Column) -> Column:
     """Trim; strip the outer quotes of a quoted field and undouble inner quotes; trim again."""
     t = F.trim(field)
-    quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
-    inner = F.replace(F.substring(t, F.lit(2), F.length(t) - 2), F.lit('""'), F.lit('"'))
-    return F.trim(F.when(quoted, inner).otherwise(t))
+    opens = t.startswith('"')
+    closed = opens & t.endswith('"') & (F.length(t) >= 2)
+    body = (F.when(closed, F.substring(t, F.lit(2), F.length(t) - 2))
+            .when(opens, F.substring(t, F.lit(2), F.length(t) - 1)))
+    return F.trim(F.when(opens, F.replace(body, F.lit('""'), F.lit('"'))).otherwise(t))

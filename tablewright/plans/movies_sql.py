@@ -15,10 +15,11 @@ def _dec(expr: str) -> str:
 def _unquote(expr: str) -> str:
     t = f"trim({expr})"
     return (f"trim(CASE WHEN starts_with({t}, '\"') AND ends_with({t}, '\"') AND length({t}) >= 2 "
-            f"THEN replace(substr({t}, 2, length({t}) - 2), '\"\"', '\"') ELSE {t} END)")
+            f"THEN replace(substr({t}, 2, length({t}) - 2), '\"\"', '\"') "
+            f"WHEN starts_with({t}, '\"') THEN replace(substr({t}, 2), '\"\"', '\"') ELSE {t} END)")
 
 
-CSV_FIELD = r"""'(?:^|,)(\s*"(?:[^"]|"")*"\s*|[^,]*)'"""
+CSV_FIELD = r"""'(?:^|,)(\s*"(?:[^"]|"")*(?:"\s*|$)|[^,]*)'"""
 
 CLEAN_CTE = f"""
 link_f AS (SELECT string_split(line, ',') AS f FROM link_lines WHERE NOT ends_with(line, ',')),

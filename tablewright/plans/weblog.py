@@ -162,7 +162,8 @@ def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_rejects_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema("line string, source_file string, reason string").parquet(path)
+    return (spark.read.schema("line string, source_file string, reason string").parquet(path)
+            .select("line", "source_file", "reason"))
 
 
 def log_clean_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -64,9 +64,11 @@ def test_movie_lines(spark):
     links = spark.createDataFrame([("1,0012345,77",), ("2,0054321,",), ("movieId,imdbId,tmdbId",), ("3,1,2,4",)], "line string")
     assert [tuple(r) for r in movies.parse_links(links).collect()] == [(1, 12345, 77)]
     lines = spark.createDataFrame([('5,"Long Road, The (1999)",Drama',), (' 7 , "He said ""hi""" , Comedy|War ',),
-                                   ("movieId,title,genres",), ("",), ("8,Solo",)], "line string")
+                                   ("movieId,title,genres",), ("",), ("8,Solo",), ('9,"Unclosed, title,Drama',),
+                                   ('10, "A ""B"", C" ,Drama|War',)], "line string")
     got = sorted(tuple(r) for r in movies.parse_movies(lines).collect())
-    assert got == [(5, "Long Road, The (1999)", "Drama"), (7, 'He said "hi"', "Comedy|War")]
+    assert got == [(5, "Long Road, The (1999)", "Drama"), (7, 'He said "hi"', "Comedy|War"),
+                   (10, 'A "B", C', "Drama|War")]
     tags = spark.createDataFrame([('3,9,"slow, dark",100',), ("3,9,,100",), ("3,9,x,",), ("userId,movieId,tag,timestamp",)],
                                  "line string")
     assert sorted(tuple(r) for r in movies.parse_tags(tags).collect()) == [(3, 9, "", 100), (3, 9, "slow dark", 100)]
