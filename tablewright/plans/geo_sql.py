@@ -63,3 +63,10 @@ SELECT * FROM located
 PROVINCE_TRAFFIC_DAILY_SQL = LOG_CLEAN_GEOLOCATED_SQL.replace("SELECT * FROM located", """
 SELECT day, city, count(*) AS visits, sum(traffic) AS total_traffic, count(DISTINCT ip) AS visitors
 FROM located GROUP BY ALL""")
+
+PROVINCE_TOP_COURSES_SQL = LOG_CLEAN_GEOLOCATED_SQL.replace("SELECT * FROM located", """
+SELECT day, city, position, course_type, course_id, visits FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY day, city ORDER BY visits DESC, course_type, course_id) AS INTEGER)
+         AS position
+  FROM (SELECT day, city, course_type, course_id, count(*) AS visits FROM located GROUP BY ALL))
+WHERE position <= 10""")

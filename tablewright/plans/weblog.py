@@ -365,9 +365,10 @@ def render_local(epoch: Column, offset: str = LOCAL_OFFSET) -> Column:
     return timefmt.datetime_string(timefmt.local_seconds(epoch, timefmt.parse_offset(offset)))
 
 
-def visitor_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30,
-                     bucket_seconds: int = 86400) -> DataFrame:
-    """Sessions of each client address: runs of requests with no silence over ``gap_minutes``.
+def session_epochs(spark: SparkSession, data_dir: str, gap_minutes: int = 30,
+                   bucket_seconds: int = 86400) -> DataFrame:
+    """Sessions of each client address: runs of requests with no silence over ``gap_minutes``,
+    with ``session_start`` and ``session_end`` in epoch seconds.
 
     Requests are first reduced to distinct ``(ip, second, course)`` rows with their counts and
     bytes, which bounds every window partition by the clock rather than by the traffic of a
@@ -382,8 +383,53 @@ def visitor_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30,
                   .agg(F.count(F.lit(1)).alias("_requests"), F.sum("traffic").alias("_traffic")))
     sessions = assign_sessions(materialize(per_second), "ip", "epoch", gap_minutes * 60, bucket_seconds)
     return (sessions.groupBy("ip", "session_start")
-            .agg(F.max("epoch").alias("_end"), F.sum("_requests").alias("requests"),
+            .agg(F.max("epoch").alias("session_end"), F.sum("_requests").alias("requests"),
                  F.sum("_traffic").alias("total_traffic"),
-                 F.count_distinct("course_type", "course_id").alias("courses"))
+                 F.count_distinct("course_type", "course_id").alias("courses")))
+
+
+def visitor_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30,
+                     bucket_seconds: int = 86400) -> DataFrame:
+    """Sessions of each client address with local start and end times (see
+    :func:`session_epochs`)."""
+    return (session_epochs(spark, data_dir, gap_minutes, bucket_seconds)
             .select("ip", render_local(F.col("session_start")).alias("start"),
-                    render_local(F.col("_end")).alias("end"), "requests", "total_traffic", "courses"))
+                    render_local(F.col("session_end")).alias("end"), "requests", "total_traffic", "courses"))
+
+
+def daily_visitor_sketches(clean: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """One HyperLogLog sketch of client addresses per ``(day, course_type, course_id)``.
+
+    Sketches are small binary values that merge without loss, so they can be stored once per
+    day and combined into any longer period without reading the log again.
+    """
+    return clean.groupBy("day", "course_type", "course_id").agg(F.hll_sketch_agg("ip", lg_config_k).alias("sketch"))
+
+
+def merge_sketches_by_month(sketches: DataFrame) -> DataFrame:
+    """Distinct-address estimates per month and course, merged from daily sketches."""
+    return (sketches.withColumn("month", F.substring("day", 1, 7))
+            .groupBy("month", "course_type", "course_id")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("visitors_estimate")))
+
+
+def course_monthly_visitors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct addresses per course and month, from stored daily sketches."""
+    from tablewright.session import materialize
+
+    return merge_sketches_by_month(materialize(daily_visitor_sketches(clean_log(spark, data_dir))))
+
+
+def session_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitor sessions by length band: sessions, requests and bytes per band.
+
+    Bands are the session's span from first to last request: ``0s`` (one instant), ``<1m``,
+    ``<5m``, ``<30m``, ``<1h``, ``<4h`` and ``4h+``.
+    """
+    sessions = session_epochs(spark, data_dir)
+    span = F.col("session_end") - F.col("session_start")
+    band = (F.when(span == 0, "0s").when(span < 60, "<1m").when(span < 300, "<5m").when(span < 1800, "<30m")
+            .when(span < 3600, "<1h").when(span < 14400, "<4h").otherwise("4h+"))
+    return (sessions.groupBy(band.alias("band"))
+            .agg(F.count(F.lit(1)).alias("sessions"), F.sum("requests").alias("requests"),
+                 F.sum("total_traffic").alias("total_traffic")))

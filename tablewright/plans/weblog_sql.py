@@ -163,3 +163,12 @@ WHERE day = '2024-03-11' AND course_type = 'article'
 SCAN_PARTITIONED_SQL = PARSED_LOG_CTE + """
 SELECT url, course_type, course_id, traffic, ip, city, time, day FROM clean WHERE day = '2024-03-11'
 """
+
+SESSION_LENGTH_DISTRIBUTION_SQL = f"""
+WITH sess AS ({VISITOR_SESSIONS_SQL})
+SELECT CASE WHEN span = 0 THEN '0s' WHEN span < 60 THEN '<1m' WHEN span < 300 THEN '<5m' WHEN span < 1800 THEN '<30m'
+            WHEN span < 3600 THEN '<1h' WHEN span < 14400 THEN '<4h' ELSE '4h+' END AS band,
+       count(*) AS sessions, sum(requests) AS requests, sum(total_traffic) AS total_traffic
+FROM (SELECT *, epoch(strptime("end", '%Y-%m-%d %H:%M:%S')) - epoch(strptime(start, '%Y-%m-%d %H:%M:%S')) AS span FROM sess)
+GROUP BY 1
+"""

@@ -88,6 +88,15 @@ def test_approx_distinct_within_bounds(spark):
     assert sum(e <= max(0.05 * r.visitors, 2) for e, r in zip(errs, rows)) >= 0.95 * len(rows)
 
 
+def test_monthly_sketch_merge_within_bounds(spark):
+    approx = weblog.course_monthly_visitors_approx(spark, odd())
+    exact = (weblog.clean_log(spark, odd()).withColumn("month", F.substring("day", 1, 7))
+             .groupBy("month", "course_type", "course_id").agg(F.countDistinct("ip").alias("visitors")))
+    rows = approx.join(exact, ["month", "course_type", "course_id"]).collect()
+    assert len(rows) == exact.count() == approx.count()
+    assert all(abs(r.visitors_estimate - r.visitors) <= max(0.05 * r.visitors, 2) for r in rows)
+
+
 def test_percentiles_within_rank_error(spark):
     got = {r.course_type: r for r in weblog.traffic_percentiles_approx(spark, odd()).collect()}
     values = {}
