@@ -41,14 +41,6 @@ def time_string(local_secs: Column) -> Column:
     return F.substring(datetime_string(local_secs), 12, 8)
 
 
-def local_epoch_from_strings(day: Column, time: Column, offset_seconds: int) -> Column:
-    """Epoch seconds of a local ``day`` and ``time`` at a fixed offset, without the session zone."""
-    days = F.unix_date(F.to_date(day, "yyyy-MM-dd")).cast("long")
-    parts = F.split(time, ":")
-    secs = (F.get(parts, 0).cast("long") * 3600 + F.get(parts, 1).cast("long") * 60 + F.get(parts, 2).cast("long"))
-    return days * SECONDS_PER_DAY + secs - F.lit(offset_seconds)
-
-
 def parse_offset(offset: str) -> int:
     """Seconds east of UTC for an offset written ``+08:00`` or ``+0800``."""
     sign = -1 if offset.startswith("-") else 1

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.delimited import as_decimal, as_integer, csv_fields, unquote
 from tablewright.operators.joins import join_dimension
+from tablewright.operators.ranking import top_k_per_group
 from tablewright.session import work_dir
 from tablewright.sinks.files import write_parquet
 from tablewright.sinks import keyed
@@ -300,9 +301,8 @@ def tag_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_top_tags(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     uses = normalised_tags(spark, data_dir).groupBy("movie_id", "tag").agg(F.count(F.lit(1)).alias("uses"))
-    w = Window.partitionBy("movie_id").orderBy(F.col("uses").desc(), F.col("tag").asc())
-    return (uses.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
-            .select("movie_id", "position", "tag", "uses"))
+    top = top_k_per_group(uses, ["movie_id"], [F.col("uses").desc(), F.col("tag").asc()], k)
+    return top.select("movie_id", "position", "tag", "uses")
 
 
 VALID_RATINGS = [x / 2 for x in range(1, 11)]

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import bounded_broadcast, join_dimension
+from tablewright.operators.ranking import top_k_per_group
 from tablewright.plans import movies
 from tablewright.session import materialize
 
@@ -27,9 +28,8 @@ def genre_shortlists(rated: DataFrame, size: int) -> DataFrame:
     """Per genre, its ``size`` movies with the highest mean rating (ties: more ratings, then
     the smaller id), with their 1-based ``slot``."""
     per_movie = rated.groupBy("genre", "movie_id").agg(F.avg("rating").alias("_mean"), F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy("genre").orderBy(F.col("_mean").desc(), F.col("_n").desc(), F.col("movie_id").asc())
-    return (per_movie.withColumn("slot", F.row_number().over(w)).where(F.col("slot") <= size)
-            .select("genre", "movie_id", "slot"))
+    order = [F.col("_mean").desc(), F.col("_n").desc(), F.col("movie_id").asc()]
+    return top_k_per_group(per_movie, ["genre"], order, size, position="slot").select("genre", "movie_id", "slot")
 
 
 def genre_recommendations(spark: SparkSession, data_dir: str, k: int = 5, shortlist: int = 100) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions import timefmt, weblog, with_fields_once
+from tablewright.operators.ranking import top_k_per_group
 from tablewright.session import work_dir
+from tablewright.sinks.files import write_text_lines
 from tablewright.sources.tables import read_table, spread_if_narrow
 
 CLEAN_COLUMNS = ("url", "course_type", "course_id", "traffic", "ip", "city", "time", "day")
@@ -116,17 +118,11 @@ def log_format(spark: SparkSession, data_dir: str) -> DataFrame:
     return format_lines(read_access_log(spark, data_dir))
 
 
-def write_formatted(formatted: DataFrame, path: str) -> None:
-    """Tab-separated text lines ``datetime url traffic ip``; fails if ``path`` exists."""
-    line = F.concat_ws("\t", *[F.coalesce(F.col(c), F.lit("")) for c in ("datetime", "url", "traffic", "ip")])
-    formatted.select(line.alias("value")).write.mode("errorifexists").text(path)
-
-
 def log_format_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the formatted log as text lines and return the formatted rows."""
     out = out_dir or work_dir(spark, "log_format")
     formatted = format_lines(read_access_log(spark, data_dir))
-    write_formatted(formatted, out)
+    write_text_lines(formatted, out, ["datetime", "url", "traffic", "ip"])
     parts = F.split(F.col("value"), "\t", -1)
     return spark.read.text(out).select(*[F.get(parts, i).alias(c)
                                          for i, c in enumerate(("datetime", "url", "traffic", "ip"))])
@@ -290,9 +286,8 @@ def top_courses_per_type_daily(spark: SparkSession, data_dir: str, k: int = 10)
     """
     per_course = (clean_log(spark, data_dir).groupBy("day", "course_type", "course_id")
                   .agg(F.count(F.lit(1)).alias("visits")))
-    w = Window.partitionBy("day", "course_type").orderBy(F.col("visits").desc(), F.col("course_id").asc())
-    return (per_course.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k)
-            .select("day", "course_type", "position", "course_id", "visits"))
+    top = top_k_per_group(per_course, ["day", "course_type"], [F.col("visits").desc(), F.col("course_id").asc()], k)
+    return top.select("day", "course_type", "position", "course_id", "visits")
 
 
 def course_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,12 +350,6 @@ def top_courses_overall_approx(spark: SparkSession, data_dir: str, k: int = 20)
     return top_courses_overall(clean_log(spark, data_dir), k)
 
 
-def with_instant(clean: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
-    """Add ``epoch``, the instant of a clean row's local ``day`` and ``time``."""
-    return clean.withColumn("epoch", timefmt.local_epoch_from_strings(
-        F.col("day"), F.col("time"), timefmt.parse_offset(offset)))
-
-
 def render_local(epoch: Column, offset: str = LOCAL_OFFSET) -> Column:
     return timefmt.datetime_string(timefmt.local_seconds(epoch, timefmt.parse_offset(offset)))
 

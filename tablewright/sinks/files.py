@@ -1,4 +1,4 @@
-"""File sinks: tab-separated text, Parquet, and day-partitioned Parquet."""
+"""File sinks: separated text lines and Parquet tables."""
 
 from __future__ import annotations
 
@@ -19,14 +19,3 @@ def write_text_lines(df: DataFrame, path: str, columns: list[str] | None = None,
 def write_parquet(df: DataFrame, path: str) -> None:
     """Write a Parquet table, replacing any earlier output at ``path``."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-
-
-def write_day_partitioned(df: DataFrame, path: str, day_col: str = "day", replace_all: bool = True) -> None:
-    """Write a table partitioned by day.
-
-    With ``replace_all`` the whole table is replaced; otherwise only the day partitions present
-    in ``df`` are (dynamic partition overwrite). Rows are written by the tasks that produced
-    them, without a shuffle: inputs arrive per day, so each task touches few partitions.
-    """
-    mode = "static" if replace_all else "dynamic"
-    df.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(day_col).parquet(path)

@@ -73,7 +73,7 @@ def test_rating_merge_reapplied_batches(spark, out):
     lines = movies.read_table(spark, odd(), "rating_lines").withColumn("batch", F.pmod(F.xxhash64("line"), F.lit(3)).cast("string"))
     table = f"{out}/ratings"
     for b in ("2", "0", "1", "0"):
-        movies.merge_rating_batches(lines.where(F.col("batch") == b), table)
+        movies.merge_rating_batch(lines.where(F.col("batch") == b).drop("batch"), b, table)
     got = rows_of_spark(movies.read_ratings_table(spark, table))
     assert_same_rows(got, rows_of_duck(duck(odd()), movies_sql.LATEST_RATINGS_SQL), "rating merge")
 
