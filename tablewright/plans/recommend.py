@@ -76,14 +76,14 @@ def predict(pairs: DataFrame, mu: float, movie_bias: DataFrame, user_bias: DataF
     return scored.withColumn("prediction", clamped).drop("b_user", "b_movie")
 
 
-def grid_errors(early: DataFrame, recent: DataFrame, grid: tuple) -> dict:
-    """Validation RMSE of the bias model for every damping in ``grid`` (``None``: the mean).
+def grid_gains(early: DataFrame, recent: DataFrame, dampings: tuple) -> dict:
+    """For every damping, the mean gain in squared error over predicting the mean on the
+    validation rows, with the standard error of that gain: ``{damping: (gain, se)}``.
 
     Biases for all dampings share the same per-movie and per-user sums and counts, so the
     whole grid is fitted and scored with one pass of each aggregation.
     """
     mu = early.agg(F.avg("rating")).first()[0]
-    dampings = [d for d in grid if d is not None]
     movie = early.groupBy("movie_id").agg(F.sum(F.col("rating") - F.lit(mu)).alias("_ms"),
                                           F.count(F.lit(1)).alias("_mn"))
 
@@ -94,33 +94,34 @@ def grid_errors(early: DataFrame, recent: DataFrame, grid: tuple) -> dict:
             .agg(*[F.sum(F.col("rating") - F.lit(mu) - b_movie(i)).alias(f"_us{i}") for i in range(len(dampings))],
                  F.count(F.lit(1)).alias("_un")))
     scored = recent.join(movie, "movie_id", "left").join(user, "user_id", "left")
-    errors = []
+    base = (F.lit(mu) - F.col("rating")) ** 2
+    stats = []
     for i, d in enumerate(dampings):
         b_user = F.coalesce(F.col(f"_us{i}") / (F.col("_un") + F.lit(d)), F.lit(0.0))
         pred = F.least(F.greatest(F.lit(mu) + b_user + b_movie(i), F.lit(0.5)), F.lit(5.0))
-        errors.append(F.sqrt(F.avg((pred - F.col("rating")) ** 2)).alias(f"e{i}"))
-    errors.append(F.sqrt(F.avg((F.lit(mu) - F.col("rating")) ** 2)).alias("e_mean"))
-    row = scored.agg(*errors).first()
-    result = {d: row[f"e{i}"] for i, d in enumerate(dampings)}
-    if None in grid:
-        result[None] = row["e_mean"]
-    return result
-
-
-def fit_validated_model(train: DataFrame, grid: tuple = (5.0, 25.0, 100.0, None), holdout: float = 0.1):
-    """Fit the bias model with the damping that predicts best on held-out recent ratings.
-
-    ``train`` has a ``timestamp``; its latest ``holdout`` share validates every damping in
-    ``grid`` (``None`` means no biases at all, the training mean). The winner is refitted on
-    all of ``train``. Where ratings carry no user or movie signal, the mean wins, so the model
-    never predicts worse than the mean on data like its validation slice.
+        gain = base - (pred - F.col("rating")) ** 2
+        stats += [F.avg(gain).alias(f"g{i}"), (F.stddev_samp(gain) / F.sqrt(F.count(F.lit(1)))).alias(f"s{i}")]
+    row = scored.agg(*stats).first()
+    return {d: (row[f"g{i}"], row[f"s{i}"]) for i, d in enumerate(dampings)}
+
+
+def fit_validated_model(train: DataFrame, dampings: tuple = (5.0, 25.0, 100.0), holdout: float = 0.1):
+    """Fit the bias model only where it beats the training mean on held-out recent ratings.
+
+    ``train`` has a ``timestamp``; its latest ``holdout`` share validates every damping. By the
+    one-standard-error rule the simplest model, the mean, is kept unless the best damping
+    lowers the squared error by more than the standard error of that gain; the winner is then
+    refitted on all of ``train``. Ratings without user or movie signal keep the mean.
     """
     cut = train.agg(F.percentile_approx("timestamp", 1.0 - holdout)).first()[0]
     early, recent = train.where(F.col("timestamp") < cut), train.where(F.col("timestamp") >= cut)
     best = None
     if cut is not None and early.limit(1).count() and recent.limit(1).count():
-        errors = grid_errors(early, recent, grid)
-        best = min(errors, key=lambda d: (errors[d] is None, errors[d] if errors[d] is not None else 0.0))
+        gains = {d: g for d, g in grid_gains(early, recent, dampings).items() if g[0] is not None}
+        if gains:
+            d, (gain, se) = max(gains.items(), key=lambda kv: kv[1][0])
+            if gain > (se or 0.0):
+                best = d
     if best is None:
         mu = train.agg(F.avg("rating")).first()[0]
         spark = train.sparkSession

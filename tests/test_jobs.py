@@ -145,3 +145,20 @@ def test_learned_recommendations_match_brute_force(spark):
         for i, m in enumerate(picks, 1):
             want[(u, i)] = m
     assert got == want
+
+
+def test_validated_model_uses_biases_when_movies_differ(spark):
+    import random
+
+    rng = random.Random(7)
+    # made-up ratings for the test: each movie has its own level, plus noise
+    level = {m: 1.0 + 4.0 * (m % 5) / 4 for m in range(40)}
+    rows = [(u, m, min(5.0, max(0.5, round((level[m] + rng.gauss(0, 0.3)) * 2) / 2)), 1_000_000 + i)
+            for i, (u, m) in enumerate((rng.randrange(200), rng.randrange(40)) for _ in range(6000))]
+    train = spark.createDataFrame(rows, "user_id int, movie_id int, rating double, timestamp long")
+    mu, movie_bias, user_bias = recommend.fit_validated_model(train)
+    assert movie_bias.count() == 40
+    scored = recommend.predict(train, mu, movie_bias, user_bias).collect()
+    rmse = math.sqrt(sum((r.prediction - r.rating) ** 2 for r in scored) / len(scored))
+    base = math.sqrt(sum((mu - r.rating) ** 2 for r in scored) / len(scored))
+    assert rmse < 0.5 * base
