@@ -45,14 +45,20 @@ def parse_movies(lines: DataFrame) -> DataFrame:
     return typed.where((F.col("_n") >= 3) & F.col("movie_id").isNotNull()).drop("_n")
 
 
-def parse_ratings(lines: DataFrame) -> DataFrame:
-    """``userId,movieId,rating,timestamp`` lines with exactly four convertible fields."""
+def rating_fields(lines: DataFrame) -> DataFrame:
+    """Typed rating fields of every line plus ``_ok``: exactly four fields that all convert."""
     f = F.split(F.col("line"), ",", -1)
-    typed = lines.select(F.size(f).alias("_n"), as_integer(F.get(f, 0), "int").alias("user_id"),
+    typed = lines.select("*", F.size(f).alias("_n"), as_integer(F.get(f, 0), "int").alias("user_id"),
                          as_integer(F.get(f, 1), "int").alias("movie_id"), as_decimal(F.get(f, 2)).alias("rating"),
                          as_integer(F.get(f, 3)).alias("timestamp"))
-    return typed.where((F.col("_n") == 4) & F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
-                       & F.col("rating").isNotNull() & F.col("timestamp").isNotNull()).drop("_n")
+    ok = ((F.col("_n") == 4) & F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
+          & F.col("rating").isNotNull() & F.col("timestamp").isNotNull())
+    return typed.withColumn("_ok", ok).drop("_n")
+
+
+def parse_ratings(lines: DataFrame) -> DataFrame:
+    """``userId,movieId,rating,timestamp`` lines with exactly four convertible fields."""
+    return rating_fields(lines).where(F.col("_ok")).select("user_id", "movie_id", "rating", "timestamp")
 
 
 def parse_tags(lines: DataFrame) -> DataFrame:
@@ -91,17 +97,19 @@ def movie_etl_job(spark: SparkSession, data_dir: str, out_dir: str | None = None
     out = out_dir or work_dir(spark, "movie_etl")
     jobs = [("links", "link_lines", parse_links), ("movies", "movie_lines", parse_movies),
             ("ratings", "rating_lines", parse_ratings), ("tags", "tag_lines", parse_tags)]
-    reports = []
+    tagged = None
     for name, source, parse in jobs:
         lines = read_table(spark, data_dir, source)
         write_parquet(parse(lines), f"{out}/{name}")
-        written = spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows_written"))
-        read = lines.agg(F.count(F.lit(1)).alias("lines_read"))
-        reports.append(read.crossJoin(written).select(F.lit(name).alias("table_name"), "lines_read", "rows_written"))
-    result = reports[0]
-    for r in reports[1:]:
-        result = result.unionByName(r)
-    return result
+        # One row per input line and per written row, tagged with the table and its side;
+        # a single aggregation then reports both counts for every table.
+        read = lines.select(F.lit(name).alias("table_name"), F.lit(1).alias("_read"), F.lit(0).alias("_written"))
+        written = spark.read.parquet(f"{out}/{name}").select(
+            F.lit(name).alias("table_name"), F.lit(0).alias("_read"), F.lit(1).alias("_written"))
+        both = read.unionByName(written)
+        tagged = both if tagged is None else tagged.unionByName(both)
+    return tagged.groupBy("table_name").agg(F.sum("_read").cast("long").alias("lines_read"),
+                                            F.sum("_written").cast("long").alias("rows_written"))
 
 
 # --------------------------------------------------------------------------------------
@@ -309,24 +317,27 @@ VALID_RATINGS = [x / 2 for x in range(1, 11)]
 
 
 def rating_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rating lines per data problem; a line can count under several checks."""
-    lines = read_table(spark, data_dir, "rating_lines")
-    ratings = parse_ratings(lines)
+    """Rating lines per data problem; a line can count under several checks.
+
+    Each check is one aggregation over the parsed lines (or their per-line or per-pair
+    counts); the five one-row results are stacked with ``unionByName``.
+    """
+    fields = rating_fields(read_table(spark, data_dir, "rating_lines"))
+    ratings = fields.where(F.col("_ok"))
     movie_ids = clean_movies(spark, data_dir).select("movie_id").distinct()
 
-    def one(name: str, df: DataFrame, expr) -> DataFrame:
+    def check(name: str, df: DataFrame, expr) -> DataFrame:
         return df.agg(F.coalesce(expr, F.lit(0)).cast("long").alias("rows")).select(
             F.lit(name).alias("check_name"), "rows")
 
-    line_counts = lines.groupBy("line").agg(F.count(F.lit(1)).alias("c"))
+    line_counts = fields.groupBy("line").agg(F.count(F.lit(1)).alias("c"))
     pair_counts = ratings.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("c"))
     parts = [
-        one("unparsable", lines.agg(F.count(F.lit(1)).alias("n")).crossJoin(
-            ratings.agg(F.count(F.lit(1)).alias("m"))), F.first(F.col("n") - F.col("m"))),
-        one("out_of_range", ratings, F.count(F.when(~F.col("rating").isin(VALID_RATINGS), 1))),
-        one("unknown_movie", ratings.join(movie_ids, "movie_id", "left_anti"), F.count(F.lit(1))),
-        one("repeated_line", line_counts, F.sum(F.col("c") - 1)),
-        one("rerated", pair_counts, F.sum(F.col("c") - 1)),
+        check("unparsable", fields, F.count(F.when(~F.col("_ok"), 1))),
+        check("out_of_range", ratings, F.count(F.when(~F.col("rating").isin(VALID_RATINGS), 1))),
+        check("unknown_movie", ratings.join(movie_ids, "movie_id", "left_anti"), F.count(F.lit(1))),
+        check("repeated_line", line_counts, F.sum(F.col("c") - 1)),
+        check("rerated", pair_counts, F.sum(F.col("c") - 1)),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -361,12 +372,8 @@ def merge_rating_batches(lines: DataFrame, table_path: str) -> None:
 
 
 def parse_ratings_keeping(lines: DataFrame, extra: str) -> DataFrame:
-    f = F.split(F.col("line"), ",", -1)
-    typed = lines.select(F.col(extra), F.size(f).alias("_n"), as_integer(F.get(f, 0), "int").alias("user_id"),
-                         as_integer(F.get(f, 1), "int").alias("movie_id"), as_decimal(F.get(f, 2)).alias("rating"),
-                         as_integer(F.get(f, 3)).alias("timestamp"))
-    return typed.where((F.col("_n") == 4) & F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
-                       & F.col("rating").isNotNull() & F.col("timestamp").isNotNull()).drop("_n")
+    """Clean ratings that keep the input column ``extra`` (such as the batch id)."""
+    return rating_fields(lines).where(F.col("_ok")).select(extra, "user_id", "movie_id", "rating", "timestamp")
 
 
 def read_ratings_table(spark: SparkSession, table_path: str) -> DataFrame:
