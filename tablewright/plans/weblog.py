@@ -103,10 +103,11 @@ def clean_log_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def format_lines(lines: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
     """Formatted rows ``(datetime, url, traffic, ip)`` of lines with enough tokens and a real time."""
     offset_secs = timefmt.parse_offset(offset)
-    toks = weblog.tokens(F.col("line"))
-    staged = lines.select(F.size(toks).alias("_n"), weblog.event_epoch(weblog.raw_time(toks)).alias("_epoch"),
-                          weblog.referrer_url(toks).alias("url"), F.get(toks, 9).alias("traffic"),
-                          F.get(toks, 0).alias("ip"))
+    toks = with_fields_once(lines.select("line"), {"_t": weblog.tokens(F.col("line"))})
+    t = F.col("_t")
+    staged = with_fields_once(toks, {
+        "_n": F.size(t), "_epoch": weblog.event_epoch(weblog.raw_time(t)), "url": weblog.referrer_url(t),
+        "traffic": F.get(t, 9), "ip": F.get(t, 0)})
     local = timefmt.local_seconds(F.col("_epoch"), offset_secs)
     return (staged.where((F.col("_n") >= weblog.MIN_TOKENS) & F.col("_epoch").isNotNull())
             .select(timefmt.datetime_string(local).alias("datetime"),
