@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import timefmt, weblog, with_fields_once
 from tablewright.operators.ranking import top_k_per_group
-from tablewright.session import work_dir
+from tablewright.operators.sessions import assign_sessions
+from tablewright.session import materialize, work_dir
 from tablewright.sinks.files import write_text_lines
 from tablewright.sources.tables import read_table, spread_if_narrow
 
@@ -365,9 +366,6 @@ def session_epochs(spark: SparkSession, data_dir: str, gap_minutes: int = 30,
     busy address; sessions are then assigned with bucketed windows (see
     :mod:`tablewright.operators.sessions`) and summed per session.
     """
-    from tablewright.operators.sessions import assign_sessions
-    from tablewright.session import materialize
-
     per_second = (clean_log_with_epoch(spark, data_dir)
                   .groupBy("ip", "epoch", "course_type", "course_id")
                   .agg(F.count(F.lit(1)).alias("_requests"), F.sum("traffic").alias("_traffic")))
@@ -405,8 +403,6 @@ def merge_sketches_by_month(sketches: DataFrame) -> DataFrame:
 
 def course_monthly_visitors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct addresses per course and month, from stored daily sketches."""
-    from tablewright.session import materialize
-
     return merge_sketches_by_month(materialize(daily_visitor_sketches(clean_log(spark, data_dir))))
 
 
