@@ -13,9 +13,11 @@ No task ever holds more than one block's ranges, and no pairs of ranges are form
 from __future__ import annotations
 
 import heapq
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,10 @@ from tablewright.session import materialize
 
 SEGMENT_SCHEMA = "block long, seg_start long, seg_end long, range_id long"
 
+# The block sweep runs in Python workers. Shipping this module's functions by value with each
+# task means executors need only pandas and numpy, not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _sweep_block(pdf: pd.DataFrame) -> pd.DataFrame:
     """Disjoint segments of one block's clipped ranges; the highest priority wins."""
@@ -111,5 +117,5 @@ def lookup_segment(points: DataFrame, point: str, segments: DataFrame, seg_start
                                                                    F.shiftright(seg_end, bucket_bits))))
     probe = points.withColumn("_bucket", F.shiftright(F.col(point), bucket_bits))
     cond = (probe["_bucket"] == expanded["_bucket"]) & F.col(point).between(expanded[seg_start], expanded[seg_end])
-    joined = probe.join(bounded_broadcast(materialize(expanded), max_broadcast_rows), cond, "left")
+    joined = probe.join(bounded_broadcast(expanded, max_broadcast_rows), cond, "left")
     return joined.select(*[probe[c] for c in points.columns], *[expanded[c] for c in seg_cols])
