@@ -99,3 +99,22 @@ def test_live_login_streaks_out_of_order(spark, folders):
         runner.run_to_end(activity_stream.start_success_days(spark, landing, f"{folders}/d", f"{folders}/c"))
     got = rows_of_spark(activity_stream.read_streaks(spark, f"{folders}/d"))
     assert_same_rows(got, rows_of_duck(duck(data_dir), activity_sql.LOGIN_STREAKS_SQL), "live streaks")
+
+
+def test_stateful_streaks_out_of_order_and_restart(spark, folders):
+    data_dir = f"{data_root()}/odd"
+    staging = land_in_parts(spark, data_dir, "login_attempts", 3)
+    landing = f"{folders}/landing"
+    for part in (1, 2, 0):
+        arrive(spark, staging, landing, part)
+        runner.run_to_end(activity_stream.start_live_streak_state(spark, landing, f"{folders}/s", f"{folders}/c"))
+    got = rows_of_spark(activity_stream.read_live_streaks(spark, f"{folders}/s"))
+    assert_same_rows(got, rows_of_duck(duck(data_dir), activity_sql.LOGIN_STREAKS_SQL), "stateful streaks")
+
+
+def test_long_runs_helper():
+    frame = activity_stream._long_runs(7, [1, 2, 3, 10, 11, 12, 13, 14, 15, 16, 17, 30], 8)
+    assert list(frame["days"]) == [8]
+    assert str(frame["start_day"][0]) == "1970-01-11" and str(frame["anchor"][0]) == "1970-01-07"
+    empty = activity_stream._long_runs(7, [1, 2], 8)
+    assert len(empty) == 1 and empty["start_day"][0] is None
