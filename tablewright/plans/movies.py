@@ -18,7 +18,8 @@ from tablewright.session import work_dir
 from tablewright.sinks.files import write_parquet
 from tablewright.sinks import keyed
 from tablewright.sinks.keyed import latest_per_key
-from tablewright.sources.tables import read_table
+from tablewright.functions import with_fields_once
+from tablewright.sources.tables import read_table, spread_if_narrow
 
 NO_GENRES = "(no genres listed)"
 
@@ -47,10 +48,11 @@ def parse_movies(lines: DataFrame) -> DataFrame:
 
 def rating_fields(lines: DataFrame) -> DataFrame:
     """Typed rating fields of every line plus ``_ok``: exactly four fields that all convert."""
-    f = F.split(F.col("line"), ",", -1)
-    typed = lines.select("*", F.size(f).alias("_n"), as_integer(F.get(f, 0), "int").alias("user_id"),
-                         as_integer(F.get(f, 1), "int").alias("movie_id"), as_decimal(F.get(f, 2)).alias("rating"),
-                         as_integer(F.get(f, 3)).alias("timestamp"))
+    split = with_fields_once(lines, {"_f": F.split(F.col("line"), ",", -1)})
+    f = F.col("_f")
+    typed = with_fields_once(split, {
+        "_n": F.size(f), "user_id": as_integer(F.get(f, 0), "int"), "movie_id": as_integer(F.get(f, 1), "int"),
+        "rating": as_decimal(F.get(f, 2)), "timestamp": as_integer(F.get(f, 3))}).drop("_f")
     ok = ((F.col("_n") == 4) & F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
           & F.col("rating").isNotNull() & F.col("timestamp").isNotNull())
     return typed.withColumn("_ok", ok).drop("_n")
@@ -83,8 +85,13 @@ def clean_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_movies(read_table(spark, data_dir, "movie_lines"))
 
 
+def read_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rating lines, spread over the cores when the scan alone would not be."""
+    return spread_if_narrow(read_table(spark, data_dir, "rating_lines"))
+
+
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_ratings(read_table(spark, data_dir, "rating_lines"))
+    return parse_ratings(read_rating_lines(spark, data_dir))
 
 
 def clean_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,7 +329,7 @@ def rating_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Each check is one aggregation over the parsed lines (or their per-line or per-pair
     counts); the five one-row results are stacked with ``unionByName``.
     """
-    fields = rating_fields(read_table(spark, data_dir, "rating_lines"))
+    fields = rating_fields(read_rating_lines(spark, data_dir))
     ratings = fields.where(F.col("_ok"))
     movie_ids = clean_movies(spark, data_dir).select("movie_id").distinct()
 
@@ -386,7 +393,7 @@ def rating_upsert_merge(spark: SparkSession, data_dir: str, table_path: str | No
     """Merge the rating lines, cut into ``batches`` batches by a hash of the line, into a keyed
     ratings table and return the table."""
     path = table_path or work_dir(spark, "ratings_table")
-    lines = read_table(spark, data_dir, "rating_lines")
+    lines = read_rating_lines(spark, data_dir)
     batch = F.pmod(F.xxhash64("line"), F.lit(batches)).cast("string")
     merge_rating_batches(lines.withColumn(keyed.BATCH_COL, batch), path)
     return read_ratings_table(spark, path)
