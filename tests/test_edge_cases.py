@@ -1,4 +1,8 @@
-"""Small hand-built inputs with odd rows, checking the rules one at a time."""
+"""Small hand-built inputs with odd rows, checking the rules one at a time.
+
+Every input in this module (log lines, movie, tag and rating lines, addresses, region names)
+is made up for the tests.
+"""
 
 import datetime as dt
 

@@ -65,6 +65,7 @@ def test_format_job_refuses_existing_target(spark, out):
 
 def test_jdbc_errors_are_raised(spark):
     df = spark.createDataFrame([("2024-03-11", 1, 2 ** 40)], "day string, course_id long, traffic long")
+    # a made-up URL for the test: no driver serves it, so the write must fail loudly
     with pytest.raises(Exception):
         write_jdbc(df, "jdbc:nosuchdriver://nowhere/db", "traffic_top")
 
