@@ -56,7 +56,12 @@ def course_traffic_ranking_job(spark: SparkSession, data_dir: str, day: str = we
                                jdbc_url: str | None = None, jdbc_properties: dict | None = None) -> DataFrame:
     """Clean the log into the day-partitioned table, rank one day's courses of one type by
     bytes, and append the ranking to database table ``traffic_top(day, course_id, traffic)``
-    when a JDBC URL is given (argument or session setting ``tablewright.jdbc.url``)."""
+    when a JDBC URL is given (argument or session setting ``tablewright.jdbc.url``).
+
+    In daily operation the clean table already exists (written by the cleaning job or the
+    incremental load) and only :func:`ranking_from_clean_table` runs, reading one day's
+    partition.
+    """
     return _ranking_job(spark, data_dir, day, course_type, "traffic", out_dir, jdbc_url, "traffic_top",
                         jdbc_properties, {"total_traffic": "traffic"}, TRAFFIC_TOP_TYPES)
 
