@@ -132,3 +132,11 @@ FROM scores GROUP BY class_id
 SUCCESSFUL_LOGINS_SQL = f"WITH {SUCCESS_DAYS_CTE} SELECT user_id, day FROM attempts WHERE ok AND day IS NOT NULL"
 
 PERIOD_TOTALS_SQL = f"WITH {MONTHLY_CTE} SELECT user_id, month, visits FROM monthly"
+
+ORDER_FUNNEL_SQL = """
+WITH reached AS (
+  SELECT DISTINCT order_id, lower(trim(order_type)) AS state FROM order_steps
+  WHERE lower(trim(order_type)) IN ('created', 'paid', 'shipped', 'delivered', 'cancelled', 'refunded', 'returned')
+), counts AS (SELECT state, count(*) AS orders FROM reached GROUP BY state)
+SELECT state, orders, orders / (SELECT orders FROM counts WHERE state = 'created') AS share_of_created FROM counts
+"""

@@ -3,7 +3,7 @@ order's final state."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.transitions import expand, weighted_transitions
@@ -64,3 +64,21 @@ def order_final_state(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.max(F.struct("order_time", "order_type")).alias("_last"), F.count(F.lit(1)).alias("steps"))
             .select("order_id", F.col("_last.order_type").alias("final_type"),
                     F.col("_last.order_time").alias("final_time"), "steps"))
+
+
+FUNNEL_STATES = ("created", "paid", "shipped", "delivered", "cancelled", "refunded", "returned")
+
+
+def order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that reached each state, and their share of the orders that were created.
+
+    States are compared after trimming and lower-casing, so ``Paid`` and `` paid`` are the
+    same state; steps with another or no state are left out. Steps are first made distinct
+    per ``(order, state)``, so repeated steps count once.
+    """
+    state = F.lower(F.trim(F.col("order_type")))
+    reached = (read_steps(spark, data_dir).select("order_id", state.alias("state"))
+               .where(F.col("state").isin(list(FUNNEL_STATES))).distinct())
+    counts = reached.groupBy("state").agg(F.count(F.lit(1)).alias("orders"))
+    created = F.max(F.when(F.col("state") == "created", F.col("orders"))).over(Window.partitionBy())
+    return counts.withColumn("share_of_created", F.col("orders") / created)

@@ -419,3 +419,29 @@ def session_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame
     return (sessions.groupBy(band.alias("band"))
             .agg(F.count(F.lit(1)).alias("sessions"), F.sum("requests").alias("requests"),
                  F.sum("total_traffic").alias("total_traffic")))
+
+
+def returning_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per course: distinct client addresses, those seen on more than one day, and their share.
+
+    Rows are first made distinct per ``(course, ip, day)``, then counted per ``(course, ip)``
+    and finally per course, so a popular course's addresses are spread over all tasks.
+    """
+    days = clean_log(spark, data_dir).select("course_type", "course_id", "ip", "day").distinct()
+    per_address = days.groupBy("course_type", "course_id", "ip").agg(F.count(F.lit(1)).alias("_days"))
+    return (per_address.groupBy("course_type", "course_id")
+            .agg(F.count(F.lit(1)).alias("visitors"), F.count(F.when(F.col("_days") >= 2, 1)).alias("returning"))
+            .withColumn("returning_share", F.col("returning") / F.col("visitors")))
+
+
+def course_type_daily_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each course type's visits and bytes on each day, with its share of the day's totals.
+
+    The shares divide by day totals from a window over the per-type aggregate, a few rows
+    per day.
+    """
+    per_type = (clean_log(spark, data_dir).groupBy("day", "course_type")
+                .agg(F.count(F.lit(1)).alias("visits"), F.sum("traffic").alias("total_traffic")))
+    day = Window.partitionBy("day")
+    return (per_type.withColumn("visit_share", F.col("visits") / F.sum("visits").over(day))
+            .withColumn("traffic_share", F.col("total_traffic") / F.sum("total_traffic").over(day)))

@@ -172,3 +172,17 @@ SELECT CASE WHEN span = 0 THEN '0s' WHEN span < 60 THEN '<1m' WHEN span < 300 TH
 FROM (SELECT *, epoch(strptime("end", '%Y-%m-%d %H:%M:%S')) - epoch(strptime(start, '%Y-%m-%d %H:%M:%S')) AS span FROM sess)
 GROUP BY 1
 """
+
+RETURNING_VISITORS_SQL = PARSED_LOG_CTE + """
+SELECT course_type, course_id, count(*) AS visitors, count(*) FILTER (WHERE d >= 2) AS returning,
+       count(*) FILTER (WHERE d >= 2) / count(*) AS returning_share
+FROM (SELECT course_type, course_id, ip, count(DISTINCT day) AS d FROM clean GROUP BY ALL)
+GROUP BY course_type, course_id
+"""
+
+COURSE_TYPE_DAILY_SHARE_SQL = PARSED_LOG_CTE + """
+SELECT day, course_type, visits, total_traffic,
+       visits / sum(visits) OVER (PARTITION BY day) AS visit_share,
+       total_traffic / sum(total_traffic) OVER (PARTITION BY day) AS traffic_share
+FROM (SELECT day, course_type, count(*) AS visits, sum(traffic) AS total_traffic FROM clean GROUP BY ALL)
+"""
