@@ -65,7 +65,7 @@ def _sweep_block(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def disjoint_segments(ranges: DataFrame, lo: str, hi: str, range_id: str, priority: tuple[str, str],
-                      block_bits: int = 24) -> DataFrame:
+                      block_bits: int = 26) -> DataFrame:
     """Cut ``ranges`` into disjoint maximal segments ``(seg_start, seg_end, range_id)``.
 
     At every covered point the winning range is the one with the largest ``priority`` pair;
