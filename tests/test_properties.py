@@ -121,3 +121,40 @@ def test_totals_do_not_depend_on_partitioning(spark, parts):
     one = weblog.course_totals(weblog.clean_rows(weblog.parse_access_log(lines.repartition(1))))
     many = weblog.course_totals(weblog.clean_rows(weblog.parse_access_log(lines.repartition(parts))))
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
+
+
+TEXT = st.text(alphabet=list("ab ,\"'|é中x-"), max_size=12)
+
+
+@SETTINGS
+@given(titles=st.lists(TEXT, min_size=1, max_size=10))
+def test_movie_titles_round_trip_through_csv(spark, titles):
+    import csv
+    import io
+
+    from tablewright.plans import movies
+
+    lines = []
+    for i, title in enumerate(titles):
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow([i, title, "Drama|War"])
+        lines.append((buf.getvalue(),))
+    got = {r.movie_id: (r.title, r.genres) for r in movies.parse_movies(spark.createDataFrame(lines, "line string")).collect()}
+    assert got == {i: (t.strip(" "), "Drama|War") for i, t in enumerate(titles)}
+
+
+@SETTINGS
+@given(tags=st.lists(TEXT, min_size=1, max_size=10))
+def test_tags_lose_commas_and_quotes(spark, tags):
+    import csv
+    import io
+
+    from tablewright.plans import movies
+
+    lines = []
+    for i, tag in enumerate(tags):
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow([7, i, tag, 1000 + i])
+        lines.append((buf.getvalue(),))
+    got = {r.movie_id: r.tag for r in movies.parse_tags(spark.createDataFrame(lines, "line string")).collect()}
+    assert got == {i: t.replace('"', "").replace(",", "").strip(" ") for i, t in enumerate(tags)}
