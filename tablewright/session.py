@@ -56,12 +56,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs that write tables, stream checkpoints or keyed tables put them under this folder,
     so every executor sees the same files and a lost executor's work can be redone.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:  # Spark Connect sessions expose only the configuration
+        context = None
+    root = context.getCheckpointDir() if context else None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
+        if root and context:
+            context.setCheckpointDir(root)
+            root = context.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
     return root.rstrip("/")

@@ -25,5 +25,9 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
     CPU-heavy parse that leaves every other core idle. Large inputs made of many files or row
     groups already yield enough partitions and pass through unchanged, with no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a local SparkContext (Spark Connect) cannot tell
+        return df
+    return df.repartition(cores) if partitions < cores else df
