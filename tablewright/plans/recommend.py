@@ -78,12 +78,15 @@ def predict(pairs: DataFrame, mu: float, movie_bias: DataFrame, user_bias: DataF
 
 def grid_gains(early: DataFrame, recent: DataFrame, dampings: tuple) -> dict:
     """For every damping, the mean gain in squared error over predicting the mean on the
-    validation rows, with the standard error of that gain: ``{damping: (gain, se)}``.
+    validation rows, with the standard error of that gain: ``{damping: (gain, se)}``; empty
+    when either side has no rows.
 
     Biases for all dampings share the same per-movie and per-user sums and counts, so the
     whole grid is fitted and scored with one pass of each aggregation.
     """
     mu = early.agg(F.avg("rating")).first()[0]
+    if mu is None:
+        return {}
     movie = early.groupBy("movie_id").agg(F.sum(F.col("rating") - F.lit(mu)).alias("_ms"),
                                           F.count(F.lit(1)).alias("_mn"))
 
@@ -102,7 +105,7 @@ def grid_gains(early: DataFrame, recent: DataFrame, dampings: tuple) -> dict:
         gain = base - (pred - F.col("rating")) ** 2
         stats += [F.avg(gain).alias(f"g{i}"), (F.stddev_samp(gain) / F.sqrt(F.count(F.lit(1)))).alias(f"s{i}")]
     row = scored.agg(*stats).first()
-    return {d: (row[f"g{i}"], row[f"s{i}"]) for i, d in enumerate(dampings)}
+    return {d: (row[f"g{i}"], row[f"s{i}"]) for i, d in enumerate(dampings) if row[f"g{i}"] is not None}
 
 
 def fit_validated_model(train: DataFrame, dampings: tuple = (5.0, 25.0, 100.0), holdout: float = 0.1):
@@ -113,21 +116,17 @@ def fit_validated_model(train: DataFrame, dampings: tuple = (5.0, 25.0, 100.0),
     lowers the squared error by more than the standard error of that gain; the winner is then
     refitted on all of ``train``. Ratings without user or movie signal keep the mean.
     """
-    cut = train.agg(F.percentile_approx("timestamp", 1.0 - holdout)).first()[0]
-    early, recent = train.where(F.col("timestamp") < cut), train.where(F.col("timestamp") >= cut)
-    best = None
-    if cut is not None and early.limit(1).count() and recent.limit(1).count():
-        gains = {d: g for d, g in grid_gains(early, recent, dampings).items() if g[0] is not None}
-        if gains:
-            d, (gain, se) = max(gains.items(), key=lambda kv: kv[1][0])
-            if gain > (se or 0.0):
-                best = d
-    if best is None:
-        mu = train.agg(F.avg("rating")).first()[0]
-        spark = train.sparkSession
-        return (mu, spark.createDataFrame([], "movie_id int, b_movie double"),
-                spark.createDataFrame([], "user_id int, b_user double"))
-    return fit_bias_model(train, best, best)
+    cut, mu = train.agg(F.percentile_approx("timestamp", 1.0 - holdout), F.avg("rating")).first()
+    gains = {}
+    if cut is not None:
+        gains = grid_gains(train.where(F.col("timestamp") < cut), train.where(F.col("timestamp") >= cut), dampings)
+    if gains:
+        damping, (gain, se) = max(gains.items(), key=lambda kv: kv[1][0])
+        if gain > (se or 0.0):
+            return fit_bias_model(train, damping, damping)
+    spark = train.sparkSession
+    return (mu, spark.createDataFrame([], "movie_id int, b_movie double"),
+            spark.createDataFrame([], "user_id int, b_user double"))
 
 
 def rating_predictions(spark: SparkSession, data_dir: str, train_n: int = 10000, test_n: int = 100) -> DataFrame:
