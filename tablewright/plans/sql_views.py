@@ -20,7 +20,7 @@ WHERE day = :day AND course_type = :course_type
 GROUP BY day, course_id
 """
 
-# Rating rows of one user, the newest first.
+# Rating rows of one user.
 USER_RATINGS_SQL = """
 SELECT user_id, movie_id, rating, timestamp
 FROM ratings

@@ -163,3 +163,22 @@ def test_validated_model_uses_biases_when_movies_differ(spark):
     rmse = math.sqrt(sum((r.prediction - r.rating) ** 2 for r in scored) / len(scored))
     base = math.sqrt(sum((mu - r.rating) ** 2 for r in scored) / len(scored))
     assert rmse < 0.5 * base
+
+
+def test_sql_parameters_are_bound_not_spliced(spark):
+    from tablewright.plans import sql_views
+
+    views = {"clean_log": weblog.clean_log(spark, odd()), "ratings": movies.clean_ratings(spark, odd())}
+    normal = sql_views.run_sql(spark, views, sql_views.COURSE_TRAFFIC_BY_DAY_SQL,
+                               {"day": "2024-03-11", "course_type": "video"})
+    assert normal.count() > 0
+    # a made-up hostile value for the test: bound as data, it matches no row instead of
+    # widening the filter
+    hostile = sql_views.run_sql(spark, views, sql_views.COURSE_TRAFFIC_BY_DAY_SQL,
+                                {"day": "2024-03-11' OR '1'='1", "course_type": "video"})
+    assert hostile.count() == 0
+    user = movies.clean_ratings(spark, odd()).select("user_id").first()[0]
+    got = rows_of_spark(sql_views.run_sql(spark, views, sql_views.USER_RATINGS_SQL, {"user_id": user}))
+    want = rows_of_duck(duck(odd()), movies_sql.CLEAN_RATINGS_SQL.replace(
+        "SELECT * FROM ratings", f"SELECT * FROM ratings WHERE user_id = {user}"))
+    assert_same_rows(got, want, "bound user")
