@@ -189,8 +189,19 @@ def log_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw lines delivered more than once, with copies and distinct files."""
-    return (read_access_log(spark, data_dir).groupBy("line")
+    """Raw lines delivered more than once, with copies and distinct files.
+
+    Only a small share of lines repeat, so the lines themselves are not shuffled to find them:
+    a first aggregation counts 64-bit hashes of the lines, and only lines whose hash occurs
+    more than once (a left-semi join, which Spark can also apply to the scan as a runtime
+    Bloom filter) are grouped by their exact text. A hash collision only adds a candidate,
+    never a wrong result.
+    """
+    hashed = read_table(spark, data_dir, "access_log").select("line", "source_file",
+                                                               F.xxhash64("line").alias("_h"))
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= 2).select("_h")
+    candidates = hashed.join(repeated, "_h", "left_semi")
+    return (candidates.groupBy("line")
             .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct("source_file").alias("files"))
             .where(F.col("copies") >= 2))
 
