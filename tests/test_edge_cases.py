@@ -178,3 +178,14 @@ def test_tag_normal_form(spark):
     df = spark.createDataFrame([("  Dark   ROAD ",), ("STRASSE",), ("Straße",), ("ΣΟΦΟΣ",), ("σοφος",)], "tag string")
     got = [r[0] for r in df.select(movies.normal_tag(F.col("tag"))).collect()]
     assert got == ["dark road", "strasse", "strasse", "σοφοσ", "σοφοσ"]
+
+
+def test_delimited_scan_drops_every_header_copy(spark, tmp_path):
+    from tablewright.sources.text import scan_delimited
+
+    # made-up rows for the test: a space-separated header above tab-separated rows, and the
+    # header repeated in the middle of the file
+    text = "uid channel min\n1\t1\t23\n2\t1\t12\nuid channel min\n3\t2\t13\n4\t2\t\n"
+    (tmp_path / "views.txt").write_text(text, encoding="utf-8")
+    rows = scan_delimited(spark, str(tmp_path), "user_id long, channel long, minutes long", sep="\t").collect()
+    assert sorted(tuple(r) for r in rows) == [(1, 1, 23), (2, 1, 12), (3, 2, 13), (4, 2, None)]
