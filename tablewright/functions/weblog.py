@@ -19,7 +19,9 @@ from tablewright.functions import timefmt
 TIME_PATTERN = "dd/MM/yyyy:HH:mm:ss Z"
 TIME_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}$"
 DIGITS = r"^[0-9]+$"
+# A line needs tokens 0 to 10: address, time, bytes and referrer.
 MIN_TOKENS = 11
+# The city recorded on every clean row when no address table is used (Beijing).
 DEFAULT_CITY = "北京"
 
 # Reasons a line is set aside, in the order the checks run.

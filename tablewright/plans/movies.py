@@ -21,6 +21,7 @@ from tablewright.sinks.keyed import latest_per_key
 from tablewright.functions import with_fields_once
 from tablewright.sources.tables import read_table, spread_if_narrow
 
+# The genres value of a movie without genres.
 NO_GENRES = "(no genres listed)"
 
 
@@ -320,6 +321,7 @@ def movie_top_tags(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     return top.select("movie_id", "position", "tag", "uses")
 
 
+# The rating scale: 0.5 to 5.0 in steps of 0.5.
 VALID_RATINGS = [x / 2 for x in range(1, 11)]
 
 

@@ -66,6 +66,7 @@ def order_final_state(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("_last.order_time").alias("final_time"), "steps"))
 
 
+# The order states, in their usual sequence.
 FUNNEL_STATES = ("created", "paid", "shipped", "delivered", "cancelled", "refunded", "returned")
 
 
