@@ -70,3 +70,7 @@ SELECT day, city, position, course_type, course_id, visits FROM (
          AS position
   FROM (SELECT day, city, course_type, course_id, count(*) AS visits FROM located GROUP BY ALL))
 WHERE position <= 10""")
+
+PROVINCE_COURSE_MIX_SQL = LOG_CLEAN_GEOLOCATED_SQL.replace("SELECT * FROM located", """
+SELECT day, city, course_type, visits, visits / sum(visits) OVER (PARTITION BY day, city) AS share
+FROM (SELECT day, city, course_type, count(*) AS visits FROM located GROUP BY ALL)""")

@@ -399,3 +399,13 @@ def rating_upsert_merge(spark: SparkSession, data_dir: str, table_path: str | No
     batch = F.pmod(F.xxhash64("line"), F.lit(batches)).cast("string")
     merge_rating_batches(lines.withColumn(keyed.BATCH_COL, batch), path)
     return read_ratings_table(spark, path)
+
+
+def rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's ratings and mean score per calendar year (UTC), with the change of the mean
+    against the movie's previous rated year. The window runs over one row per movie and year."""
+    year = F.year(F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int")))
+    yearly = (clean_ratings(spark, data_dir).groupBy("movie_id", year.alias("year"))
+              .agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating")))
+    w = Window.partitionBy("movie_id").orderBy("year")
+    return yearly.withColumn("change", F.col("mean_rating") - F.lag("mean_rating").over(w))

@@ -200,3 +200,13 @@ TEST_SPLIT_SQL = f"""WITH {CLEAN_CTE}
 SELECT user_id, movie_id, rating FROM ratings
 ORDER BY timestamp DESC, user_id DESC, movie_id DESC, rating DESC LIMIT 100
 """
+
+RATING_DRIFT_SQL = f"""WITH {CLEAN_CTE}, yearly AS (
+  SELECT movie_id, CAST(year(make_timestamp(timestamp * 1000000)) AS INTEGER) AS year,
+         count(*) AS ratings, avg(rating) AS mean_rating
+  FROM ratings GROUP BY ALL
+)
+SELECT movie_id, year, ratings, mean_rating,
+       mean_rating - lag(mean_rating) OVER (PARTITION BY movie_id ORDER BY year) AS change
+FROM yearly
+"""
