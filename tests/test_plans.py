@@ -43,3 +43,10 @@ def test_cohort_union_scans_once(spark):
 def test_best_per_group_is_one_hash_aggregate(spark):
     p = plan(scores.best_per_group(spark, folder()))
     assert "Window" not in p and "min_by" in p
+
+
+def test_duplicate_search_shuffles_hashes_before_lines(spark):
+    p = plan(weblog.duplicate_log_lines(spark, folder()))
+    assert "xxhash64(line" in p
+    assert "hashpartitioning(_h" in p
+    assert "LeftSemi" in p
