@@ -181,9 +181,8 @@ def log_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected lines per file and reason, with their share of the file's lines."""
     parsed = parse_access_log(read_access_log(spark, data_dir))
     per_file = parsed.groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("n"))
-    totals = per_file.groupBy("source_file").agg(F.sum("n").alias("file_lines"))
-    return (per_file.where(F.col("reason").isNotNull())
-            .join(totals, "source_file")
+    file_lines = F.sum("n").over(Window.partitionBy("source_file"))
+    return (per_file.withColumn("file_lines", file_lines).where(F.col("reason").isNotNull())
             .select("source_file", "reason", F.col("n").alias("rejected"),
                     (F.col("n") / F.col("file_lines")).alias("share")))
 
