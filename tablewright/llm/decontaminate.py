@@ -194,13 +194,13 @@ def find_overlaps(docs: DataFrame, items: DataFrame, text: str = "text", item_id
     columns = docs.columns
     schema = T.StructType([*docs.schema.fields, T.StructField(added[0], T.LongType()), T.StructField(added[1], HITS),
                            T.StructField(added[2], T.ArrayType(T.StringType()))])
-    spark, out = docs.sparkSession, docs
+    out = docs
     for number, block in enumerate(_item_blocks(items, item_id, item_text)):
-        shared = spark.sparkContext.broadcast(ItemAutomaton(block, window))
+        automaton = ItemAutomaton(block, window)
 
-        def mark(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def mark(batches: Iterator[pa.RecordBatch], automaton=automaton) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                counts, hits, owners = _scan(batch.column(columns.index(text)), shared.value)
+                counts, hits, owners = _scan(batch.column(columns.index(text)), automaton)
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns[:len(columns)], pa.array(counts, pa.int64()),
                      pa.array(hits, pa.list_(pa.struct([(f.name, pa.int64()) for f in HITS.elementType.fields]))),

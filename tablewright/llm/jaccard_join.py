@@ -16,6 +16,7 @@ enumerated, so every link between components is found.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,10 @@ from tablewright.sources.tables import read_table
 
 #: Most shared shingles that a document may demand before verification.
 MAX_SHARED = 4
-#: Shingles whose hash lies below this share of the range are ordered by their frequency, before all others.
-COUNTED_SHARE = 0.25
+#: Frequent shingles that are placed at the end of the global order, at most.
+MAX_FREQUENT = 1 << 19
+#: A shingle is counted as frequent where this many of about COUNTED_TOGETHER shingles are the same.
+FREQUENT, COUNTED_TOGETHER = 3, 1 << 21
 #: Bits of the table that tells which documents need their sets for verification.
 FILTER_BITS = 1 << 25
 
@@ -61,57 +64,115 @@ def _lists(parts: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds), _signed(np.concatenate(parts)) if parts else pa.array([], pa.int64()))
 
 
+class Order(NamedTuple):
+    """Global order of shingles: by hash, except that ``frequent`` ones (sorted) come last, by ``rank``."""
+    frequent: np.ndarray
+    rank: np.ndarray
+    maybe: np.ndarray
+
+    def prefix(self, shingles: np.ndarray, length: int) -> np.ndarray:
+        """The first ``length`` of a sorted set in this order."""
+        late = np.flatnonzero(self.maybe[shingles >> np.uint64(42)])
+        place = np.minimum(np.searchsorted(self.frequent, shingles[late]), max(len(self.frequent) - 1, 0))
+        found = self.frequent[place] == shingles[late] if len(self.frequent) else np.zeros(len(late), bool)
+        late, place = late[found], place[found]
+        rest = np.delete(shingles, late) if len(late) else shingles
+        if len(rest) >= length:
+            return rest[:length]
+        return np.concatenate([rest, shingles[late[np.argsort(self.rank[place])]]])[:length]
+
+
+def _order(docs: DataFrame, size: int) -> Order:
+    """Find the most frequent shingles of all documents, at most ``MAX_FREQUENT``.
+
+    Tasks report only what repeats among some million shingles. The larger the collection, the
+    more often a shingle of a given share is reported, so the order gets better with size; any
+    order gives the same links.
+    """
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, total = [], 0
+        for batch in batches:
+            for s in _sets(batch.column(1), size):
+                held.append(s)
+                total += len(s)
+                if total >= COUNTED_TOGETHER:
+                    yield counted(held)
+                    held, total = [], 0
+        if held:
+            yield counted(held)
+
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+        h, n = np.unique(np.concatenate(held), return_counts=True)
+        often = n >= FREQUENT
+        return pa.RecordBatch.from_arrays([_signed(h[often]), pa.array(n[often])], names=["h", "count"])
+
+    counts = docs.mapInArrow(repeated, "h long, count long").groupBy("h").agg(F.sum("count").alias("count"))
+    scratch = Scratch(docs.sparkSession, "frequent-shingles")
+    counts = scratch.keep(counts)
+    # One row per power-of-1.1 step of the counts, to find the least count that keeps within the bound.
+    steps = counts.groupBy(F.floor(F.log("count") / F.log(F.lit(1.1))).alias("step")).count().orderBy(F.desc("step")).collect()
+    least, total = 0.0, 0
+    for row in steps:
+        total += row["count"]
+        if total > MAX_FREQUENT:
+            least = row.step + 1
+            break
+    kept = counts.where(F.floor(F.log("count") / F.log(F.lit(1.1))) >= least).toPandas()
+    scratch.clear()
+    h, count = kept["h"].to_numpy(np.int64).view(np.uint64), kept["count"].to_numpy(np.int64)
+    by_hash = np.argsort(h)
+    h, count = h[by_hash], count[by_hash]
+    rank = np.empty(len(h), np.int64)
+    rank[np.lexsort((h, count))] = np.arange(len(h))
+    maybe = np.zeros(1 << 22, bool)
+    maybe[h >> np.uint64(42)] = True
+    return Order(h, rank, maybe)
+
+
 def _summaries(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: set size n, two keys equal only for equal sets, and the shingles that can be
-    in its prefix (``counted``: how many of them are ordered by frequency)."""
-    limit = np.uint64(int(COUNTED_SHARE * 2**64))
+    """Per document: set size n, two keys equal only for equal sets, and the longest prefix that it may use."""
+    order = _order(docs, size)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, key, key2, counted, prefix = [], [], [], [], []
+            n, key, key2, prefix = [], [], [], []
             for s in _sets(batch.column(1), size):
-                low = int(np.searchsorted(s, limit))
                 n.append(len(s))
                 key.append(np.add.reduce(s * s + s))
                 key2.append(np.add.reduce(mix(s)))
-                counted.append(low)
-                prefix.append(s[:max(low, len(s) - _required(len(s), percent) + MAX_SHARED)])
+                prefix.append(order.prefix(s, len(s) - _required(len(s), percent) + MAX_SHARED))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n, pa.int64()), _signed(np.array(key, np.uint64)), _signed(np.array(key2, np.uint64)),
-                 pa.array(counted, pa.int32()), _lists(prefix)], names=["id", "n", "key", "key2", "counted", "prefix"])
+                 _lists(prefix)], names=["id", "n", "key", "key2", "prefix"])
 
     schema = T.StructType([docs.schema[0], *(T.StructField(c, T.LongType()) for c in ("n", "key", "key2")),
-                           T.StructField("counted", T.IntegerType()), T.StructField("prefix", T.ArrayType(T.LongType()))])
+                           T.StructField("prefix", T.ArrayType(T.LongType()))])
     return docs.mapInArrow(summarise, schema)
 
 
 def _prefixes(nodes: DataFrame, percent: int) -> DataFrame:
-    """``(h, id, n, l, level, alone)``: the shingles of each node's chosen prefix that others have too.
+    """``(h, id, n, alone, most, l, level)``: the shingles of each node's chosen prefix that others have too.
 
-    ``level`` is the least l whose prefix holds the shingle, ``alone`` the share of the node's
-    counted shingles that no other node has, in thousandths.
+    ``level`` is the least l whose prefix holds the shingle. ``alone`` counts shingles that no
+    other node has. They cannot be part of any overlap, so similar sets have ``most`` shingles at most.
     """
-    entries = nodes.select("id", F.posexplode("prefix").alias("at", "h"), "counted").select(
-        "h", "id", F.greatest(F.col("at") - F.col("counted") + 1, F.lit(0)).alias("after"))  # 0: ordered by frequency
+    required = F.floor((percent * F.col("n") + 99) / 100).cast("int")
+    entries = nodes.select("id", "n", F.posexplode("prefix").alias("at", "h")).select(
+        "h", "id", F.greatest(F.col("at") - (F.col("n") - required) + 1, F.lit(1)).cast("byte").alias("level"))
     counts = entries.groupBy("h").count().where("count > 1")
-    shared = (entries.join(counts, "h").groupBy("id")
-              .agg(F.array_sort(F.collect_list(F.struct((F.col("after") > 0).alias("late"), F.when(F.col("after") == 0, F.col("count")).alias("rank"),
-                                                        "after", "h", "count"))).alias("shared")))
-    node = shared.join(nodes.select("id", "n", "counted"), "id")
-    spare = F.col("n") - F.floor((percent * F.col("n") + 99) / 100)
-    common = F.size(F.filter("shared", lambda x: ~x["late"]))
-    # Place of each shared shingle in the node's global order, after those that it has alone.
-    placed = node.withColumn("alone", F.col("counted") - common).withColumn("placed", F.transform("shared", lambda x, i: F.struct(
-        x["h"].alias("h"), x["count"].alias("count"),
-        F.greatest(F.lit(1), F.when(x["late"], F.col("counted") + x["after"] - 1).otherwise(F.col("alone") + i) - spare + 1).alias("level"))))
-    # Candidates that share l of the shingles are at most the sum of their frequencies over l.
-    cost = lambda l: F.struct(
-        (F.aggregate("placed", F.lit(0).cast("long"), lambda s, x: s + F.when(x["level"] <= l, x["count"]).otherwise(0)) / l).alias("cost"), F.lit(l).alias("l"))
-    least = F.array_min(F.filter(F.array(*(cost(l) for l in range(1, MAX_SHARED + 1))), lambda c: (c["l"] == 1) | (c["l"] <= F.col("n") - spare)))
-    chosen = (placed.withColumn("l", least["l"]).withColumn("placed", F.filter("placed", lambda x: x["level"] <= F.col("l")))
-              .where(F.size("placed") >= F.col("l")))
-    return chosen.select("id", "n", "l", (1000 * F.col("alone") / F.greatest("counted", F.lit(1))).cast("int").alias("alone"),
-                         F.explode("placed").alias("x")).select("x.h", "id", "n", "l", "x.level", "alone")
+    shared = entries.join(counts, "h")
+    # Candidates that share l shingles are at most the sum of the frequencies over l.
+    tally = [F.sum(F.when(F.col("level") <= l, F.col("count"))).alias(f"sum{l}") for l in range(1, MAX_SHARED + 1)]
+    tally += [F.count(F.when(F.col("level") <= l, 1)).alias(f"have{l}") for l in range(1, MAX_SHARED + 1)]
+    costs = shared.groupBy("id").agg(*tally).join(nodes.select("id", "n", F.size("prefix").alias("length")), "id")
+    # With fewer than l shared shingles in the prefix for l, no other document can be similar.
+    possible = F.forall(F.array(*((F.col(f"have{l}") >= l) | (required < l) for l in range(1, MAX_SHARED + 1))), lambda x: x)
+    cost = F.array_min(F.array(*(F.when((required >= l) | F.lit(l == 1), F.struct((F.col(f"sum{l}") / l).alias("cost"), F.lit(l).alias("l")))
+                                 for l in range(1, MAX_SHARED + 1))))
+    alone = F.col("length") - F.col(f"have{MAX_SHARED}")
+    most = F.floor((100 + percent) * (F.col("n") - alone) / percent) - F.col("n")
+    chosen = costs.where(possible).select("id", "n", alone.alias("alone"), most.alias("most"), cost["l"].alias("l"))
+    return shared.join(chosen, "id").where("level <= l").select("h", "id", "n", "alone", "most", "l", "level")
 
 
 def _sets_of(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
@@ -127,10 +188,9 @@ def _sets_of(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     for row in rows:
         table[row.bucket] = np.frombuffer(row.bits, np.uint8)
     # Bucket numbers start at 1 for slots from 1 on; the functions above define the place of a bit.
-    shared = docs.sparkSession.sparkContext.broadcast(table.tobytes())
+    bits = table.reshape(-1)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(shared.value, np.uint8)
         for batch in batches:
             place = batch.column(2).to_numpy() * 32768 + batch.column(3).to_numpy()
             batch = batch.filter(pa.array((bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1))
@@ -167,21 +227,26 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     classes = rows.where("n > 0").groupBy("key", "key2", "n").agg(F.min("id").alias("id"))
     nodes = rows.where("n > 0").join(classes.select("id", "key", "key2"), ["id", "key", "key2"]).dropDuplicates(["id"])
     lists = scratch.keep(_prefixes(nodes, percent))
+    # Leave out documents too large or too small for all others with the shingle.
+    sizes = lists.groupBy("h").agg(F.min("n").alias("least_n"), F.max("most").alias("greatest"))
+    lists = scratch.keep(lists.join(sizes, "h").where("most >= least_n and n <= greatest").drop("least_n", "greatest"))
+
+    def fits(n, most, n2, most2):
+        return (100 * F.least(n, n2) >= percent * F.greatest(n, n2)) & (n <= most2) & (n2 <= most)
 
-    similar_size = lambda x, y: 100 * F.least(x, y) >= percent * F.greatest(x, y)
-    leaders = lists.groupBy("h").agg(F.min(F.struct("alone", "id", "n")).alias("leader"))
-    stars = (lists.join(leaders, "h").where((F.col("id") != F.col("leader.id")) & similar_size(F.col("n"), F.col("leader.n")))
-             .select(F.col("leader.id").alias("a"), F.col("id").alias("b")).distinct())
+    leaders = lists.groupBy("h").agg(F.min(F.struct("alone", "id", "n", "most")).alias("x"))
+    stars = (lists.join(leaders, "h").where((F.col("id") != F.col("x.id")) & fits(F.col("n"), F.col("most"), F.col("x.n"), F.col("x.most")))
+             .select(F.col("x.id").alias("a"), F.col("id").alias("b")).distinct())
     links = _verified(scratch.keep(stars), docs, size, percent, scratch)
 
     joined = connected_components(links, scratch)
     lists = lists.join(joined, "id", "left").withColumn("root", F.coalesce("root", "id"))
     mixed = lists.groupBy("h").agg(F.min("root").alias("r0"), F.max("root").alias("r1")).where("r0 != r1").select("h")
-    open_lists = scratch.keep(lists.join(mixed, "h", "left_semi").select("h", "id", "n", "l", "level", "root"))
-    other = open_lists.select("h", *(F.col(c).alias(f"{c}2") for c in ("id", "n", "l", "level", "root")))
+    open_lists = scratch.keep(lists.join(mixed, "h", "left_semi").drop("alone"))
+    other = open_lists.select("h", *(F.col(c).alias(f"{c}2") for c in ("id", "n", "most", "l", "level", "root")))
     needed = F.least("l", "l2")
-    pairs = (open_lists.join(other, "h").where((F.col("id") < F.col("id2")) & (F.col("root") != F.col("root2")) & similar_size(F.col("n"), F.col("n2"))
-                                               & (F.greatest("level", "level2") <= needed))
+    pairs = (open_lists.join(other, "h").where((F.col("id") < F.col("id2")) & (F.col("root") != F.col("root2"))
+                                               & fits(F.col("n"), F.col("most"), F.col("n2"), F.col("most2")) & (F.greatest("level", "level2") <= needed))
              .groupBy(F.col("id").alias("a"), F.col("id2").alias("b")).agg(F.count(F.lit(1)).alias("shared"), F.first(needed).alias("needed"))
              .where("shared >= needed").select("a", "b"))
     links = links.unionByName(_verified(scratch.keep(pairs), docs, size, percent, scratch))

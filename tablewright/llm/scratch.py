@@ -27,9 +27,13 @@ class Scratch:
     def finish(self, df: DataFrame) -> DataFrame:
         """A written copy of the run's result; the tables that ``keep`` made are removed."""
         result = self._write(df, work_dir(self.spark, f"{self.name}-result"))
+        self.clear()
+        return result
+
+    def clear(self) -> None:
+        """Remove the tables that ``keep`` made."""
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.root)
         path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-        return result
 
     def _write(self, df: DataFrame, path: str) -> DataFrame:
         df.write.parquet(path)

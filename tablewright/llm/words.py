@@ -19,7 +19,6 @@ import pyarrow as pa
 PIECE_BYTES = 1 << 20
 
 _ODD = 0x9E3779B97F4A7C15
-_MASK = (1 << 64) - 1
 _BYTE_CODES = np.random.default_rng(20240311).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
@@ -61,22 +60,11 @@ class Words(NamedTuple):
     data: np.ndarray
 
 
-class _Powers:
-    """Powers of an odd number and of its inverse modulo 2**64, grown on demand."""
-    up = np.ones(1, np.uint64)
-    down = np.ones(1, np.uint64)
-
-    @classmethod
-    def get(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(cls.up) < n:
-            size = max(n, 2 * PIECE_BYTES)
-            up, down = np.full(size, _ODD, np.uint64), np.full(size, pow(_ODD, -1, 1 << 64), np.uint64)
-            up[0] = down[0] = 1
-            up, down = np.multiply.accumulate(up), np.multiply.accumulate(down)
-            if n > 4 * PIECE_BYTES:  # tables for an unusually long text are not kept
-                return up, down
-            cls.up, cls.down = up, down
-        return cls.up, cls.down
+def _powers(base: int, n: int) -> np.ndarray:
+    """``base`` to the powers 0 to n - 1, modulo 2**64."""
+    out = np.full(n, base, np.uint64)
+    out[:1] = 1
+    return np.multiply.accumulate(out)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -121,9 +109,9 @@ def _words(data: np.ndarray, text_starts: np.ndarray, first_row: int, word_bytes
     ends_mask = inside & ~after[1:]
     ends_mask[cuts[cuts > 0] - 1] = inside[cuts[cuts > 0] - 1]
     starts, ends = np.flatnonzero(starts_mask), np.flatnonzero(ends_mask) + 1
-    up, down = _Powers.get(len(data) + 1)
+    up, down = _powers(_ODD, len(data)), _powers(pow(_ODD, -1, 1 << 64), len(data))
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_FOLDED_CODES[data] * up[:len(data)], out=total[1:])
+    np.cumsum(_FOLDED_CODES[data] * up, out=total[1:])
     hashes = mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
     return Words(first_row, hashes, np.searchsorted(starts, text_starts), starts, ends, text_starts, data)
 
@@ -138,8 +126,3 @@ def windows_of(hashes: np.ndarray, size: int) -> np.ndarray:
         out *= np.uint64(_ODD)
         out += hashes[i:n + i]
     return mix(out)
-
-
-def sequence_hash(hashes: np.ndarray) -> np.ndarray:
-    """Hash of a whole word sequence, equal to its window of the same size."""
-    return windows_of(hashes, len(hashes))
