@@ -35,7 +35,7 @@ MAX_SHARED = 4
 MAX_FREQUENT = 1 << 19
 #: A shingle is counted as frequent where this many of about COUNTED_TOGETHER shingles are the same.
 FREQUENT, COUNTED_TOGETHER = 3, 1 << 21
-#: Bits of the table that tells which documents need their sets for verification.
+#: Bits of the tables that spare rows a join which surely have no partner there.
 FILTER_BITS = 1 << 25
 
 
@@ -129,9 +129,9 @@ def _order(docs: DataFrame, size: int) -> Order:
     return Order(h, rank, maybe)
 
 
-def _summaries(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: set size n, two keys equal only for equal sets, and the longest prefix that it may use."""
-    order = _order(docs, size)
+def _summaries(docs: DataFrame, size: int, percent: int, order: Order | None = None) -> DataFrame:
+    """Per document: set size n, two keys equal only for equal sets, and if there is an ``order`` the
+    longest prefix that the document may use."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,7 +140,7 @@ def _summaries(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 n.append(len(s))
                 key.append(np.add.reduce(s * s + s))
                 key2.append(np.add.reduce(mix(s)))
-                prefix.append(order.prefix(s, len(s) - _required(len(s), percent) + MAX_SHARED))
+                prefix.append(order.prefix(s, len(s) - _required(len(s), percent) + MAX_SHARED) if order else s[:0])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n, pa.int64()), _signed(np.array(key, np.uint64)), _signed(np.array(key2, np.uint64)),
                  _lists(prefix)], names=["id", "n", "key", "key2", "prefix"])
@@ -150,17 +150,28 @@ def _summaries(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.mapInArrow(summarise, schema)
 
 
-def _prefixes(nodes: DataFrame, percent: int) -> DataFrame:
+def _prefixes(nodes: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """``(h, id, n, alone, most, l, level)``: the shingles of each node's chosen prefix that others have too.
 
     ``level`` is the least l whose prefix holds the shingle. ``alone`` counts shingles that no
     other node has. They cannot be part of any overlap, so similar sets have ``most`` shingles at most.
     """
     required = F.floor((percent * F.col("n") + 99) / 100).cast("int")
-    entries = nodes.select("id", "n", F.posexplode("prefix").alias("at", "h")).select(
-        "h", "id", F.greatest(F.col("at") - (F.col("n") - required) + 1, F.lit(1)).cast("byte").alias("level"))
-    counts = entries.groupBy("h").count().where("count > 1")
-    shared = entries.join(counts, "h")
+    counts = scratch.keep(nodes.select(F.explode("prefix").alias("h")).groupBy("h").count().where("count > 1"))
+    bits = _bit_table(counts.select(F.col("h").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("slot")))
+
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            h, bounds = np.asarray(batch.column(2).flatten()), np.concatenate([[0], np.cumsum(batch.column(2).value_lengths())]).astype(np.int64)
+            kept = np.flatnonzero(_has(bits, h & (FILTER_BITS - 1)))
+            row = np.searchsorted(bounds, kept, "right") - 1
+            n = np.asarray(batch.column(1))[row]
+            level = np.maximum(kept - bounds[row] - (n - _required(n, percent)) + 1, 1)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), pa.array(h[kept]), pa.array(level.astype(np.int8))], names=["id", "h", "level"])
+
+    entries = nodes.select("id", "n", "prefix").mapInArrow(repeated, T.StructType([
+        nodes.schema["id"], T.StructField("h", T.LongType()), T.StructField("level", T.ByteType())]))
+    shared = scratch.keep(entries.join(counts, "h"))
     # Candidates that share l shingles are at most the sum of the frequencies over l.
     tally = [F.sum(F.when(F.col("level") <= l, F.col("count"))).alias(f"sum{l}") for l in range(1, MAX_SHARED + 1)]
     tally += [F.count(F.when(F.col("level") <= l, 1)).alias(f"have{l}") for l in range(1, MAX_SHARED + 1)]
@@ -175,30 +186,37 @@ def _prefixes(nodes: DataFrame, percent: int) -> DataFrame:
     return shared.join(chosen, "id").where("level <= l").select("h", "id", "n", "alone", "most", "l", "level")
 
 
-def _sets_of(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """``(id, shingles)`` of the documents named in ``ids``, read again from their texts.
-
-    A bit table of fixed size, broadcast, spares most other documents the work; the join that
-    follows is exact.
-    """
-    slot = lambda: F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
-    rows = (ids.select(slot().alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
+def _bit_table(slots: DataFrame) -> np.ndarray:
+    """One bit for each number from 0 to ``FILTER_BITS`` in the column ``slot``: 4 MB, however many rows."""
+    rows = (slots.groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())
     table = np.zeros((FILTER_BITS // 32768 + 2, 4096), np.uint8)
     for row in rows:
         table[row.bucket] = np.frombuffer(row.bits, np.uint8)
-    # Bucket numbers start at 1 for slots from 1 on; the functions above define the place of a bit.
-    bits = table.reshape(-1)
+    return table.reshape(-1)
+
+
+def _has(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """Whether the bit of each slot is set; Spark's bitmaps keep number 0 apart from the others."""
+    place = np.where(slots == 0, 0, slots + 32767)
+    return (table[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+
+
+def _sets_of(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """``(id, shingles)`` of the documents named in ``ids``, read again from their texts.
+
+    A bit table spares most other documents the work; the join that follows is exact.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)).alias("slot")
+    bits = _bit_table(ids.select(slot))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = batch.column(2).to_numpy() * 32768 + batch.column(3).to_numpy()
-            batch = batch.filter(pa.array((bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1))
+            batch = batch.filter(pa.array(_has(bits, np.asarray(batch.column(2)))))
             if len(batch):
                 yield pa.RecordBatch.from_arrays([batch.column(0), _lists(list(_sets(batch.column(1), size)))], names=["id", "shingles"])
 
-    placed = docs.withColumn("slot", slot()).select("id", "text", F.bitmap_bucket_number("slot").alias("bucket"), F.bitmap_bit_position("slot").alias("bit"))
-    found = placed.mapInArrow(sets, T.StructType([docs.schema[0], T.StructField("shingles", T.ArrayType(T.LongType()))]))
+    found = docs.select("id", "text", slot).mapInArrow(sets, T.StructType([docs.schema[0], T.StructField("shingles", T.ArrayType(T.LongType()))]))
     return found.join(ids, "id", "left_semi").dropDuplicates(["id"])
 
 
@@ -218,15 +236,18 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     Words are runs of anything but ASCII white space, ASCII case ignored. A text with fewer than
     ``size`` words is one shingle; one without words, or null, has none and links with nothing.
+    Rows that share an id count as one document.
     Rows with equal texts always share a component, repeated rows included; a null id is never
     the name of a component.
     """
     docs = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     scratch = Scratch(docs.sparkSession, "similar-groups")
-    rows = scratch.keep(_summaries(docs, size, percent))
-    classes = rows.where("n > 0").groupBy("key", "key2", "n").agg(F.min("id").alias("id"))
-    nodes = rows.where("n > 0").join(classes.select("id", "key", "key2"), ["id", "key", "key2"]).dropDuplicates(["id"])
-    lists = scratch.keep(_prefixes(nodes, percent))
+    rows = scratch.keep(_summaries(docs, size, percent).drop("prefix"))
+    equal = ["key", "key2", "n"]
+    nodes = scratch.keep(_summaries(docs, size, percent, _order(docs, size)).where("n > 0").groupBy(*equal).agg(
+        F.min("id").alias("id"), F.first("prefix").alias("prefix")))
+    classes = nodes.select("id", *equal)
+    lists = scratch.keep(_prefixes(nodes, percent, scratch))
     # Leave out documents too large or too small for all others with the shingle.
     sizes = lists.groupBy("h").agg(F.min("n").alias("least_n"), F.max("most").alias("greatest"))
     lists = scratch.keep(lists.join(sizes, "h").where("most >= least_n and n <= greatest").drop("least_n", "greatest"))
