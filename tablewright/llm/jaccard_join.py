@@ -153,7 +153,7 @@ def _summaries(docs: DataFrame, size: int, percent: int, order: Order | None = N
 def _prefixes(nodes: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """``(h, id, n, alone, most, l, level)``: the shingles of each node's chosen prefix that others have too.
 
-    ``level`` is the least l whose prefix holds the shingle. ``alone`` counts shingles that no
+    ``level`` is the least l whose prefix holds the shingle (all do if it is below 1). ``alone`` counts shingles that no
     other node has. They cannot be part of any overlap, so similar sets have ``most`` shingles at most.
     """
     required = F.floor((percent * F.col("n") + 99) / 100).cast("int")
@@ -166,11 +166,11 @@ def _prefixes(nodes: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
             kept = np.flatnonzero(_has(bits, h & (FILTER_BITS - 1)))
             row = np.searchsorted(bounds, kept, "right") - 1
             n = np.asarray(batch.column(1))[row]
-            level = np.maximum(kept - bounds[row] - (n - _required(n, percent)) + 1, 1)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), pa.array(h[kept]), pa.array(level.astype(np.int8))], names=["id", "h", "level"])
+            level = kept - bounds[row] - (n - _required(n, percent)) + 1
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), pa.array(h[kept]), pa.array(level.astype(np.int32))], names=["id", "h", "level"])
 
     entries = nodes.select("id", "n", "prefix").mapInArrow(repeated, T.StructType([
-        nodes.schema["id"], T.StructField("h", T.LongType()), T.StructField("level", T.ByteType())]))
+        nodes.schema["id"], T.StructField("h", T.LongType()), T.StructField("level", T.IntegerType())]))
     shared = scratch.keep(entries.join(counts, "h"))
     # Candidates that share l shingles are at most the sum of the frequencies over l.
     tally = [F.sum(F.when(F.col("level") <= l, F.col("count"))).alias(f"sum{l}") for l in range(1, MAX_SHARED + 1)]
@@ -250,7 +250,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     lists = scratch.keep(_prefixes(nodes, percent, scratch))
     # Leave out documents too large or too small for all others with the shingle.
     sizes = lists.groupBy("h").agg(F.min("n").alias("least_n"), F.max("most").alias("greatest"))
-    lists = scratch.keep(lists.join(sizes, "h").where("most >= least_n and n <= greatest").drop("least_n", "greatest"))
+    lists = scratch.keep(lists.join(sizes, "h").where("most >= least_n and n <= greatest").drop("greatest"))
 
     def fits(n, most, n2, most2):
         return (100 * F.least(n, n2) >= percent * F.greatest(n, n2)) & (n <= most2) & (n2 <= most)
@@ -261,7 +261,12 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     links = _verified(scratch.keep(stars), docs, size, percent, scratch)
 
     joined = connected_components(links, scratch)
-    lists = lists.join(joined, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    # No partner is smaller than the smallest document in any of one's lists. That asks for a larger
+    # overlap than the threshold alone, and so for a shorter prefix.
+    partners = lists.groupBy("id").agg(F.min("least_n").alias("partner"))
+    more = F.ceil(percent * (F.col("n") + F.col("partner")) / (100 + percent)) - F.floor((percent * F.col("n") + 99) / 100)
+    lists = (lists.join(partners, "id").withColumn("level", F.col("level") + F.greatest(more, F.lit(0))).where("level <= l").drop("partner", "least_n")
+             .join(joined, "id", "left").withColumn("root", F.coalesce("root", "id")))
     mixed = lists.groupBy("h").agg(F.min("root").alias("r0"), F.max("root").alias("r1")).where("r0 != r1").select("h")
     open_lists = scratch.keep(lists.join(mixed, "h", "left_semi").drop("alone"))
     other = open_lists.select("h", *(F.col(c).alias(f"{c}2") for c in ("id", "n", "most", "l", "level", "root")))
