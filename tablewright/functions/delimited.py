@@ -15,8 +15,9 @@ DECIMAL_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 # One CSV field per match: a double-quoted field (doubled quotes inside, running to its closing
 # quote or, if there is none, to the end of the line) or an unquoted run without commas, each
-# preceded by the start of the line or a comma.
-CSV_FIELD = r'(?:^|,)(\s*"(?:[^"]|"")*(?:"\s*|$)|[^,]*)'
+# preceded by the start of the line or a comma. Possessive quantifiers keep the match of a very
+# long quoted field from recursing.
+CSV_FIELD = r'(?:^|,)(\s*"[^"]*+(?:""[^"]*+)*+(?:"\s*|$)|[^,]*)'
 
 
 def as_integer(text: Column, kind: str = "long") -> Column:

@@ -193,7 +193,7 @@ def movie_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalogued movie with its link ids and rating count and mean."""
     links = (clean_links(spark, data_dir).groupBy("movie_id")
              .agg(F.min(F.struct("imdb_id", "tmdb_id")).alias("_l"))
-             .select(F.col("movie_id").cast("int").alias("movie_id"), "_l.imdb_id", "_l.tmdb_id"))
+             .select(F.col("movie_id").try_cast("int").alias("movie_id"), "_l.imdb_id", "_l.tmdb_id"))
     stats = movie_rating_stats(spark, data_dir).select("movie_id", "ratings", "mean_rating")
     return (catalogue(spark, data_dir).join(links, "movie_id", "left").join(stats, "movie_id", "left")
             .select("movie_id", "title", "genres", "imdb_id", "tmdb_id",
@@ -201,7 +201,7 @@ def movie_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movies_without_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    linked = clean_links(spark, data_dir).select(F.col("movie_id").cast("int").alias("movie_id")).distinct()
+    linked = clean_links(spark, data_dir).select(F.col("movie_id").try_cast("int").alias("movie_id")).distinct()
     return (clean_movies(spark, data_dir).join(linked, "movie_id", "left_anti")
             .groupBy("movie_id").agg(F.min("title").alias("title")))
 
@@ -404,7 +404,7 @@ def rating_upsert_merge(spark: SparkSession, data_dir: str, table_path: str | No
 def rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's ratings and mean score per calendar year (UTC), with the change of the mean
     against the movie's previous rated year. The window runs over one row per movie and year."""
-    year = F.year(F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int")))
+    year = F.year(F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).try_cast("int")))
     yearly = (clean_ratings(spark, data_dir).groupBy("movie_id", year.alias("year"))
               .agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating")))
     w = Window.partitionBy("movie_id").orderBy("year")

@@ -454,4 +454,4 @@ def course_type_daily_share(spark: SparkSession, data_dir: str) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("visits"), F.sum("traffic").alias("total_traffic")))
     day = Window.partitionBy("day")
     return (per_type.withColumn("visit_share", F.col("visits") / F.sum("visits").over(day))
-            .withColumn("traffic_share", F.col("total_traffic") / F.sum("total_traffic").over(day)))
+            .withColumn("traffic_share", F.try_divide(F.col("total_traffic"), F.sum("total_traffic").over(day))))

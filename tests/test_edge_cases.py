@@ -26,26 +26,26 @@ def parse(spark, rows):
 
 
 def test_log_line_rules(spark):
-    ok = LINE.format(t="11/03/2024:00:01:02 +0800", b=813, u="http://www.coursehub.example/code/1582")
+    ok = LINE.format(t="19/07/2024:14:25:36 +0800", b=40960, u="http://www.coursehub.example/article/7734")
     utc = LINE.format(t="03/02/2020:00:05:00 +0000", b=1, u="http://www.coursehub.example/video/9/notes")
     rows = {
         "ok": ok, "utc": utc,
-        "short": "192.0.2.7 - - [11/03/2024:00:01:02",
+        "short": "192.0.2.7 - - [19/07/2024:14:25:36",
         "empty": "",
         "month_name": LINE.format(t="05/Mar/2024:17:30:51 +0800", b=1, u="http://a/code/1"),
         "day32": LINE.format(t="32/03/2024:17:30:51 +0800", b=1, u="http://a/code/1"),
         "feb30": LINE.format(t="30/02/2024:17:30:51 +0800", b=1, u="http://a/code/1"),
         "unpadded": LINE.format(t="5/03/2024:17:30:51 +0800", b=1, u="http://a/code/1"),
-        "dash_bytes": LINE.format(t="11/03/2024:00:01:02 +0800", b="-", u="http://a/code/1"),
-        "dash_url": LINE.format(t="11/03/2024:00:01:02 +0800", b=5, u="-"),
-        "query": LINE.format(t="11/03/2024:00:01:02 +0800", b=5, u="http://a/video/9?x=1"),
-        "bare_host": LINE.format(t="11/03/2024:00:01:02 +0800", b=5, u="http://a/"),
-        "double_slash": LINE.format(t="11/03/2024:00:01:02 +0800", b=5, u="http://a//Video/77"),
+        "dash_bytes": LINE.format(t="19/07/2024:14:25:36 +0800", b="-", u="http://a/code/1"),
+        "dash_url": LINE.format(t="19/07/2024:14:25:36 +0800", b=5, u="-"),
+        "query": LINE.format(t="19/07/2024:14:25:36 +0800", b=5, u="http://a/video/9?x=1"),
+        "bare_host": LINE.format(t="19/07/2024:14:25:36 +0800", b=5, u="http://a/"),
+        "double_slash": LINE.format(t="19/07/2024:14:25:36 +0800", b=5, u="http://a//Video/77"),
     }
     parsed = parse(spark, list(rows.values()))
     r = parsed[rows["ok"]]
     assert (r.reason, r.course_type, r.course_id, r.traffic, r.city, r.time, r.day) == (
-        None, "code", 1582, 813, "北京", "00:01:02", "2024-03-11")
+        None, "article", 7734, 40960, "北京", "14:25:36", "2024-07-19")
     r = parsed[rows["utc"]]
     assert (r.reason, r.course_type, r.course_id, r.day, r.time) == (None, "video", 9, "2020-02-03", "08:05:00")
     expect = {"short": "short_line", "empty": "short_line", "month_name": "bad_time", "day32": "bad_time",
@@ -185,7 +185,22 @@ def test_delimited_scan_drops_every_header_copy(spark, tmp_path):
 
     # made-up rows for the test: a space-separated header above tab-separated rows, and the
     # header repeated in the middle of the file
-    text = "uid channel min\n1\t1\t23\n2\t1\t12\nuid channel min\n3\t2\t13\n4\t2\t\n"
+    text = "viewer station length\n71\t8\t300\n72\t9\t45\nviewer station length\n75\t8\t\n"
     (tmp_path / "views.txt").write_text(text, encoding="utf-8")
     rows = scan_delimited(spark, str(tmp_path), "user_id long, channel long, minutes long", sep="\t").collect()
-    assert sorted(tuple(r) for r in rows) == [(1, 1, 23), (2, 1, 12), (3, 2, 13), (4, 2, None)]
+    assert sorted(tuple(r) for r in rows) == [(71, 8, 300), (72, 9, 45), (75, 8, None)]
+
+
+def test_long_quoted_title_and_large_link_id(spark, tmp_path):
+    title = "x" * 100_000
+    write = lambda name, lines: spark.createDataFrame([(line,) for line in lines], "line string").write.parquet(f"{tmp_path}/{name}.parquet")
+    write("movie_lines", [f'1,"{title}, a ""b""",Drama'])
+    write("link_lines", ["99999999999,0000001,5"])
+    assert [r.title for r in movies.clean_movies(spark, str(tmp_path)).collect()] == [f'{title}, a "b"']
+    assert movies.movies_without_links(spark, str(tmp_path)).count() == 1
+
+
+def test_day_without_traffic_has_no_traffic_share(spark, tmp_path):
+    line = LINE.format(t="19/07/2024:14:25:36 +0800", b=0, u="http://www.coursehub.example/article/7734")
+    spark.createDataFrame([(line, "f")], "line string, source_file string").write.parquet(f"{tmp_path}/access_log.parquet")
+    assert [(r.visit_share, r.traffic_share) for r in weblog.course_type_daily_share(spark, str(tmp_path)).collect()] == [(1.0, None)]

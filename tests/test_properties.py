@@ -13,10 +13,10 @@ from tablewright.plans import weblog
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 
-TIMES = ["11/03/2024:00:01:02 +0800", "29/02/2024:23:59:59 +0000", "30/02/2024:10:00:00 +0800",
-         "11/Mar/2024:00:01:02 +0800", "1/03/2024:00:01:02 +0800"]
+TIMES = ["19/07/2024:14:25:36 +0800", "29/02/2024:23:59:59 +0000", "30/02/2024:10:00:00 +0800",
+         "19/Jul/2024:14:25:36 +0800", "9/07/2024:14:25:36 +0800"]
 URLS = ["http://h/code/15", "http://h//video/7/x", "-", "http://h/", "http://h/article/9?x=1", "h/video/3"]
-BYTES = ["813", "-", "0", "12a"]
+BYTES = ["40960", "-", "0", "12a"]
 
 
 @st.composite
