@@ -8,41 +8,32 @@ file is opened.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.plans import weblog
 from tablewright.session import work_dir
 from tablewright.sinks import jdbc, keyed
+from tablewright.sinks.files import write_parquet
 
 TRAFFIC_TOP_TYPES = "day VARCHAR(20), course_id BIGINT, traffic BIGINT"
 DAY_TOP_TYPES = "day VARCHAR(20), course_id BIGINT, times BIGINT"
 
 
-def ranking_from_clean_table(spark: SparkSession, clean_table: str, day: str, course_type: str,
-                             measure: str) -> DataFrame:
-    """Rank one day's courses of one type, reading only that day's partition."""
-    clean = weblog.read_clean_table(spark, clean_table).where(F.col("day") == F.lit(day))
-    return weblog.rank_courses(clean, day, course_type, measure)
-
-
 def scan_partitioned(spark: SparkSession, data_dir: str, day: str = weblog.RANKING_DAY,
                      out_dir: str | None = None) -> DataFrame:
     """Write the day-partitioned clean table, then read back one day; the filter on ``day``
     prunes every other day's directory before any file is opened."""
     out = out_dir or work_dir(spark, "clean_table")
-    clean_table, _ = weblog.write_clean_and_rejects(
-        weblog.parse_access_log(weblog.read_access_log(spark, data_dir)), out)
-    return weblog.read_clean_table(spark, clean_table).where(F.col("day") == F.lit(day))
+    return weblog.log_clean_job(spark, data_dir, out).where(F.col("day") == F.lit(day))
 
 
 def _ranking_job(spark: SparkSession, data_dir: str, day: str, course_type: str, measure: str,
                  out_dir: str | None, jdbc_url: str | None, jdbc_table: str, jdbc_properties: dict | None,
-                 rename: dict, column_types: str) -> DataFrame:
-    out = out_dir or work_dir(spark, f"{jdbc_table}_ranking")
-    clean_table, _ = weblog.write_clean_and_rejects(
-        weblog.parse_access_log(weblog.read_access_log(spark, data_dir)), out)
-    ranking = ranking_from_clean_table(spark, clean_table, day, course_type, measure)
+                 rename: dict, column_types: str, clean: DataFrame | None) -> DataFrame:
+    if clean is None:
+        clean = weblog.log_clean_job(spark, data_dir, out_dir or work_dir(spark, f"{jdbc_table}_ranking"))
+    ranking = weblog.rank_courses(clean, day, course_type, measure)
     url = jdbc_url or jdbc.jdbc_url_from_session(spark)
     if url:
         to_db = ranking.select("day", "course_id", *[F.col(a).alias(b) for a, b in rename.items()])
@@ -53,25 +44,27 @@ def _ranking_job(spark: SparkSession, data_dir: str, day: str, course_type: str,
 
 def course_traffic_ranking_job(spark: SparkSession, data_dir: str, day: str = weblog.RANKING_DAY,
                                course_type: str = "article", out_dir: str | None = None,
-                               jdbc_url: str | None = None, jdbc_properties: dict | None = None) -> DataFrame:
+                               jdbc_url: str | None = None, jdbc_properties: dict | None = None,
+                               clean: DataFrame | None = None) -> DataFrame:
     """Clean the log into the day-partitioned table, rank one day's courses of one type by
     bytes, and append the ranking to database table ``traffic_top(day, course_id, traffic)``
     when a JDBC URL is given (argument or session setting ``tablewright.jdbc.url``).
 
-    In daily operation the clean table already exists (written by the cleaning job or the
-    incremental load) and only :func:`ranking_from_clean_table` runs, reading one day's
-    partition.
+    In daily operation the clean table already exists. Pass it as ``clean``, from
+    :func:`weblog.read_cleaned` or :func:`read_loaded_table`: nothing is then cleaned again, and
+    only the partition of that day is read.
     """
     return _ranking_job(spark, data_dir, day, course_type, "traffic", out_dir, jdbc_url, "traffic_top",
-                        jdbc_properties, {"total_traffic": "traffic"}, TRAFFIC_TOP_TYPES)
+                        jdbc_properties, {"total_traffic": "traffic"}, TRAFFIC_TOP_TYPES, clean)
 
 
 def course_visits_ranking_job(spark: SparkSession, data_dir: str, day: str = weblog.RANKING_DAY,
                               course_type: str = "article", out_dir: str | None = None,
-                              jdbc_url: str | None = None, jdbc_properties: dict | None = None) -> DataFrame:
+                              jdbc_url: str | None = None, jdbc_properties: dict | None = None,
+                               clean: DataFrame | None = None) -> DataFrame:
     """As :func:`course_traffic_ranking_job`, by visits, into ``day_top(day, course_id, times)``."""
     return _ranking_job(spark, data_dir, day, course_type, "visits", out_dir, jdbc_url, "day_top",
-                        jdbc_properties, {"times": "times"}, DAY_TOP_TYPES)
+                        jdbc_properties, {"times": "times"}, DAY_TOP_TYPES, clean)
 
 
 # --------------------------------------------------------------------------------------
@@ -82,21 +75,23 @@ TOTALS_KEYS = ("day", "course_type", "course_id")
 TOTALS_SCHEMA = "day string, course_type string, course_id bigint, visits bigint, total_traffic bigint"
 
 
+def file_batch() -> Column:
+    """The batch of a raw line: the eight-digit day of its source file."""
+    return F.regexp_extract(F.col("source_file"), r"([0-9]{8})\.log$", 1).alias(keyed.BATCH_COL)
+
+
 def batch_totals(lines: DataFrame) -> DataFrame:
-    """Clean a batch of raw lines and sum them per course and day, tagged with their batch
-    (the eight-digit day of the source file)."""
+    """Clean a batch of raw lines and sum them per course and day, tagged with their batch."""
     parsed = weblog.parse_access_log(lines)
     clean = parsed.where(F.col("reason").isNull())
-    batch = F.regexp_extract(F.col("source_file"), r"([0-9]{8})\.log$", 1)
-    return (clean.withColumn(keyed.BATCH_COL, batch)
-            .groupBy(keyed.BATCH_COL, *TOTALS_KEYS)
+    return (clean.groupBy(file_batch(), *TOTALS_KEYS)
             .agg(F.count(F.lit(1)).alias("visits"), F.sum("traffic").alias("total_traffic")))
 
 
 def merge_course_totals(lines: DataFrame, table_path: str) -> None:
     """Merge the batches present in ``lines`` into the keyed totals table; merging a batch
-    again replaces its earlier contribution."""
-    keyed.merge_batches(batch_totals(lines), table_path)
+    again replaces its earlier contribution, also when none of its lines is clean any more."""
+    keyed.merge_batches(batch_totals(lines), table_path, lines.select(file_batch()))
 
 
 def read_course_totals(spark: SparkSession, table_path: str) -> DataFrame:
@@ -119,23 +114,19 @@ LOAD_SCHEMA = weblog.CLEAN_SCHEMA + ", file_day string"
 
 def load_day_files(spark: SparkSession, lines: DataFrame, file_day: str, table_path: str,
                    rejects_path: str | None = None) -> None:
-    """Load the lines of one file day into the clean table partitioned by ``(day, file_day)``.
+    """Load the lines of one file day into the clean table partitioned by ``(file_day, day)``.
 
-    Late lines keep their own event day, so the batch may write into earlier day partitions;
-    each of its rows lands under ``file_day=<file_day>``. Dynamic partition overwrite replaces
-    exactly the partitions this batch writes, and the job's output is committed only when the
-    whole job succeeds, so a rerun, or a rerun after a stop midway, leaves the same table and
-    never touches rows loaded from other files.
+    Late lines keep their own event day, but all rows of the batch lie under
+    ``file_day=<file_day>``. A load replaces that whole folder, so lines that a corrected file no
+    longer has go too. A rerun, also after a stop midway, leaves the same table and never touches
+    rows loaded from other files.
     """
     batch = lines.where(F.col("source_file").endswith(f"access-{file_day}.log"))
     parsed = weblog.parse_access_log(batch)
-    clean = weblog.clean_rows(parsed).withColumn("file_day", F.lit(file_day))
-    (clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day", "file_day").parquet(table_path))
+    (weblog.clean_rows(parsed).hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("day").parquet(f"{table_path}/file_day={file_day}"))
     if rejects_path:
-        rejects = weblog.reject_rows(parsed).withColumn("file_day", F.lit(file_day))
-        (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_day").parquet(rejects_path))
+        write_parquet(weblog.reject_rows(parsed), f"{rejects_path}/file_day={file_day}")
 
 
 def read_loaded_table(spark: SparkSession, table_path: str) -> DataFrame:

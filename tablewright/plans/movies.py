@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.delimited import as_decimal, as_integer, csv_fields, unquote
 from tablewright.operators.joins import join_dimension
-from tablewright.operators.ranking import top_k_per_group
+from tablewright.operators.ranking import first_rows, top_k_per_group
 from tablewright.session import work_dir
 from tablewright.sinks.files import write_parquet
 from tablewright.sinks import keyed
 from tablewright.sinks.keyed import latest_per_key
 from tablewright.functions import with_fields_once
-from tablewright.sources.tables import read_table, spread_if_narrow
+from tablewright.sources.tables import read_table, spread
 
 # The genres value of a movie without genres.
 NO_GENRES = "(no genres listed)"
@@ -87,8 +87,8 @@ def clean_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw rating lines, spread over the cores when the scan alone would not be."""
-    return spread_if_narrow(read_table(spark, data_dir, "rating_lines"))
+    """The raw rating lines, dealt anew only where the session asks for it."""
+    return spread(read_table(spark, data_dir, "rating_lines"))
 
 
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +116,9 @@ def movie_etl_job(spark: SparkSession, data_dir: str, out_dir: str | None = None
             F.lit(name).alias("table_name"), F.lit(0).alias("_read"), F.lit(1).alias("_written"))
         both = read.unionByName(written)
         tagged = both if tagged is None else tagged.unionByName(both)
-    return tagged.groupBy("table_name").agg(F.sum("_read").cast("long").alias("lines_read"),
-                                            F.sum("_written").cast("long").alias("rows_written"))
+    counts = tagged.groupBy("table_name").agg(F.sum("_read").alias("lines_read"), F.sum("_written").alias("rows_written"))
+    tables = spark.createDataFrame([(name,) for name, _, _ in jobs], "table_name string")
+    return tables.join(counts, "table_name", "left").na.fill(0)
 
 
 # --------------------------------------------------------------------------------------
@@ -243,13 +244,13 @@ SPLIT_ORDER = ("timestamp", "user_id", "movie_id", "rating")
 
 
 def earliest(ratings: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` ratings in time order; ``orderBy`` + ``limit`` plans as a top-``n`` per
-    task merged once (``TakeOrderedAndProject``), never a full sort."""
-    return ratings.orderBy(*[F.col(c).asc() for c in SPLIT_ORDER]).limit(n)
+    """The first ``n`` ratings in time order."""
+    return first_rows(ratings, SPLIT_ORDER, n)
 
 
 def latest(ratings: DataFrame, n: int) -> DataFrame:
-    return ratings.orderBy(*[F.col(c).desc() for c in SPLIT_ORDER]).limit(n)
+    """The last ``n`` ratings in time order."""
+    return first_rows(ratings, SPLIT_ORDER, n, descending=True)
 
 
 def train_split(spark: SparkSession, data_dir: str, n: int = 10000) -> DataFrame:
@@ -264,8 +265,7 @@ def rating_split_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
                      test_n: int = 100) -> DataFrame:
     """Write the earliest ``train_n`` and the latest ``test_n`` ratings as two Parquet tables.
 
-    The two limits are independent, so small rating sets give overlapping splits. For very
-    large rating sets use :func:`rating_time_cutoff_split`, which needs no global order.
+    The two limits are independent, so small rating sets give overlapping splits.
     """
     out = out_dir or work_dir(spark, "rating_split")
     write_parquet(train_split(spark, data_dir, train_n), f"{out}/train")
@@ -321,6 +321,25 @@ def movie_top_tags(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     return top.select("movie_id", "position", "tag", "uses")
 
 
+def tag_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tag of every month (UTC) by uses, with the change against the month directly before.
+
+    Times outside the years 1 to 9999 belong to no month. The windows run over counted tags: one
+    row per month for each tag, and one row per distinct tag for each month.
+    """
+    first_second, last_second = -62135596800, 253402300799
+    day = F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int"))
+    uses = (normalised_tags(spark, data_dir).where(F.col("timestamp").between(first_second, last_second))
+            .groupBy(F.trunc(day, "month").alias("_month"), "tag")
+            .agg(F.count(F.lit(1)).alias("uses"), F.countDistinct("user_id").alias("users")))
+    before = Window.partitionBy("tag").orderBy("_month")
+    last = F.when(F.lag("_month").over(before) == F.add_months("_month", -1), F.lag("uses").over(before))
+    place = Window.partitionBy("_month").orderBy(F.col("uses").desc(), "tag")
+    return (uses.withColumn("change", F.col("uses") - F.coalesce(last, F.lit(0)))
+            .select(F.substring(F.col("_month").cast("string"), 1, 7).alias("month"), F.row_number().over(place).alias("position"),
+                    "tag", "uses", "users", "change"))
+
+
 # The rating scale: 0.5 to 5.0 in steps of 0.5.
 VALID_RATINGS = [x / 2 for x in range(1, 11)]
 
@@ -370,14 +389,16 @@ def merge_rating_batch(lines: DataFrame, batch_id: str, table_path: str) -> None
     (:func:`read_ratings_table`), with an order-independent "latest wins" choice, so batches
     may arrive in any order.
     """
-    merge_rating_batches(lines.withColumn(keyed.BATCH_COL, F.lit(batch_id)), table_path)
+    batch = F.lit(batch_id).alias(keyed.BATCH_COL)
+    merge_rating_batches(lines.select("*", batch), table_path, lines.sparkSession.range(1).select(batch))
 
 
-def merge_rating_batches(lines: DataFrame, table_path: str) -> None:
-    """Merge several batches at once; ``lines`` carries the batch id in column ``batch``."""
+def merge_rating_batches(lines: DataFrame, table_path: str, batches: DataFrame | None = None) -> None:
+    """Merge several batches at once; ``lines`` carries the batch id in column ``batch``, and
+    ``batches`` names them where some may have no lines."""
     reduced = latest_per_key(parse_ratings_keeping(lines, keyed.BATCH_COL), [keyed.BATCH_COL, "user_id", "movie_id"],
                              ["timestamp", "rating"], ["rating", "timestamp"])
-    keyed.merge_batches(reduced, table_path)
+    keyed.merge_batches(reduced, table_path, lines if batches is None else batches)
 
 
 def parse_ratings_keeping(lines: DataFrame, extra: str) -> DataFrame:

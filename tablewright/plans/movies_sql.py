@@ -58,7 +58,7 @@ genres AS (
 ),
 rated AS (SELECT r.*, g.genre FROM ratings r JOIN genres g USING (movie_id)),
 norm_tags AS (
-  SELECT user_id, movie_id,
+  SELECT user_id, movie_id, timestamp,
          trim(regexp_replace(replace(translate(lower(tag), 'ς', 'σ'), 'ß', 'ss'), '\\s+', ' ', 'g')) AS tag FROM tags
 )
 """
@@ -210,3 +210,12 @@ SELECT movie_id, year, ratings, mean_rating,
        mean_rating - lag(mean_rating) OVER (PARTITION BY movie_id ORDER BY year) AS change
 FROM yearly
 """
+
+TAG_TRENDS_SQL = f"""WITH {CLEAN_CTE}, months AS (
+  SELECT date_trunc('month', make_timestamp(timestamp * 1000000)) AS m, tag, count(*) AS uses, count(DISTINCT user_id) AS users
+  FROM norm_tags WHERE tag <> '' AND timestamp BETWEEN -62135596800 AND 253402300799 GROUP BY ALL
+)
+SELECT strftime(a.m, '%Y-%m') AS month, CAST(row_number() OVER (PARTITION BY a.m ORDER BY a.uses DESC, a.tag) AS INTEGER) AS position,
+       a.tag, a.uses, a.users, a.uses - coalesce(b.uses, 0) AS change
+FROM months a LEFT JOIN months b ON a.tag = b.tag AND b.m = a.m - INTERVAL 1 MONTH
+"""

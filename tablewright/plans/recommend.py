@@ -154,7 +154,8 @@ def user_movie_recommendations_learned(spark: SparkSession, data_dir: str, k: in
              .withColumn("slot", F.row_number().over(Window.orderBy(F.col("b_movie").desc(), F.col("movie_id").asc()))))
     seen = ratings.select("user_id", "movie_id").distinct()
     seen_in_catalogue = join_dimension(seen, catalogue, "movie_id")
-    per_user = seen_in_catalogue.groupBy("user_id").agg(F.count(F.lit(1)).alias("_r")).join(user_bias, "user_id")
+    rated = seen_in_catalogue.groupBy("user_id").agg(F.count(F.lit(1)).alias("_r"))
+    per_user = user_bias.join(rated, "user_id", "left").na.fill(0, ["_r"])
     wanted = per_user.select("user_id", "b_user",
                              F.explode(F.sequence(F.lit(1), F.col("_r").cast("int") + F.lit(k))).alias("slot"))
     candidates = wanted.join(bounded_broadcast(slots), "slot")

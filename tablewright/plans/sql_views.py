@@ -20,6 +20,20 @@ WHERE day = :day AND course_type = :course_type
 GROUP BY day, course_id
 """
 
+# What was used most: visits per course of one type on one day, and ratings of at least a given
+# score per movie.
+COURSE_AND_MOVIE_USE_SQL = """
+SELECT 'course' AS kind, course_id AS item_id, count(*) AS uses
+FROM clean_log
+WHERE day = :day AND course_type = :course_type
+GROUP BY course_id
+UNION ALL
+SELECT 'movie', CAST(movie_id AS BIGINT), count(*)
+FROM ratings
+WHERE rating >= :min_rating
+GROUP BY movie_id
+"""
+
 # Rating rows of one user.
 USER_RATINGS_SQL = """
 SELECT user_id, movie_id, rating, timestamp
@@ -36,7 +50,7 @@ def run_sql(spark: SparkSession, views: dict[str, DataFrame], text: str, args: d
 
 
 def sql_over_views(spark: SparkSession, data_dir: str, day: str = weblog.RANKING_DAY,
-                   course_type: str = "article") -> DataFrame:
-    """Course traffic of one day and type through SQL over the clean-log and ratings views."""
+                   course_type: str = "article", min_rating: float = 4.0) -> DataFrame:
+    """Visited courses and well-rated movies through SQL over the clean-log and ratings views."""
     views = {"clean_log": weblog.clean_log(spark, data_dir), "ratings": movies.clean_ratings(spark, data_dir)}
-    return run_sql(spark, views, COURSE_TRAFFIC_BY_DAY_SQL, {"day": day, "course_type": course_type})
+    return run_sql(spark, views, COURSE_AND_MOVIE_USE_SQL, {"day": day, "course_type": course_type, "min_rating": min_rating})

@@ -18,7 +18,7 @@ from tablewright.operators.ranking import top_k_per_group
 from tablewright.operators.sessions import assign_sessions
 from tablewright.session import materialize, work_dir
 from tablewright.sinks.files import write_text_lines
-from tablewright.sources.tables import read_table, spread_if_narrow
+from tablewright.sources.tables import read_table, spread
 
 CLEAN_COLUMNS = ("url", "course_type", "course_id", "traffic", "ip", "city", "time", "day")
 CLEAN_SCHEMA = ("url string, course_type string, course_id bigint, traffic bigint, ip string, "
@@ -76,9 +76,8 @@ def reject_rows(parsed: DataFrame) -> DataFrame:
 
 
 def read_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw log lines, spread over the cores when the scan alone would not be (the parse
-    is the costly step of every log job)."""
-    return spread_if_narrow(read_table(spark, data_dir, "access_log"))
+    """The raw log lines, dealt anew only where the session asks for it."""
+    return spread(read_table(spark, data_dir, "access_log"))
 
 
 def clean_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,19 +124,17 @@ def log_format_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out = out_dir or work_dir(spark, "log_format")
     formatted = format_lines(read_access_log(spark, data_dir))
     write_text_lines(formatted, out, ["datetime", "url", "traffic", "ip"])
-    parts = F.split(F.col("value"), "\t", -1)
-    return spark.read.text(out).select(*[F.get(parts, i).alias(c)
-                                         for i, c in enumerate(("datetime", "url", "traffic", "ip"))])
+    return formatted
 
 
-def write_clean_and_rejects(parsed: DataFrame, out_dir: str) -> tuple[str, str]:
+def write_clean_and_rejects(parsed: DataFrame, out_dir: str) -> None:
     """Write clean rows partitioned by day and rejected lines in one pass over the input.
 
     One write partitioned by ``(outcome, day)`` produces both tables, so the raw log is read
     and parsed once: ``<out>/outcome=clean`` is the day-partitioned clean table and
-    ``<out>/outcome=rejects`` the rejects table. Tasks write the day partitions they meet
-    directly, with no shuffle; log files are per day, so each task touches few partitions.
-    The whole output is replaced.
+    ``<out>/outcome=rejects`` the rejects table. Rows are rebalanced by outcome and day first:
+    a small day becomes one file and a large one several, however many tasks read the log.
+    The whole output is replaced. Read it with :func:`read_cleaned` and :func:`read_rejected`.
     """
     is_clean = F.col("reason").isNull()
     staged = parsed.select(
@@ -148,9 +145,20 @@ def write_clean_and_rejects(parsed: DataFrame, out_dir: str) -> tuple[str, str]:
         F.when(is_clean, F.lit("clean")).otherwise(F.lit("rejects")).alias("outcome"),
         F.when(is_clean, F.col("day")).alias("day"),
     )
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (staged.hint("rebalance", "outcome", "day").write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("outcome", "day").parquet(out_dir))
-    return f"{out_dir}/outcome=clean", f"{out_dir}/outcome=rejects"
+
+
+def read_cleaned(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The clean rows that :func:`write_clean_and_rejects` wrote; none where no line was clean."""
+    stored = spark.read.schema(f"{CLEAN_SCHEMA}, outcome string").parquet(out_dir)
+    return stored.where(F.col("outcome") == "clean").select(*CLEAN_COLUMNS)
+
+
+def read_rejected(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rejected lines that :func:`write_clean_and_rejects` wrote."""
+    stored = spark.read.schema("line string, source_file string, reason string, outcome string").parquet(out_dir)
+    return stored.where(F.col("outcome") == "rejects").select("line", "source_file", "reason")
 
 
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
@@ -168,8 +176,8 @@ def log_clean_job(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Clean the access log into a day-partitioned table and a rejects table; return the
     clean table as written."""
     out = out_dir or work_dir(spark, "log_clean")
-    clean_path, _ = write_clean_and_rejects(parse_access_log(read_access_log(spark, data_dir)), out)
-    return read_clean_table(spark, clean_path)
+    write_clean_and_rejects(parse_access_log(read_access_log(spark, data_dir)), out)
+    return read_cleaned(spark, out)
 
 
 def log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,6 +374,15 @@ def render_local(epoch: Column, offset: str = LOCAL_OFFSET) -> Column:
     return timefmt.datetime_string(timefmt.local_seconds(epoch, timefmt.parse_offset(offset)))
 
 
+def session_rows(spark: SparkSession, data_dir: str, gap_minutes: int, bucket_seconds: int) -> DataFrame:
+    """Distinct ``(ip, epoch, course_type, course_id)`` of the clean log with their requests, bytes
+    and the ``session_start`` of the session that they belong to."""
+    per_second = (clean_log_with_epoch(spark, data_dir)
+                  .groupBy("ip", "epoch", "course_type", "course_id")
+                  .agg(F.count(F.lit(1)).alias("_requests"), F.sum("traffic").alias("_traffic")))
+    return assign_sessions(materialize(per_second), "ip", "epoch", gap_minutes * 60, bucket_seconds)
+
+
 def session_epochs(spark: SparkSession, data_dir: str, gap_minutes: int = 30,
                    bucket_seconds: int = 86400) -> DataFrame:
     """Sessions of each client address: runs of requests with no silence over ``gap_minutes``,
@@ -376,11 +393,7 @@ def session_epochs(spark: SparkSession, data_dir: str, gap_minutes: int = 30,
     busy address; sessions are then assigned with bucketed windows (see
     :mod:`tablewright.operators.sessions`) and summed per session.
     """
-    per_second = (clean_log_with_epoch(spark, data_dir)
-                  .groupBy("ip", "epoch", "course_type", "course_id")
-                  .agg(F.count(F.lit(1)).alias("_requests"), F.sum("traffic").alias("_traffic")))
-    sessions = assign_sessions(materialize(per_second), "ip", "epoch", gap_minutes * 60, bucket_seconds)
-    return (sessions.groupBy("ip", "session_start")
+    return (session_rows(spark, data_dir, gap_minutes, bucket_seconds).groupBy("ip", "session_start")
             .agg(F.max("epoch").alias("session_end"), F.sum("_requests").alias("requests"),
                  F.sum("_traffic").alias("total_traffic"),
                  F.count_distinct("course_type", "course_id").alias("courses")))
@@ -455,3 +468,27 @@ def course_type_daily_share(spark: SparkSession, data_dir: str) -> DataFrame:
     day = Window.partitionBy("day")
     return (per_type.withColumn("visit_share", F.col("visits") / F.sum("visits").over(day))
             .withColumn("traffic_share", F.try_divide(F.col("total_traffic"), F.sum("total_traffic").over(day))))
+
+
+def visitor_course_paths(spark: SparkSession, data_dir: str, gap_minutes: int = 30, bucket_seconds: int = 86400) -> DataFrame:
+    """The courses that visitors open next after each course within a session, most common first.
+
+    Neighbours are found within one hour of a session at a time; the step from the last request of
+    an hour to the first of the session's next hour is added from one row per hour. A session that
+    never ends is thus not gathered in one task.
+    """
+    here = F.struct("epoch", "course_type", "course_id")
+    rows = session_rows(spark, data_dir, gap_minutes, bucket_seconds).select(
+        "ip", "session_start", F.floor(F.col("epoch") / 3600).alias("hour"), here.alias("here"))
+    hour = ["ip", "session_start", "hour"]
+    within = rows.select(F.lag("here").over(Window.partitionBy(*hour).orderBy("here")).alias("from"), F.col("here").alias("to"))
+    edges = rows.groupBy(*hour).agg(F.min("here").alias("to"), F.max("here").alias("last"))
+    between = edges.select(F.lag("last").over(Window.partitionBy("ip", "session_start").orderBy("hour")).alias("from"), "to")
+    moved = (F.col("from.course_type") != F.col("to.course_type")) | (F.col("from.course_id") != F.col("to.course_id"))
+    moves = within.unionByName(between).where(moved).groupBy(
+        F.col("from.course_type").alias("course_type"), F.col("from.course_id").alias("course_id"),
+        F.col("to.course_type").alias("next_type"), F.col("to.course_id").alias("next_id")).agg(F.count(F.lit(1)).alias("moves"))
+    course = Window.partitionBy("course_type", "course_id")
+    return moves.select("course_type", "course_id",
+                        F.row_number().over(course.orderBy(F.col("moves").desc(), "next_type", "next_id")).alias("position"),
+                        "next_type", "next_id", "moves", (F.col("moves") / F.sum("moves").over(course)).alias("share"))

@@ -5,6 +5,8 @@ and compare the results with the Spark jobs. The statements restate the cleaning
 plain SQL and share the ``CLEAN_LOG_CTE`` prefix.
 """
 
+from tablewright.plans.movies_sql import CLEAN_CTE
+
 # Parse every access_log line; ``reason`` is null for a clean line.
 PARSED_LOG_CTE = r"""
 WITH tok AS (
@@ -144,9 +146,10 @@ SELECT url, course_type, course_id, traffic, ip, city, time, day FROM clean
 WHERE source_file LIKE '%access-20240311.log'
 """
 
-SQL_OVER_VIEWS_SQL = PARSED_LOG_CTE + """
-SELECT day, course_id, sum(traffic) AS total_traffic, count(*) AS visits FROM clean
-WHERE day = '2024-03-11' AND course_type = 'article' GROUP BY day, course_id
+SQL_OVER_VIEWS_SQL = f"{PARSED_LOG_CTE}, {CLEAN_CTE}" + """
+SELECT 'course' AS kind, course_id AS item_id, count(*) AS uses FROM clean
+WHERE day = '2024-03-11' AND course_type = 'article' GROUP BY course_id
+UNION ALL SELECT 'movie', movie_id, count(*) FROM ratings WHERE rating >= 4 GROUP BY movie_id
 """
 
 # Visits per local hour window and course.
@@ -186,3 +189,20 @@ SELECT day, course_type, visits, total_traffic,
        total_traffic / sum(total_traffic) OVER (PARTITION BY day) AS traffic_share
 FROM (SELECT day, course_type, count(*) AS visits, sum(traffic) AS total_traffic FROM clean GROUP BY ALL)
 """
+
+# Moves between courses within a session, a session ending after 30 minutes of silence.
+VISITOR_COURSE_PATHS_SQL = PARSED_LOG_CTE + """
+, opened AS (SELECT DISTINCT ip, epoch, course_type, course_id FROM clean)
+, steps AS (
+  SELECT epoch - lag(epoch) OVER w AS gap, lag(course_type) OVER w AS course_type, lag(course_id) OVER w AS course_id,
+         course_type AS next_type, course_id AS next_id
+  FROM opened WINDOW w AS (PARTITION BY ip ORDER BY epoch, course_type, course_id)
+), moves AS (
+  SELECT course_type, course_id, next_type, next_id, count(*) AS moves FROM steps
+  WHERE gap <= 1800 AND (course_type <> next_type OR course_id <> next_id) GROUP BY ALL
+)
+SELECT course_type, course_id, CAST(row_number() OVER (PARTITION BY course_type, course_id
+                                    ORDER BY moves DESC, next_type, next_id) AS INTEGER) AS position,
+       next_type, next_id, moves, moves / sum(moves) OVER (PARTITION BY course_type, course_id) AS share
+FROM moves
+"""

@@ -19,10 +19,15 @@ from pyspark.sql import functions as F
 BATCH_COL = "batch"
 
 
-def merge_batches(rows: DataFrame, table_path: str, batch_col: str = BATCH_COL) -> None:
+def merge_batches(rows: DataFrame, table_path: str, batches: DataFrame, batch_col: str = BATCH_COL) -> None:
     """Write ``rows`` (which carry ``batch_col``) into their batch partitions, replacing only
-    the partitions of the batches present."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    the partitions of the batches that ``batches`` names in the same column.
+
+    Each of them gets one more row without keys, which readers leave out. So a batch that has no
+    rows any more is replaced as well.
+    """
+    marks = batches.select(batch_col).distinct()
+    (rows.unionByName(marks, allowMissingColumns=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(batch_col).parquet(table_path))
 
 
@@ -30,14 +35,14 @@ def read_summed(spark: SparkSession, table_path: str, schema: str, keys: Sequenc
                 measures: Sequence[str]) -> DataFrame:
     """The keyed view of an additive table: measures summed over every batch."""
     stored = spark.read.schema(f"{schema}, {BATCH_COL} string").parquet(table_path)
-    return stored.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+    return stored.where(F.col(keys[0]).isNotNull()).groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
 
 
 def read_latest(spark: SparkSession, table_path: str, schema: str, keys: Sequence[str],
                 order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The keyed view of an upsert table: per key, the row with the largest ``order`` tuple."""
     stored = spark.read.schema(f"{schema}, {BATCH_COL} string").parquet(table_path)
-    return latest_per_key(stored, keys, order, values)
+    return latest_per_key(stored.where(F.col(keys[0]).isNotNull()), keys, order, values)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -18,16 +18,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal the rows over ``partitions`` tasks before a costly parse.
 
-    A table stored as one large, unsplittable row group is read by a single task; before a
-    CPU-heavy parse that leaves every other core idle. Large inputs made of many files or row
-    groups already yield enough partitions and pass through unchanged, with no shuffle.
+    Worth its shuffle only for a table stored as one large row group, which a single task reads.
+    Without ``partitions`` the session setting ``tablewright.scan.partitions`` counts; where that
+    is unset too, the scan keeps its own splits.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without a local SparkContext (Spark Connect) cannot tell
-        return df
-    return df.repartition(cores) if partitions < cores else df
+    partitions = partitions or int(df.sparkSession.conf.get("tablewright.scan.partitions", "0"))
+    return df.repartition(partitions) if partitions else df

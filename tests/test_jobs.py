@@ -2,12 +2,14 @@
 
 import math
 import os
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_root, duck, rows_of_duck, rows_of_spark
+from tablewright.operators.ranking import first_rows, rows_to_sort
 from tablewright.plans import course_jobs, movies, movies_sql, recommend, weblog, weblog_sql
 from tablewright.sinks.jdbc import write_jdbc
 
@@ -50,11 +52,11 @@ def test_incremental_load_reruns_leave_same_table(spark, out):
 
 def test_clean_job_partitions_and_accounts_for_every_line(spark, out):
     clean = weblog.log_clean_job(spark, odd(), out)
-    rejects = weblog.read_rejects_table(spark, f"{out}/outcome=rejects")
+    rejects = weblog.read_rejected(spark, out)
     assert clean.count() + rejects.count() == weblog.read_access_log(spark, odd()).count()
     assert any(name.startswith("day=2024-03-") for name in os.listdir(f"{out}/outcome=clean"))
     plan = clean.where(F.col("day") == "2024-03-11")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(day" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*day#\d+ = 2024-03-11", plan)
 
 
 def test_format_job_refuses_existing_target(spark, out):
@@ -137,11 +139,8 @@ def test_learned_recommendations_match_brute_force(spark):
         seen.setdefault(r.user_id, set()).add(r.movie_id)
     order = sorted(catalogue, key=lambda m: (-bias.get(m, 0.0), m))
     rated_users = {r.user_id for r in user_bias.collect()}
-    catalogue_set = set(catalogue)
     want = {}
     for u in rated_users:
-        if not seen[u] & catalogue_set:
-            continue
         picks = [m for m in order if m not in seen[u]][:10]
         for i, m in enumerate(picks, 1):
             want[(u, i)] = m
@@ -182,3 +181,79 @@ def test_sql_parameters_are_bound_not_spliced(spark):
     want = rows_of_duck(duck(odd()), movies_sql.CLEAN_RATINGS_SQL.replace(
         "SELECT * FROM ratings", f"SELECT * FROM ratings WHERE user_id = {user}"))
     assert_same_rows(got, want, "bound user")
+
+
+def log_lines(spark, *lines, file="edge01/access-20240311.log"):
+    return spark.createDataFrame([(line, file) for line in lines], "line string, source_file string")
+
+
+def visit(day, url="http://courses.example/article/31"):
+    """An access-log line made up for the tests."""
+    return f'198.51.100.4 - - [{day}/03/2024:09:10:11 +0800] "GET /a HTTP/1.1" 200 512 "{url}" "agent" x=1'
+
+
+def test_log_without_clean_lines_gives_no_rows(spark, out):
+    log_lines(spark, "noise", "more noise").write.parquet(f"{out}/access_log.parquet")
+    assert weblog.log_clean_job(spark, out, f"{out}/clean").count() == 0
+    assert weblog.read_rejected(spark, f"{out}/clean").count() == 2
+    assert course_jobs.course_visits_ranking_job(spark, out).count() == 0
+    assert course_jobs.log_daily_incremental_load(spark, out).count() == 0
+
+
+def test_clean_table_has_one_file_for_a_small_day(spark, out):
+    lines = log_lines(spark, *[visit(day) for day in ("11", "12", "13") for _ in range(40)]).repartition(8)
+    weblog.write_clean_and_rejects(weblog.parse_access_log(lines), out)
+    files = [name for _, _, names in os.walk(out) for name in names if name.endswith(".parquet")]
+    assert len(files) == 3
+
+
+def test_ranking_from_an_existing_clean_table(spark, out):
+    clean = weblog.log_clean_job(spark, odd(), out)
+    ranking = course_jobs.course_traffic_ranking_job(spark, "/no/such/folder", clean=clean)
+    assert_same_rows(rows_of_spark(ranking), rows_of_duck(duck(odd()), weblog_sql.COURSE_TRAFFIC_RANKING_SQL), "existing table")
+
+
+def test_reload_drops_what_a_corrected_batch_no_longer_has(spark, out):
+    other = log_lines(spark, visit("10"), file="edge01/access-20240310.log")
+    with_late, without, unclean = log_lines(spark, visit("11"), visit("10")), log_lines(spark, visit("11")), log_lines(spark, "noise")
+    course_jobs.load_day_files(spark, other, "20240310", f"{out}/clean")
+    course_jobs.merge_course_totals(other, f"{out}/totals")
+    for lines, days in ((with_late, ["10", "10", "11"]), (without, ["10", "11"]), (unclean, ["10"])):
+        course_jobs.load_day_files(spark, lines, "20240311", f"{out}/clean")
+        assert sorted(r.day[-2:] for r in course_jobs.read_loaded_table(spark, f"{out}/clean").collect()) == days
+        course_jobs.merge_course_totals(lines, f"{out}/totals")
+        totals = course_jobs.read_course_totals(spark, f"{out}/totals").collect()
+        assert sorted(r.day[-2:] for r in totals for _ in range(r.visits)) == days
+
+
+def test_rating_batch_without_lines_leaves_nothing(spark, out):
+    lines = spark.createDataFrame([("1,2,4.5,100",)], "line string")
+    movies.merge_rating_batch(lines, "a", out)
+    assert movies.read_ratings_table(spark, out).count() == 1
+    movies.merge_rating_batch(lines.where("false"), "a", out)
+    assert movies.read_ratings_table(spark, out).count() == 0
+
+
+def test_tab_in_a_url_stays_in_the_url(spark, out):
+    log_lines(spark, visit("11", "http://courses.example/a\tb")).write.parquet(f"{out}/access_log.parquet")
+    row = weblog.log_format_job(spark, out, f"{out}/text").first()
+    assert (row.url, row.traffic, row.ip) == ("http://courses.example/a\tb", "512", "198.51.100.4")
+
+
+def test_empty_export_is_reported(spark, out):
+    for name in ("link_lines", "movie_lines", "rating_lines", "tag_lines"):
+        spark.createDataFrame([], "line string").write.parquet(f"{out}/{name}.parquet")
+    report = movies.movie_etl_job(spark, out, f"{out}/tables").collect()
+    assert sorted(tuple(r) for r in report) == [(name, 0, 0) for name in ("links", "movies", "ratings", "tags")]
+
+
+@pytest.mark.parametrize("descending", [False, True])
+def test_first_rows_sorts_few_rows_even_among_ties(spark, descending):
+    # made-up rows for the test: most share one time, one lies far away
+    rows = [(5 if i % 4 else i, i * 7919 % 5000, i % 3) for i in range(5000)] + [(2 ** 62, 1, 1)]
+    df = spark.createDataFrame(rows, "t long, a int, b int")
+    for n in (1, 40, 1300, 6000):
+        got = [tuple(r) for r in first_rows(df, ["t", "a", "b"], n, descending).collect()]
+        assert sorted(got) == sorted(sorted(rows, reverse=descending)[:n])
+        assert rows_to_sort(df, ["t", "a", "b"], n, descending).count() <= 2 * n
+    assert first_rows(df.where("false"), ["t"], 3, descending).count() == 0

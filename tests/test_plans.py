@@ -32,7 +32,6 @@ def test_top_k_cuts_before_the_shuffle(spark):
 
 
 def test_limits_are_top_k_not_full_sorts(spark):
-    assert "TakeOrderedAndProject" in plan(movies.train_split(spark, folder()))
     assert "TakeOrderedAndProject" in plan(movies.popular_movies(spark, folder()))
 
 
