@@ -140,3 +140,10 @@ WITH reached AS (
 ), counts AS (SELECT state, count(*) AS orders FROM reached GROUP BY state)
 SELECT state, orders, orders / (SELECT orders FROM counts WHERE state = 'created') AS share_of_created FROM counts
 """
+
+LOGIN_RETENTION_SQL = f"""WITH {SUCCESS_DAYS_CTE}
+, firsts AS (SELECT user_id, min(day) AS first_day FROM days GROUP BY user_id)
+, sizes AS (SELECT first_day, count(*) AS new_users FROM firsts GROUP BY first_day)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS days_later, new_users, count(*) AS active_users, count(*) / new_users AS retention
+FROM days JOIN firsts USING (user_id) JOIN sizes USING (first_day) GROUP BY first_day, day, new_users
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.runs import day_runs_summary, label_day_runs
@@ -81,3 +81,17 @@ def login_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return (attempts.groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("attempts"), F.count(F.when(~F.col("ok"), 1)).alias("failures"))
             .withColumn("failure_rate", F.col("failures") / F.col("attempts")))
+
+
+def login_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the users who first logged in on a day that logged in again so many days later.
+
+    A user is reduced to the set of distinct success days, which the calendar bounds, inside
+    every task before the only shuffle of user rows.
+    """
+    users = successful_logins(spark, data_dir).groupBy("user_id").agg(F.min("day").alias("first_day"), F.collect_set("day").alias("days"))
+    active = (users.select("first_day", F.explode("days").alias("day"))
+              .groupBy("first_day", F.date_diff("day", "first_day").alias("days_later")).agg(F.count(F.lit(1)).alias("active_users")))
+    new_users = F.max(F.when(F.col("days_later") == 0, F.col("active_users"))).over(Window.partitionBy("first_day"))
+    return (active.withColumn("new_users", new_users)
+            .select("first_day", "days_later", "new_users", "active_users", (F.col("active_users") / F.col("new_users")).alias("retention")))

@@ -140,8 +140,7 @@ def write_clean_and_rejects(parsed: DataFrame, out_dir: str) -> None:
     staged = parsed.select(
         *[F.when(is_clean, F.col(c)).alias(c) for c in CLEAN_COLUMNS if c != "day"],
         F.when(~is_clean, F.col("line")).alias("line"),
-        F.when(~is_clean, F.col("source_file")).alias("source_file"),
-        "reason",
+        "source_file", "reason",
         F.when(is_clean, F.lit("clean")).otherwise(F.lit("rejects")).alias("outcome"),
         F.when(is_clean, F.col("day")).alias("day"),
     )
@@ -150,9 +149,10 @@ def write_clean_and_rejects(parsed: DataFrame, out_dir: str) -> None:
 
 
 def read_cleaned(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The clean rows that :func:`write_clean_and_rejects` wrote; none where no line was clean."""
+    """The clean rows that :func:`write_clean_and_rejects` wrote, and those recovered from its rejects
+    since; none where no line was clean."""
     stored = spark.read.schema(f"{CLEAN_SCHEMA}, outcome string").parquet(out_dir)
-    return stored.where(F.col("outcome") == "clean").select(*CLEAN_COLUMNS)
+    return stored.where(F.col("outcome").isin("clean", "recovered")).select(*CLEAN_COLUMNS)
 
 
 def read_rejected(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -206,3 +206,37 @@ SELECT course_type, course_id, CAST(row_number() OVER (PARTITION BY course_type,
        next_type, next_id, moves, moves / sum(moves) OVER (PARTITION BY course_type, course_id) AS share
 FROM moves
 """
+
+ENDPOINT_ERROR_RATES_SQL = PARSED_LOG_CTE + r"""
+, requests AS (
+  SELECT strftime(make_timestamp((p.ep + 28800) * 1000000), '%Y-%m-%d') AS day,
+         string_split(string_split(line, ' ')[7], '?')[1] AS path, string_split(line, ' ')[9] AS status
+  FROM stage2 p WHERE n >= 11 AND ep IS NOT NULL
+)
+SELECT day, path, count(*) AS requests, count(*) FILTER (WHERE status[1] = '4') AS client_errors,
+       count(*) FILTER (WHERE status[1] = '5') AS server_errors,
+       count(*) FILTER (WHERE status[1] IN ('4', '5')) / count(*) AS error_rate
+FROM requests WHERE regexp_full_match(status, '[0-9]{3}') GROUP BY day, path
+"""
+
+# For every second in which a session starts or a day begins: the sessions that are open then.
+PEAK_CONCURRENT_SESSIONS_SQL = f"""
+WITH sess AS (
+  SELECT CAST(start AS TIMESTAMP) AS s, CAST("end" AS TIMESTAMP) AS e FROM ({VISITOR_SESSIONS_SQL})
+), moments AS (
+  SELECT DISTINCT s AS moment FROM sess
+  UNION SELECT unnest(generate_series(date_trunc('day', s) + INTERVAL 1 DAY, e, INTERVAL 1 DAY)) FROM sess
+), opened AS (SELECT moment, count(*) AS n FROM moments JOIN sess ON s <= moment AND moment <= e GROUP BY moment)
+SELECT strftime(moment, '%Y-%m-%d') AS day, max(n) AS peak_sessions, strftime(arg_min(moment, (-n, moment)), '%H:%M:%S') AS peak_time
+FROM opened GROUP BY 1
+"""
+
+COURSE_GROWTH_SQL = PARSED_LOG_CTE + """
+, weeks AS (
+  SELECT course_type, course_id, count(*) FILTER (WHERE day >= '2024-03-11') AS visits,
+         count(*) FILTER (WHERE day < '2024-03-11') AS prev_visits
+  FROM clean WHERE day BETWEEN '2024-03-04' AND '2024-03-17' GROUP BY ALL
+)
+SELECT CAST(row_number() OVER (ORDER BY visits - prev_visits DESC, course_type, course_id) AS INTEGER) AS position,
+       course_type, course_id, visits, prev_visits, visits - prev_visits AS change FROM weeks
+"""
