@@ -37,15 +37,22 @@ def scan_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",",
     return parsed.select("r.*")
 
 
-def scan_named_lines(spark: SparkSession, folder: str, name: str = r"([^/]+/[^/]+\.log)(?:/part-[^/]*)?$") -> DataFrame:
-    """Lines of all text files under ``folder`` as ``(line, source_file)``.
+#: The last folder and the log file, such as web1/access.log, which may itself be a folder of parts.
+LOG_NAME = r"([^/]+/[^/]+\.log)(?:/part-[^/]*)?$"
 
-    ``source_file`` is what the first group of ``name`` finds in a file's path: by default the last
-    folder and the log file, such as ``web1/access.log``, which may itself be a folder of parts.
-    A path without such a name is kept whole.
+
+def with_file_names(texts: DataFrame, name: str = LOG_NAME) -> DataFrame:
+    """``(line, source_file)`` of a text scan or stream.
+
+    ``source_file`` is what the first group of ``name`` finds in a file's path; a path without such
+    a name is kept whole.
     """
     # Paths arrive percent-encoded, but with a plain plus sign.
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     found = F.regexp_extract(path, name, 1)
-    return (spark.read.option("recursiveFileLookup", "true").text(folder)
-            .select(F.col("value").alias("line"), F.when(found != "", found).otherwise(path).alias("source_file")))
+    return texts.select(F.col("value").alias("line"), F.when(found != "", found).otherwise(path).alias("source_file"))
+
+
+def scan_named_lines(spark: SparkSession, folder: str, name: str = LOG_NAME) -> DataFrame:
+    """Lines of all text files under ``folder``, each with the name of its file."""
+    return with_file_names(spark.read.option("recursiveFileLookup", "true").text(folder), name)

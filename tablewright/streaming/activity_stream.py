@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +14,6 @@ LINE_SCHEMA = "line string"
 LOGIN_SCHEMA = "user_id bigint, dt string, login_status string"
 RATINGS_SCHEMA = "user_id int, movie_id int, rating double, timestamp bigint"
 
-# The per-user streak update runs in Python workers; ship this module's functions with each task.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def start_rating_ingest(spark: SparkSession, source, ratings_path: str, checkpoint: str,
                         available_now: bool = True, max_files_per_trigger: int | None = None):
@@ -88,77 +81,7 @@ def read_streaks(spark: SparkSession, days_path: str, min_days: int = 8) -> Data
 
 
 def live_login_streaks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Long login streaks kept current by the per-user stateful stream."""
+    """Long login streaks over the success days that the stream has collected."""
     out = out_dir or work_dir(spark, "live_streaks")
-    runner.run_to_end(start_live_streak_state(spark, runner.table_files(data_dir, "login_attempts"),
-                                              f"{out}/streaks", f"{out}/_checkpoint"))
-    return read_live_streaks(spark, f"{out}/streaks")
-
-
-STREAK_ROWS_SCHEMA = "user_id long, anchor date, start_day date, end_day date, days long"
-
-
-def _long_runs(user_id: int, day_numbers: list, min_days: int) -> pd.DataFrame:
-    """Runs of at least ``min_days`` consecutive day numbers (days since 1970-01-01), as rows
-    of ``STREAK_ROWS_SCHEMA`` plus one marker row with null days when there is none."""
-    rows = []
-    start = prev = None
-    count = 0
-    for i, d in enumerate(day_numbers + [None]):
-        if d is not None and prev is not None and d == prev + 1:
-            prev, count = d, count + 1
-            continue
-        if start is not None and count >= min_days:
-            # the anchor is the start day minus the number of success days up to and including it
-            first_index = i - count
-            rows.append((start - (first_index + 1), start, prev, count))
-        start, prev, count = d, d, 1
-    epoch = pd.Timestamp("1970-01-01")
-    frame = pd.DataFrame({
-        "user_id": [user_id] * max(len(rows), 1),
-        "anchor": [(epoch + pd.Timedelta(days=r[0])).date() for r in rows] or [None],
-        "start_day": [(epoch + pd.Timedelta(days=r[1])).date() for r in rows] or [None],
-        "end_day": [(epoch + pd.Timedelta(days=r[2])).date() for r in rows] or [None],
-        "days": [r[3] for r in rows] or [None],
-    })
-    return frame.astype({"user_id": "int64", "days": "Int64"})
-
-
-def start_live_streak_state(spark: SparkSession, source, table: str, checkpoint: str, min_days: int = 8,
-                            available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Keep each user's set of success days as streaming state and emit the user's current
-    long runs whenever new attempts of that user arrive.
-
-    The state of a user is the sorted list of distinct success days, bounded by the calendar
-    whatever the number of attempts. Each emission replaces all of the user's earlier rows
-    (stored per epoch by :func:`runner.epoch_upserts`), so runs that merge when a missing day
-    arrives late replace the shorter runs they absorb.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    attempts = runner.read_stream(spark, source, LOGIN_SCHEMA, max_files_per_trigger)
-    days = (attempts.select("user_id", logins.login_day(F.col("dt")).alias("day"),
-                            logins.is_success(F.col("login_status")).alias("ok"))
-            .where(F.col("ok") & F.col("day").isNotNull())
-            .select("user_id", F.unix_date("day").alias("day_no")))
-
-    def update(key, batches, state):
-        known = set(state.get[0]) if state.exists else set()
-        for pdf in batches:
-            known.update(int(d) for d in pdf["day_no"])
-        ordered = sorted(known)
-        state.update((ordered,))
-        yield _long_runs(int(key[0]), ordered, min_days)
-
-    streaks = days.groupBy("user_id").applyInPandasWithState(
-        update, STREAK_ROWS_SCHEMA, "days array<int>", "update", GroupStateTimeout.NoTimeout)
-    writer = streaks.writeStream.outputMode("update").foreachBatch(runner.epoch_upserts(table))
-    return runner.start(writer, checkpoint, available_now)
-
-
-def read_live_streaks(spark: SparkSession, table: str) -> DataFrame:
-    """Current long runs: each user's rows from the latest epoch that updated the user."""
-    stored = spark.read.schema(f"{STREAK_ROWS_SCHEMA}, {runner.EPOCH_COL} long").parquet(table)
-    latest = stored.groupBy("user_id").agg(F.max(runner.EPOCH_COL).alias(runner.EPOCH_COL))
-    return (stored.join(latest, ["user_id", runner.EPOCH_COL]).where(F.col("start_day").isNotNull())
-            .select("user_id", "anchor", "start_day", "end_day", "days"))
+    runner.run_to_end(start_success_days(spark, runner.table_files(data_dir, "login_attempts"), f"{out}/days", f"{out}/_checkpoint"))
+    return read_streaks(spark, f"{out}/days")

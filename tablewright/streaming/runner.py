@@ -2,22 +2,36 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tablewright.sinks.keyed import latest_per_key
+from tablewright.sources.text import with_file_names
 
 EPOCH_COL = "epoch_id"
 
 
-def read_stream(spark: SparkSession, source: str | tuple[str, str], schema: str,
+class TextFiles(NamedTuple):
+    """A stream source: a folder, with its subfolders, in which text files arrive."""
+    folder: str
+
+
+def read_stream(spark: SparkSession, source: str | tuple[str, str] | TextFiles, schema: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream over the Parquet files that arrive in a folder.
+    """A stream over the files that arrive in a folder.
 
-    ``source`` is a folder, or ``(folder, glob)`` to take only the files whose names match
-    ``glob`` (for example the files of one table in a shared data folder).
+    ``source`` is a folder of Parquet files, ``(folder, glob)`` to take only the files whose names
+    match ``glob`` (for example the files of one table in a shared data folder), or
+    :class:`TextFiles`, which gives the columns ``line`` and ``source_file``.
     """
+    if isinstance(source, TextFiles):
+        reader = spark.readStream.option("recursiveFileLookup", "true")
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        return with_file_names(reader.text(source.folder))
     reader = spark.readStream.schema(schema)
     if isinstance(source, tuple):
         source, glob = source

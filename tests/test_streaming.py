@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_root, duck, rows_of_duck, rows_of_spark
-from tablewright.plans import activity_sql, movies_sql, weblog_sql
+from tablewright.plans import activity_sql, movies_sql, weblog, weblog_sql
 from tablewright.streaming import activity_stream, runner, weblog_stream
 
 
@@ -101,20 +101,21 @@ def test_live_login_streaks_out_of_order(spark, folders):
     assert_same_rows(got, rows_of_duck(duck(data_dir), activity_sql.LOGIN_STREAKS_SQL), "live streaks")
 
 
-def test_stateful_streaks_out_of_order_and_restart(spark, folders):
-    data_dir = f"{data_root()}/odd"
-    staging = land_in_parts(spark, data_dir, "login_attempts", 3)
-    landing = f"{folders}/landing"
-    for part in (1, 2, 0):
-        arrive(spark, staging, landing, part)
-        runner.run_to_end(activity_stream.start_live_streak_state(spark, landing, f"{folders}/s", f"{folders}/c"))
-    got = rows_of_spark(activity_stream.read_live_streaks(spark, f"{folders}/s"))
-    assert_same_rows(got, rows_of_duck(duck(data_dir), activity_sql.LOGIN_STREAKS_SQL), "stateful streaks")
+def test_log_ingest_from_arriving_text_files(spark, folders):
+    lines = spark.read.parquet(f"{data_root()}/odd/access_log.parquet")
+    landing = runner.TextFiles(f"{folders}/landing")
+    for part in range(2):
+        lines.where(F.pmod(F.xxhash64("*"), F.lit(2)) == part).select("line").write.text(f"{landing.folder}/web{part}/access.log")
+        for query in weblog_stream.start_log_ingest(spark, landing, f"{folders}/clean", f"{folders}/rejects", f"{folders}/c"):
+            runner.run_to_end(query)
+    got = rows_of_spark(weblog.read_clean_table(spark, f"{folders}/clean"))
+    assert_same_rows(got, rows_of_duck(duck(f"{data_root()}/odd"), weblog_sql.LOG_CLEAN_SQL), "text ingest")
+    files = weblog.read_rejects_table(spark, f"{folders}/rejects").select("source_file").distinct().collect()
+    assert {f.source_file for f in files} == {"web0/access.log", "web1/access.log"}
 
 
-def test_long_runs_helper():
-    frame = activity_stream._long_runs(7, [1, 2, 3, 10, 11, 12, 13, 14, 15, 16, 17, 30], 8)
-    assert list(frame["days"]) == [8]
-    assert str(frame["start_day"][0]) == "1970-01-11" and str(frame["anchor"][0]) == "1970-01-07"
-    empty = activity_stream._long_runs(7, [1, 2], 8)
-    assert len(empty) == 1 and empty["start_day"][0] is None
+def test_rating_ingest_from_arriving_text_files(spark, folders):
+    spark.read.parquet(f"{data_root()}/odd/rating_lines.parquet").select("line").write.text(f"{folders}/landing")
+    runner.run_to_end(activity_stream.start_rating_ingest(spark, runner.TextFiles(f"{folders}/landing"), f"{folders}/r", f"{folders}/c"))
+    got = rows_of_spark(spark.read.schema(activity_stream.RATINGS_SCHEMA).parquet(f"{folders}/r"))
+    assert_same_rows(got, rows_of_duck(duck(f"{data_root()}/odd"), movies_sql.CLEAN_RATINGS_SQL), "text ratings")
