@@ -154,7 +154,9 @@ def _prefixes(nodes: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """``(h, id, n, alone, most, l, level)``: the shingles of each node's chosen prefix that others have too.
 
     ``level`` is the least l whose prefix holds the shingle (all do if it is below 1). ``alone`` counts shingles that no
-    other node has. They cannot be part of any overlap, so similar sets have ``most`` shingles at most.
+    other node has in its prefix. A similar set can still have them behind its prefix, but then its whole prefix comes before
+    them, and ``MAX_SHARED`` shingles of it are in this set too. So those with fewer shared shingles before them cannot be
+    part of any overlap, and similar sets have ``most`` shingles at most.
     """
     required = F.floor((percent * F.col("n") + 99) / 100).cast("int")
     counts = scratch.keep(nodes.select(F.explode("prefix").alias("h")).groupBy("h").count().where("count > 1"))
@@ -175,13 +177,16 @@ def _prefixes(nodes: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     # Candidates that share l shingles are at most the sum of the frequencies over l.
     tally = [F.sum(F.when(F.col("level") <= l, F.col("count"))).alias(f"sum{l}") for l in range(1, MAX_SHARED + 1)]
     tally += [F.count(F.when(F.col("level") <= l, 1)).alias(f"have{l}") for l in range(1, MAX_SHARED + 1)]
+    tally.append(F.get(F.sort_array(F.collect_list("level")), F.lit(MAX_SHARED - 1)).alias("last"))
     costs = shared.groupBy("id").agg(*tally).join(nodes.select("id", "n", F.size("prefix").alias("length")), "id")
     # With fewer than l shared shingles in the prefix for l, no other document can be similar.
     possible = F.forall(F.array(*((F.col(f"have{l}") >= l) | (required < l) for l in range(1, MAX_SHARED + 1))), lambda x: x)
     cost = F.array_min(F.array(*(F.when((required >= l) | F.lit(l == 1), F.struct((F.col(f"sum{l}") / l).alias("cost"), F.lit(l).alias("l")))
                                  for l in range(1, MAX_SHARED + 1))))
     alone = F.col("length") - F.col(f"have{MAX_SHARED}")
-    most = F.floor((100 + percent) * (F.col("n") - alone) / percent) - F.col("n")
+    # The place of the last of the first MAX_SHARED shared shingles, less the others of them.
+    absent = F.coalesce(F.col("last") + F.col("n") - required - MAX_SHARED, alone)
+    most = F.floor((100 + percent) * (F.col("n") - absent) / percent) - F.col("n")
     chosen = costs.where(possible).select("id", "n", alone.alias("alone"), most.alias("most"), cost["l"].alias("l"))
     return shared.join(chosen, "id").where("level <= l").select("h", "id", "n", "alone", "most", "l", "level")
 

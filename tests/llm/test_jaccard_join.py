@@ -63,6 +63,16 @@ def test_edited_copies_match_all_pairs(spark, seed):
     assert len({c for _, c in want.values()}) > 12 and groups(spark, rows) == want
 
 
+def test_longer_versions_match_all_pairs(spark):
+    """Texts whose only partner is the same text with more words at its end, down to a similarity of exactly 0.8."""
+    rows = []
+    for pair, (short, long) in enumerate([(9, 10), (44, 52), (104, 124), (104, 129), (104, 130)] * 12):
+        words = [f"p{pair}w{i}" for i in range(long)]
+        rows += [(2 * pair, " ".join(words[:short])), (2 * pair + 1, " ".join(words))]
+    want = brute(rows)
+    assert len({c for _, c in want.values()}) == 60 + 12 and groups(spark, rows) == want
+
+
 def test_repeated_rows_and_empty_table(spark):
     text = " ".join(f"w{i}" for i in range(40))
     got = similar_groups(spark.createDataFrame([(3, text), (3, text), (None, text), (None, "x y"), (7, text + " z")], "doc_id long, text string"))
