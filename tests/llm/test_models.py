@@ -83,6 +83,16 @@ def test_evidence_of_short_texts(spark):
     assert [r.accepted for r in language_id.identify_languages(nothing).collect()] == [False]
 
 
+def test_every_declared_language_is_known(spark):
+    """Seventy made-up languages, from 4 to 73 texts each, with a few words that all of them use."""
+    codes = [f"{a}{b}" for a in "abcdefg" for b in "qrstuvwxyz"]
+    rows = [(c, " ".join(f"{c}{(7 * i + k) % 20}" for k in range(6)) + " radio 2000") for at, c in enumerate(codes) for i in range(at + 4)]
+    rows = [(i, text, c, "mixed") for i, (c, text) in enumerate(rows)] + [(10**6 + i, f"{c}1 {c}3 {c}4 {c}9 radio", None, None) for i, c in enumerate(codes)]
+    got = {r.doc_id: r for r in language_id.identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert all(got[i].language == c and got[i].accepted for i, _, c, _ in rows if c)
+    assert [got[10**6 + i].language for i in range(len(codes))] == codes
+
+
 def test_pages_by_markup_address_and_text(spark, data_dir):
     pages = language_id.page_evidence(read_table(spark, data_dir.replace("sf0.001", "sf0.01"), "pages"))
     got = language_id.identify_languages(pages, key="page_id").join(pages.select("page_id", "lang"), "page_id").collect()
