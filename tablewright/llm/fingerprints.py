@@ -24,15 +24,16 @@ def anchors(text: Column) -> Column:
     """Closed syncmers of a text: array of ``(hash, at)`` in text order, ``at`` being the place of
     the first word.
 
-    Words are set apart by single spaces. A text shorter than a window is one anchor; a null or
-    empty text has none.
+    Words are set apart by single spaces. A text in which no window is an anchor, as in some short
+    ones, is one anchor as a whole; a null or empty text has none.
     """
     def select(words: Column) -> Column:
         word = lambda at, k: F.get(words, at + k)
         closed = lambda at: (F.least(word(at, 0), word(at, WINDOW - 1)) <= F.least(*(word(at, k) for k in range(1, WINDOW - 1))))
         starts = F.filter(F.sequence(F.lit(0), F.size(words) - WINDOW), closed)
         several = F.transform(starts, lambda at: F.struct(F.hash(*(word(at, k) for k in range(WINDOW))).alias("hash"), at.alias("at")))
-        return F.when(F.size(words) >= WINDOW, several).otherwise(F.array(F.struct(F.hash(words).alias("hash"), F.lit(0).alias("at"))))
+        whole = F.array(F.struct(F.hash(words).alias("hash"), F.lit(0).alias("at")))
+        return _with(F.when(F.size(words) >= WINDOW, several), lambda found: F.when(F.size(found) > 0, found).otherwise(whole))
 
     hashes = F.transform(F.split(text, " "), lambda word: F.xxhash64(word))
     return F.when(F.length(text) > 0, _with(hashes, select)).otherwise(F.array().cast("array<struct<hash: int, at: int>>"))

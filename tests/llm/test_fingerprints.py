@@ -13,7 +13,8 @@ def test_anchors_are_windows_with_the_smallest_word_at_an_edge(spark):
     order = {x.w: x.h for x in spark.createDataFrame([(w,) for w in words], "w string").select("w", F.xxhash64("w").alias("h")).collect()}
     for row in spark.createDataFrame([(t,) for t in texts], "text string").select("text", anchors(F.col("text")).alias("a")).collect():
         h = [order[w] for w in row.text.split(" ")]
-        assert [x.at for x in row.a] == [i for i in range(len(h) - WINDOW + 1) if min(h[i:i + WINDOW]) in (h[i], h[i + WINDOW - 1])]
+        closed = [i for i in range(len(h) - WINDOW + 1) if min(h[i:i + WINDOW]) in (h[i], h[i + WINDOW - 1])]
+        assert [x.at for x in row.a] == (closed or [0])  # a text without any is one anchor
 
 
 def test_shared_passages_have_the_same_anchors_in_other_places(spark):
@@ -22,6 +23,12 @@ def test_shared_passages_have_the_same_anchors_in_other_places(spark):
     assert {(h, at + 4) for h, at in one} <= two
 
 
+def test_short_texts_differ_from_each_other_and_from_none(spark):
+    texts = [" ".join(f"t{i}n{n}w{k}" for k in range(n)) for i in range(40) for n in (1, 3, 4, 5, 6)]
+    prints = [tuple(x.f) for x in spark.createDataFrame([(t,) for t in texts], "t string").select(fingerprint(F.col("t")).alias("f")).collect()]
+    assert () not in prints and len(set(prints)) == len(texts)
+
+
 def test_likeness(spark):
     r = random.Random(1)
     words = [f"w{r.randrange(10**6)}" for _ in range(3000)]
