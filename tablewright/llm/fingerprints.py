@@ -2,8 +2,10 @@
 
 A window of ``WINDOW`` words is an anchor if its smallest word hash stands at either edge. That
 depends on the window alone, so an edit changes only anchors that touch it, and equal passages
-have equal anchors wherever they stand. A fingerprint keeps the smallest anchor hashes, which
-estimates how much of two texts is the same; long texts cost no more room than short ones.
+have equal anchors wherever they stand. Two texts at hand are compared by all their anchors, and by
+how far each has moved, which shows passages that both contain. A fingerprint is for storing: it keeps
+the smallest anchor hashes, which estimates how much of two texts is the same, and long texts cost no
+more room than short ones.
 """
 
 from __future__ import annotations
@@ -39,9 +41,44 @@ def anchors(text: Column) -> Column:
     return F.when(F.length(text) > 0, _with(hashes, select)).otherwise(F.array().cast("array<struct<hash: int, at: int>>"))
 
 
+def smallest(found: Column) -> Column:
+    """The smallest distinct hashes of ``anchors``, sorted: array of at most ``KEPT`` int."""
+    return F.slice(F.sort_array(F.array_distinct(found["hash"])), 1, KEPT)
+
+
 def fingerprint(text: Column) -> Column:
     """The smallest distinct anchor hashes of a text, sorted: array of at most ``KEPT`` int."""
-    return F.slice(F.sort_array(F.array_distinct(F.transform(anchors(text), lambda anchor: anchor["hash"]))), 1, KEPT)
+    return smallest(anchors(text))
+
+
+def overlap(a: Column, b: Column) -> Column:
+    """What two texts have in common, from the ``anchors`` of both: struct of ``likeness``, the share of all
+    distinct anchors that are in both (1 if there are none), and ``passage``, the most anchors in both that
+    have moved by the same number of words.
+
+    An anchor that a text repeats stands at its first place.
+    """
+    # An anchor as one number: hash, text, place. Sorted, the places of a hash in both texts are neighbours.
+    packed = lambda found, side: F.transform(found, lambda x: F.shiftleft(x["hash"].cast("long"), 32) + x["at"] + F.lit(side << 31))
+    place = lambda x: x.bitwiseAND(F.lit((1 << 31) - 1))
+    changes = lambda values, key: F.filter(values, lambda x, i: (i == 0) | (key(x) != key(F.get(values, i - 1))))
+
+    def compare(firsts: Column) -> Column:
+        def moved(x: Column, i: Column) -> Column:
+            after = F.get(firsts, i + 1)
+            return F.when(F.shiftright(x, 32) == F.shiftright(after, 32), place(after) - place(x))
+
+        return _with(F.sort_array(F.array_compact(F.transform(firsts, moved))), lambda moves: F.struct(
+            F.when(F.size(firsts) == 0, 1.0).otherwise(F.size(moves) / (F.size(firsts) - F.size(moves))).alias("likeness"),
+            longest(moves).alias("passage")))
+
+    def longest(moves: Column) -> Column:
+        starts = F.filter(F.transform(moves, lambda x, i: F.when((i == 0) | (x != F.get(moves, i - 1)), i)), lambda i: i.isNotNull())
+        lengths = _with(starts, lambda s: F.transform(s, lambda at, i: F.coalesce(F.get(s, i + 1), F.size(moves)) - at))
+        return F.coalesce(F.array_max(lengths), F.lit(0))
+
+    both = F.sort_array(F.concat(packed(a, 0), packed(b, 1)))
+    return _with(_with(both, lambda values: changes(values, lambda x: F.shiftright(x, 31))), compare)
 
 
 def as_text(print_: Column) -> Column:

@@ -1,9 +1,10 @@
 """Anchors against a plain search, and likeness against the true overlap of texts."""
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tablewright.llm.fingerprints import WINDOW, anchors, as_text, fingerprint, likeness
+from tablewright.llm.fingerprints import WINDOW, anchors, as_text, fingerprint, likeness, overlap
 
 
 def test_anchors_are_windows_with_the_smallest_word_at_an_edge(spark):
@@ -39,3 +40,21 @@ def test_likeness(spark):
     for row in df.select("*", likeness(F.col("a"), F.col("b")).alias("got"), as_text(F.col("a")).alias("written")).collect():
         assert abs(row.got - row.want) <= (0.2 if row.want == 0.6 else 0), row
         assert len(row.written) == 8 * len(row.a)
+
+
+def test_overlap_counts_all_anchors_and_finds_moved_passages(spark):
+    """One changed sentence and one shared passage in long texts, against sets and a count of moves."""
+    r = random.Random(5)
+    long, other = ([f"{c}{r.randrange(5000)}" for _ in range(8000)] for c in "ab")
+    changed = long[:4000] + [f"x{i}" for i in range(12)] + long[4012:]
+    cases = [(long, changed), (long, other[:6000] + long[1000:1100] + other[6000:]), (long[3000:], long), (long, other), (long, long), (long, []), ([], []), (["a"], ["a"])]
+    df = spark.createDataFrame([(i, " ".join(a), " ".join(b)) for i, (a, b) in enumerate(cases)], "i int, a string, b string")
+    df = df.select("i", anchors(F.col("a")).alias("a"), anchors(F.col("b")).alias("b"))
+    got = {}
+    for row in df.select("*", overlap(F.col("a"), F.col("b")).alias("got")).collect():
+        a, b = ({h: at for h, at in reversed(x)} for x in (row.a, row.b))
+        moves = Counter(b[h] - a[h] for h in a.keys() & b.keys())
+        assert row.got.likeness == (len(a.keys() & b.keys()) / len(a.keys() | b.keys()) if a or b else 1)
+        assert row.got.passage == max(moves.values(), default=0)
+        got[row.i] = row.got
+    assert 0.99 < got[0].likeness < 1 and got[1].passage > 20 and got[3].passage == 0
