@@ -2,7 +2,7 @@
 
 import tempfile
 
-from conftest import data_root
+from support import data_root
 from tablewright.__main__ import main, resolve
 from tablewright.plans import logins
 

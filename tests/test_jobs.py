@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_root, duck, rows_of_duck, rows_of_spark
+from support import assert_same_rows, data_root, duck, rows_of_duck, rows_of_spark
 from tablewright.operators.ranking import first_rows, rows_to_sort
 from tablewright.plans import course_jobs, movies, movies_sql, recommend, weblog, weblog_sql
 from tablewright.sinks.jdbc import write_jdbc

@@ -1,6 +1,6 @@
 """Physical plans: the properties the jobs rely on to scale."""
 
-from conftest import data_root
+from support import data_root
 from tablewright.plans import geo, movies, scores, weblog
 
 

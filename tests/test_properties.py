@@ -115,7 +115,7 @@ def test_last_running_total_is_the_group_sum(spark, rows):
 @SETTINGS
 @given(parts=st.integers(1, 7))
 def test_totals_do_not_depend_on_partitioning(spark, parts):
-    from conftest import data_root
+    from support import data_root
 
     lines = weblog.read_access_log(spark, f"{data_root()}/sf0.001")
     one = weblog.course_totals(weblog.clean_rows(weblog.parse_access_log(lines.repartition(1))))

@@ -5,7 +5,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_root, duck, rows_of_duck, rows_of_spark
+from support import assert_same_rows, data_root, duck, rows_of_duck, rows_of_spark
 from tablewright.plans import activity_sql, movies_sql, weblog, weblog_sql
 from tablewright.streaming import activity_stream, runner, weblog_stream
 
