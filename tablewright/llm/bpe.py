@@ -15,6 +15,7 @@ import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -192,7 +193,7 @@ def encode_texts(docs: DataFrame, text: str = "text", vocabulary: str | None = N
     """
     with open(vocabulary or vocabulary_path(), encoding="utf-8") as file:
         definition = file.read()
-    added = [T.StructField("token_ids", T.BinaryType())] + [T.StructField("decoded_text", T.StringType())] * decode
+    added = [T.StructField("token_ids", T.BinaryType() if packed else T.ArrayType(T.IntegerType()))] + [T.StructField("decoded_text", T.StringType())] * decode
     kept = [c for c in docs.columns if c not in {text, *(f.name for f in added)}]
     rows = docs.select(F.col(text).alias("_text"), *kept)
 
@@ -203,18 +204,17 @@ def encode_texts(docs: DataFrame, text: str = "text", vocabulary: str | None = N
             while at < len(batch):  # ids and decoded text take several times the room of the text
                 part = batch.slice(at, max(1, sum(1 for _ in _fitting(batch.column(0), at))))
                 ids = list(encoder.encode(part.column(0).to_pylist()))
-                new = [pa.array(ids, pa.binary())] + ([pa.array(map(encoder.decode, ids), pa.string())] if decode else [])
+                new = [pa.array(ids, pa.binary()) if packed else _lists(ids)] + ([pa.array(map(encoder.decode, ids), pa.string())] if decode else [])
                 yield pa.RecordBatch.from_arrays([*part.columns[1:], *new], names=[*kept, *(f.name for f in added)])
                 at += len(part)
 
-    encoded = rows.mapInArrow(encode, T.StructType([*(docs.schema[c] for c in kept), *added]))
-    return encoded if packed else encoded.withColumn("token_ids", _unpacked("token_ids"))
+    return rows.mapInArrow(encode, T.StructType([*(docs.schema[c] for c in kept), *added]))
 
 
-def _unpacked(column: str):
-    """The 32-bit integers of a little-endian binary value (all below 2**31)."""
-    return F.expr(f"""if(length({column}) = 0, cast(array() as array<int>), transform(sequence(1, length({column}), 4), i -> int(conv(concat(
-        hex(substring({column}, i + 3, 1)), hex(substring({column}, i + 2, 1)), hex(substring({column}, i + 1, 1)), hex(substring({column}, i, 1))), 16, 10))))""")
+def _lists(ids: list[bytes]) -> pa.ListArray:
+    """The 32-bit integers of each value (all below 2**31)."""
+    bounds = np.cumsum([0, *map(len, ids)]) // 4
+    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
 
 def _fitting(texts: pa.Array, at: int) -> Iterator[int]:

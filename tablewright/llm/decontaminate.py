@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.llm.edits import replace_spans
 from tablewright.llm.words import ALPHANUMERIC, mix, words_of
 from tablewright.session import materialize
 from tablewright.sources.tables import read_table
@@ -258,11 +259,8 @@ def remove_overlaps(docs: DataFrame, items: DataFrame, text: str = "text", windo
     names = [f"column_{i}" for i in range(len(docs.columns))]  # so that no column can clash
     body = names[docs.columns.index(text)]
     found = find_overlaps(docs.toDF(*names), items, body, window=window, **columns)
-    cut = F.expr(f"""aggregate(overlap_hits, named_struct('at', 0L, 'out', ''),
-        (a, x) -> named_struct('at', x.end, 'out', concat(a.out, substring({body}, int(a.at + 1), int(x.start - a.at)))),
-        a -> concat(a.out, substring({body}, int(a.at + 1))))""")
     return (found.where(hit_words() <= max_coverage * F.col("overlap_words"))
-            .withColumn(body, F.when(F.size("overlap_hits") > 0, cut).otherwise(F.col(body)))
+            .withColumn(body, F.when(F.size("overlap_hits") > 0, replace_spans(F.col(body), F.col("overlap_hits"))).otherwise(F.col(body)))
             .select(*names).toDF(*docs.columns))
 
 

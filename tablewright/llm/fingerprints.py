@@ -2,10 +2,9 @@
 
 A window of ``WINDOW`` words is an anchor if its smallest word hash stands at either edge. That
 depends on the window alone, so an edit changes only anchors that touch it, and equal passages
-have equal anchors wherever they stand. Two texts at hand are compared by all their anchors, and by
-how far each has moved, which shows passages that both contain. A fingerprint is for storing: it keeps
-the smallest anchor hashes, which estimates how much of two texts is the same, and long texts cost no
-more room than short ones.
+have equal anchors wherever they stand. A fingerprint lists all anchors of a text with their
+places. Two texts are compared by the anchors that both have, and by how far each has moved, which
+shows passages that both contain.
 """
 
 from __future__ import annotations
@@ -13,13 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Words of an anchor, and anchors of a fingerprint.
-WINDOW, KEPT = 4, 64
+from tablewright.llm.edits import computed_once as _with
 
-
-def _with(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` computed once."""
-    return F.element_at(F.transform(F.array(value), use), 1)
+#: Words of an anchor.
+WINDOW = 4
 
 
 def anchors(text: Column) -> Column:
@@ -41,16 +37,6 @@ def anchors(text: Column) -> Column:
     return F.when(F.length(text) > 0, _with(hashes, select)).otherwise(F.array().cast("array<struct<hash: int, at: int>>"))
 
 
-def smallest(found: Column) -> Column:
-    """The smallest distinct hashes of ``anchors``, sorted: array of at most ``KEPT`` int."""
-    return F.slice(F.sort_array(F.array_distinct(found["hash"])), 1, KEPT)
-
-
-def fingerprint(text: Column) -> Column:
-    """The smallest distinct anchor hashes of a text, sorted: array of at most ``KEPT`` int."""
-    return smallest(anchors(text))
-
-
 def overlap(a: Column, b: Column) -> Column:
     """What two texts have in common, from the ``anchors`` of both: struct of ``likeness``, the share of all
     distinct anchors that are in both (1 if there are none), and ``passage``, the most anchors in both that
@@ -81,12 +67,8 @@ def overlap(a: Column, b: Column) -> Column:
     return _with(_with(both, lambda values: changes(values, lambda x: F.shiftright(x, 31))), compare)
 
 
-def as_text(print_: Column) -> Column:
-    """A fingerprint as a string, eight hexadecimal digits for each anchor."""
-    return F.array_join(F.transform(print_, lambda x: F.lpad(F.hex(x.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), "")
-
-
-def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of anchors that two texts have in common, from 0 to 1; 1 if both have none."""
-    smallest = F.slice(F.sort_array(F.array_union(a, b)), 1, KEPT)
-    return _with(smallest, lambda s: F.when(F.size(s) == 0, 1.0).otherwise(F.size(F.array_intersect(s, F.array_intersect(a, b))) / F.size(s)))
+def as_text(found: Column) -> Column:
+    """``anchors`` as a string: for each, one digit for the words since the last (at most ``WINDOW``), and eight
+    hexadecimal digits of its hash."""
+    step = lambda x, i: (x["at"] - F.when(i > 0, F.get(found, i - 1)["at"]).otherwise(0)).cast("string")
+    return F.array_join(F.transform(found, lambda x, i: F.concat(step(x, i), F.lpad(F.hex(x["hash"].cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0"))), "")

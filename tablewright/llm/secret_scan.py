@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.edits import computed_once, replace_spans, total, up_to_each
 from tablewright.session import work_dir
 from tablewright.sources.tables import read_table
 
@@ -49,16 +50,14 @@ def _matches(text: str, rule: Rule) -> Column:
     """
     pattern = F.lit(rule.pattern)
     pieces = F.arrays_zip(F.split(text, rule.pattern), F.regexp_extract_all(text, pattern, F.lit(0)), F.regexp_extract_all(text, pattern, F.lit(rule.group)))
+    lengths = F.transform(pieces, lambda piece: F.struct(*(F.coalesce(F.length(piece[str(i)]), F.lit(0)).cast("long").alias(name) for i, name in enumerate(("between", "found", "part")))))
 
-    def step(done: Column, piece: Column) -> Column:
-        between, found, part = (F.coalesce(F.length(piece[str(i)]), F.lit(0)) for i in range(3))
-        start, end = done["at"] + between, done["at"] + between + found
-        span = F.struct(F.lit(rule.version).alias("version"), start.alias("start"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(part >= rule.least, F.array_append(done["out"], span)).otherwise(done["out"]).alias("out"))
+    def place(lengths: Column) -> Column:
+        before = up_to_each(F.transform(lengths, lambda x: x["between"] + x["found"]), total)
+        span = lambda x, start: F.struct(F.lit(rule.version).alias("version"), start.alias("start"), (start + x["found"]).alias("end"))
+        return F.array_compact(F.zip_with(lengths, before, lambda x, at: F.when(x["part"] >= rule.least, span(x, at + x["between"]))))
 
-    none = F.array().cast(f"array<{FINDING_SPAN}>")
-    spans = F.aggregate(pieces, F.struct(F.lit(0).cast("long").alias("at"), none.alias("out")), step, lambda done: done["out"])
-    return F.when(F.col(text).rlike(rule.pattern), spans).otherwise(none)
+    return F.when(F.col(text).rlike(rule.pattern), computed_once(lengths, place)).otherwise(F.array().cast(f"array<{FINDING_SPAN}>"))
 
 
 def update_ledger(versions: DataFrame, ledger: str, path: str, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -93,8 +92,10 @@ def find_secrets(versions: DataFrame, ledger: str, path: str = "doc_id", text: s
     scanned = update_ledger(versions, ledger, path, text, rules)
     number = F.create_map(*(x for i, r in enumerate(rules) for x in (F.lit(r.version), F.lit(i))))
     kept = F.filter(F.flatten(F.collect_list("findings")), lambda f: f["version"].isin([r.version for r in rules]))
-    findings = (scanned.where("size(findings) > 0").groupBy(F.col("blob").alias("_blob")).agg(kept.alias("_found"))
-                .select("_blob", F.array_sort(F.transform("_found", lambda f: F.struct(f["start"].alias("start"), number[f["version"]].alias("rule"), f["end"].alias("end")))).alias("secrets")))
+    ordered = F.sort_array(F.transform("_found", lambda f: F.struct(f["start"].alias("start"), number[f["version"]].alias("rule"), f["end"].alias("end"))))
+    # Two runs at the same time may both have scanned a text.
+    once = computed_once(ordered, lambda found: F.filter(found, lambda f, i: (i == 0) | (f != F.get(found, i - 1))))
+    findings = scanned.where("size(findings) > 0").groupBy(F.col("blob").alias("_blob")).agg(kept.alias("_found")).select("_blob", once.alias("secrets"))
     versions = versions.drop("secrets")
     return (versions.withColumn("_blob", F.sha2(F.coalesce(F.col(text), F.lit("")), 256)).join(findings, "_blob", "left")
             .select(*versions.columns, F.coalesce("secrets", F.array().cast(f"array<{FINDING}>")).alias("secrets")))
@@ -105,9 +106,7 @@ def redact_secrets(docs: DataFrame, ledger: str, path: str = "doc_id", text: str
     names = [f"column_{i}" for i in range(len(docs.columns))]  # so that no column can clash
     body, key = names[docs.columns.index(text)], names[docs.columns.index(path)]
     found = find_secrets(docs.toDF(*names), ledger, key, body, rules)
-    redacted = F.expr(f"""aggregate(secrets, named_struct('at', 0L, 'out', ''), (a, x) -> named_struct('at', greatest(a.at, x.end),
-        'out', if(x.start < a.at, a.out, concat(a.out, substring({body}, int(a.at + 1), int(x.start - a.at)), '{mark}'))),
-        a -> concat(a.out, substring({body}, int(a.at + 1))))""")
+    redacted = replace_spans(F.col(body), F.col("secrets"), mark)
     return found.withColumn(body, F.when(F.size("secrets") > 0, redacted).otherwise(F.col(body))).select(*names).toDF(*docs.columns)
 
 

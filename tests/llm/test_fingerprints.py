@@ -4,7 +4,16 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tablewright.llm.fingerprints import WINDOW, anchors, as_text, fingerprint, likeness, overlap
+from tablewright.llm.fingerprints import WINDOW, anchors, as_text, overlap
+
+
+def read_back(written):
+    """Hashes and places that a fingerprint holds."""
+    found, at = [], 0
+    for i in range(0, len(written), 9):
+        at += int(written[i])
+        found.append((int.from_bytes(bytes.fromhex(written[i + 1:i + 9]), "big", signed=True), at))
+    return found
 
 
 def test_anchors_are_windows_with_the_smallest_word_at_an_edge(spark):
@@ -26,7 +35,7 @@ def test_shared_passages_have_the_same_anchors_in_other_places(spark):
 
 def test_short_texts_differ_from_each_other_and_from_none(spark):
     texts = [" ".join(f"t{i}n{n}w{k}" for k in range(n)) for i in range(40) for n in (1, 3, 4, 5, 6)]
-    prints = [tuple(x.f) for x in spark.createDataFrame([(t,) for t in texts], "t string").select(fingerprint(F.col("t")).alias("f")).collect()]
+    prints = [tuple(h for h, _ in x.f) for x in spark.createDataFrame([(t,) for t in texts], "t string").select(anchors(F.col("t")).alias("f")).collect()]
     assert () not in prints and len(set(prints)) == len(texts)
 
 
@@ -36,10 +45,10 @@ def test_likeness(spark):
     base = " ".join(words)
     cases = [(base, base, 1.0), (base, " ".join(words[:2250] + [f"x{i}" for i in range(750)]), 0.6), (base, " ".join(f"y{i}" for i in range(900)), 0.0),
              ("", "", 1.0), (None, "", 1.0), ("", "a b", 0.0), ("a b", "a b", 1.0), ("a b", "a c", 0.0)]
-    df = spark.createDataFrame(cases, "a string, b string, want double").select("want", fingerprint(F.col("a")).alias("a"), fingerprint(F.col("b")).alias("b"))
-    for row in df.select("*", likeness(F.col("a"), F.col("b")).alias("got"), as_text(F.col("a")).alias("written")).collect():
-        assert abs(row.got - row.want) <= (0.2 if row.want == 0.6 else 0), row
-        assert len(row.written) == 8 * len(row.a)
+    df = spark.createDataFrame(cases, "a string, b string, want double").select("want", anchors(F.col("a")).alias("a"), anchors(F.col("b")).alias("b"))
+    for row in df.select("*", overlap(F.col("a"), F.col("b"))["likeness"].alias("got"), as_text(F.col("a")).alias("written")).collect():
+        assert abs(row.got - row.want) <= (0.02 if row.want == 0.6 else 0), row
+        assert read_back(row.written) == [tuple(x) for x in row.a]
 
 
 def test_overlap_counts_all_anchors_and_finds_moved_passages(spark):
