@@ -39,7 +39,7 @@ FREQUENT, COUNTED_TOGETHER = 3, 1 << 21
 FILTER_BITS = 1 << 25
 
 
-def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """Sorted distinct shingle hashes of each text."""
     for piece in words_of(texts, NON_SPACE):
         shingles = windows_of(piece.hashes, size)
@@ -92,7 +92,7 @@ def _order(docs: DataFrame, size: int) -> Order:
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, total = [], 0
         for batch in batches:
-            for s in _sets(batch.column(1), size):
+            for s in shingle_sets(batch.column(1), size):
                 held.append(s)
                 total += len(s)
                 if total >= COUNTED_TOGETHER:
@@ -136,7 +136,7 @@ def _summaries(docs: DataFrame, size: int, percent: int, order: Order | None = N
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n, key, key2, prefix = [], [], [], []
-            for s in _sets(batch.column(1), size):
+            for s in shingle_sets(batch.column(1), size):
                 n.append(len(s))
                 key.append(np.add.reduce(s * s + s))
                 key2.append(np.add.reduce(mix(s)))
@@ -219,13 +219,13 @@ def _sets_of(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             batch = batch.filter(pa.array(_has(bits, np.asarray(batch.column(2)))))
             if len(batch):
-                yield pa.RecordBatch.from_arrays([batch.column(0), _lists(list(_sets(batch.column(1), size)))], names=["id", "shingles"])
+                yield pa.RecordBatch.from_arrays([batch.column(0), _lists(list(shingle_sets(batch.column(1), size)))], names=["id", "shingles"])
 
     found = docs.select("id", "text", slot).mapInArrow(sets, T.StructType([docs.schema[0], T.StructField("shingles", T.ArrayType(T.LongType()))]))
     return found.join(ids, "id", "left_semi").dropDuplicates(["id"])
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int, scratch: Scratch) -> DataFrame:
+def similar_pairs(pairs: DataFrame, docs: DataFrame, size: int, percent: int, scratch: Scratch) -> DataFrame:
     """The pairs ``(a, b)`` whose whole sets are similar enough."""
     ids = scratch.keep(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
     sets = scratch.keep(_sets_of(docs, ids, size))
@@ -263,7 +263,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     leaders = lists.groupBy("h").agg(F.min(F.struct("alone", "id", "n", "most")).alias("x"))
     stars = (lists.join(leaders, "h").where((F.col("id") != F.col("x.id")) & fits(F.col("n"), F.col("most"), F.col("x.n"), F.col("x.most")))
              .select(F.col("x.id").alias("a"), F.col("id").alias("b")).distinct())
-    links = _verified(scratch.keep(stars), docs, size, percent, scratch)
+    links = similar_pairs(scratch.keep(stars), docs, size, percent, scratch)
 
     joined = connected_components(links, scratch)
     # No partner is smaller than the smallest document in any of one's lists. That asks for a larger
@@ -280,7 +280,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                                                & fits(F.col("n"), F.col("most"), F.col("n2"), F.col("most2")) & (F.greatest("level", "level2") <= needed))
              .groupBy(F.col("id").alias("a"), F.col("id2").alias("b")).agg(F.count(F.lit(1)).alias("shared"), F.first(needed).alias("needed"))
              .where("shared >= needed").select("a", "b"))
-    links = links.unionByName(_verified(scratch.keep(pairs), docs, size, percent, scratch))
+    links = links.unionByName(similar_pairs(scratch.keep(pairs), docs, size, percent, scratch))
 
     roots = connected_components(links, scratch)
     named = classes.join(roots, "id", "left").select("key", "key2", F.coalesce("root", "id").alias("component_id"))
