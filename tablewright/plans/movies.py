@@ -177,10 +177,14 @@ def user_top_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_genre_per_user(user_genre_stats(spark, data_dir))
 
 
-def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_of(ratings: DataFrame) -> DataFrame:
     """One rating per user and movie: the latest, and the larger on equal timestamps."""
-    return latest_per_key(clean_ratings(spark, data_dir), ["user_id", "movie_id"], ["timestamp", "rating"],
-                          ["rating", "timestamp"])
+    return latest_per_key(ratings, ["user_id", "movie_id"], ["timestamp", "rating"], ["rating", "timestamp"])
+
+
+def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current rating of every user and movie."""
+    return latest_of(clean_ratings(spark, data_dir))
 
 
 def user_rating_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,10 +301,11 @@ def rating_time_cutoff_split(spark: SparkSession, data_dir: str, cutoff: int = 1
 def normal_tag(tag):
     """Case-folded, trimmed, inner white-space runs made one space.
 
-    ``lower`` plus the two full case foldings that lower-casing misses in common text
-    (sharp s to ``ss``, final sigma to sigma).
+    Letters that only upper case brings together, such as the long s and s, are folded by going there and
+    back. That would also take the dotless i for an i, so tags are upper-cased around it.
     """
-    folded = F.replace(F.translate(F.lower(tag), "ς", "σ"), F.lit("ß"), F.lit("ss"))
+    upper = F.array_join(F.transform(F.split(tag, "ı", -1), lambda part: F.upper(part)), "ı")
+    folded = F.replace(F.translate(F.lower(upper), "ς", "σ"), F.lit("ß"), F.lit("ss"))  # a capital sharp s stays one
     return F.trim(F.regexp_replace(folded, r"\s+", " "))
 
 

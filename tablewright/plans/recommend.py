@@ -24,28 +24,27 @@ from tablewright.plans import movies
 from tablewright.session import materialize
 
 
-def genre_shortlists(rated: DataFrame, size: int) -> DataFrame:
-    """Per genre, its ``size`` movies with the highest mean rating (ties: more ratings, then
-    the smaller id), with their 1-based ``slot``."""
-    per_movie = rated.groupBy("genre", "movie_id").agg(F.avg("rating").alias("_mean"), F.count(F.lit(1)).alias("_n"))
-    order = [F.col("_mean").desc(), F.col("_n").desc(), F.col("movie_id").asc()]
-    return top_k_per_group(per_movie, ["genre"], order, size, position="slot").select("genre", "movie_id", "slot")
+def recommend_by_genre(ratings: DataFrame, catalogue: DataFrame, k: int = 5, shortlist: int = 100) -> DataFrame:
+    """Up to ``k`` unrated movies per user from the shortlist of the user's favourite genre.
 
-
-def genre_recommendations(spark: SparkSession, data_dir: str, k: int = 5, shortlist: int = 100) -> DataFrame:
-    """Up to ``k`` unrated movies per user from the shortlist of the user's favourite genre."""
-    ratings = materialize(movies.clean_ratings(spark, data_dir))
-    rated = join_dimension(ratings, movies.movie_genres(movies.catalogue(spark, data_dir)), "movie_id")
-    favourite = movies.top_genre_per_user(
-        rated.groupBy("user_id", "genre").agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating")))
-    # Shortlists hold at most ``shortlist`` rows per genre: a proven bound for the broadcast,
-    # which also keeps a popular genre's users from landing on one shuffle partition.
-    candidates = favourite.select("user_id", "genre").join(bounded_broadcast(genre_shortlists(rated, shortlist)), "genre")
-    seen = ratings.select("user_id", "movie_id").distinct()
-    unseen = candidates.join(seen, ["user_id", "movie_id"], "left_anti")
-    w = Window.partitionBy("user_id").orderBy("slot")
-    return (unseen.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("user_id", "genre", "rank", "movie_id"))
+    The ratings are read once; all that follows uses their number and sum per user and movie.
+    """
+    pairs = materialize(ratings.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_sum")))
+    rated = join_dimension(pairs, movies.movie_genres(catalogue), "movie_id")
+    totals = [F.sum("_n").alias("ratings"), (F.sum("_sum") / F.sum("_n")).alias("mean_rating")]
+    favourite = movies.top_genre_per_user(rated.groupBy("user_id", "genre").agg(*totals))
+    order = [F.col("mean_rating").desc(), F.col("ratings").desc(), F.col("movie_id").asc()]
+    per_movie = rated.groupBy("genre", "movie_id").agg(*totals)
+    # At most ``shortlist`` rows per genre: a bound that does not grow with the ratings.
+    shortlists = materialize(top_k_per_group(per_movie, ["genre"], order, shortlist, position="slot").select("genre", "movie_id", "slot"))
+    candidates = favourite.select("user_id", "genre").join(bounded_broadcast(shortlists), "genre")
+    unseen = candidates.join(pairs.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
+    return top_k_per_group(unseen, ["user_id"], [F.col("slot")], k, position="rank").select("user_id", "genre", "rank", "movie_id")
+
+
+def genre_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five unrated movies per user from the genre that the user rates highest."""
+    return recommend_by_genre(movies.clean_ratings(spark, data_dir), movies.catalogue(spark, data_dir))
 
 
 # --------------------------------------------------------------------------------------
