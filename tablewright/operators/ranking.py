@@ -76,44 +76,41 @@ def first_rows(df: DataFrame, order: Sequence[str], n: int, descending: bool = F
 
 
 def rows_to_sort(df: DataFrame, order: Sequence[str], n: int, descending: bool = False) -> DataFrame:
-    """Rows that include the first ``n`` in order, and at most as many again.
+    """Rows that include the first ``n`` in order, and at most as many again, found in one pass and read in another.
 
-    A plain sort with a limit sends ``n`` rows from every task to a single one. Here counted value
-    ranges tell where the ``n``-th row lies, and a filter keeps what comes before. Where too many
-    rows share that value, the next column decides among them. Only rows equal in every column
-    can exceed the bound.
+    A plain sort with a limit sends ``n`` rows from every task to a single one.
+    """
+    return df.where(among_first(df, order, n, descending))
+
+
+def among_first(df: DataFrame, order: Sequence[str], n: int, descending: bool = False, counts: DataFrame | None = None) -> Column:
+    """The condition behind :func:`rows_to_sort`.
+
+    The rows are counted by their value in the first column (``counts``, where the caller has them), which tells
+    where the ``n``-th row lies. Where too many rows share that value, the next column decides among them, in one more
+    pass. Only rows equal in every column can exceed the bound.
     """
     kept, tied = F.lit(False), F.lit(True)
     for name in order:
-        cut = _cut(df.where(tied), name, n, descending)
+        cut = _cut(df.where(tied).groupBy(name).count() if counts is None else counts, name, n, descending)
         if cut is None:
             break
         value, before, few = cut
         column = F.col(name)
         inside = column > F.lit(value) if descending else column < F.lit(value)
-        kept, tied = kept | (tied & inside), tied & (column == F.lit(value))
+        kept, tied, counts = kept | (tied & inside), tied & (column == F.lit(value)), None
         if few:
             break
         n -= before
-    return df.where(kept | tied)
+    return kept | tied
 
 
-def _cut(df: DataFrame, name: str, n: int, descending: bool, ranges: int = 1000) -> tuple | None:
-    """``(value, before, few)``: a value of column ``name`` that the ``n``-th row does not exceed, the
-    rows known to come before it, and whether at most ``2 * n`` rows reach it. None if there are fewer than ``n`` rows."""
-    low, high = df.agg(F.min(name), F.max(name)).first()
+def _cut(counts: DataFrame, name: str, n: int, descending: bool) -> tuple | None:
+    """``(value, before, few)``: the value of the ``n``-th row, the rows that come before that value, and whether at most
+    ``2 * n`` rows reach it. None if there are fewer than ``n`` rows. Every value has a row, so the first ``n`` suffice."""
     before = 0
-    while low is not None:
-        share = F.try_divide(F.col(name).cast("double") - F.lit(float(low)), F.lit(float(high) - float(low)))
-        counted = (df.where(F.col(name).between(low, high)).groupBy(F.coalesce(F.floor(share * ranges), F.lit(0)).alias("slot"))
-                   .agg(F.count(F.lit(1)).alias("rows"), F.min(name).alias("low"), F.max(name).alias("high")).collect())
-        for slot in sorted(counted, key=lambda r: r.slot, reverse=descending):
-            if before + slot.rows >= n:
-                break
-            before += slot.rows
-        else:
-            return None
-        low, high = slot.low, slot.high
-        if before + slot.rows <= 2 * n or float(low) == float(high):
-            return (low if descending else high), before, before + slot.rows <= 2 * n or low != high
+    for value, rows in counts.orderBy(F.col(name).desc() if descending else F.col(name).asc()).limit(n).collect():
+        if before + rows >= n:
+            return value, before, before + rows <= 2 * n
+        before += rows
     return None

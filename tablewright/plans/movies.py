@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.delimited import as_decimal, as_integer, csv_fields, unquote
 from tablewright.operators.joins import join_dimension
-from tablewright.operators.ranking import first_rows, top_k_per_group
-from tablewright.session import work_dir
+from tablewright.operators.ranking import among_first, first_rows, top_k_per_group
+from tablewright.session import materialize, work_dir
 from tablewright.sinks.files import write_parquet
 from tablewright.sinks import keyed
 from tablewright.sinks.keyed import latest_per_key
@@ -269,11 +269,16 @@ def rating_split_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
                      test_n: int = 100) -> DataFrame:
     """Write the earliest ``train_n`` and the latest ``test_n`` ratings as two Parquet tables.
 
-    The two limits are independent, so small rating sets give overlapping splits.
+    The two limits are independent, so small rating sets give overlapping splits. The ratings are read twice: to count
+    them by time, and to fetch the few rows at either end.
     """
     out = out_dir or work_dir(spark, "rating_split")
-    write_parquet(train_split(spark, data_dir, train_n), f"{out}/train")
-    write_parquet(test_split(spark, data_dir, test_n), f"{out}/test")
+    ratings = clean_ratings(spark, data_dir)
+    counts = materialize(ratings.groupBy(SPLIT_ORDER[0]).count())
+    ends = materialize(ratings.where(among_first(ratings, SPLIT_ORDER, train_n, counts=counts) | among_first(ratings, SPLIT_ORDER, test_n, True, counts)))
+    columns = ["user_id", "movie_id", "rating"]
+    write_parquet(earliest(ends, train_n).select(*columns), f"{out}/train")
+    write_parquet(latest(ends, test_n).select(*columns), f"{out}/test")
     schema = "user_id int, movie_id int, rating double"
     train = spark.read.schema(schema).parquet(f"{out}/train").select(F.lit("train").alias("split"), "*")
     test = spark.read.schema(schema).parquet(f"{out}/test").select(F.lit("test").alias("split"), "*")

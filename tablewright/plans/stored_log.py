@@ -19,6 +19,7 @@ from tablewright.sources.text import scan_named_lines
 # Month names as most web servers write them.
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 NAMED_MONTH = r"^[0-9]{2}/[A-Za-z]{3}/"
+STORED_SCHEMA = f"{weblog.CLEAN_SCHEMA}, line string, source_file string, reason string, rejects_file string, outcome string"
 GROWTH_SCHEMA = "position int, course_type string, course_id bigint, visits bigint, prev_visits bigint, change bigint"
 
 
@@ -48,20 +49,26 @@ def with_month_number(line: Column) -> Column:
 def recover_named_months(spark: SparkSession, out_dir: str) -> DataFrame:
     """Move rejected lines whose time names its month to the clean rows of the stored log.
 
-    Returns all rows recovered so far. They lie in day partitions of their own. These are written
-    first and the rejects shortened afterwards: a run that stopped in between is simply repeated
-    and writes the same partitions again, and one that finds nothing to recover changes nothing.
+    Returns all rows recovered so far. They lie in day partitions of their own and remember the rejects file that
+    they come from. One write replaces these partitions and the rejects together, and old files go only when it has
+    succeeded. A run that is stopped while they are exchanged leaves rejects files that are read again: what they gave
+    before is then replaced, not added to. Lines rejected since the last run add to the days recovered earlier.
     """
-    rejects = weblog.read_rejected(spark, out_dir).withColumnRenamed("reason", "old_reason").withColumnRenamed("line", "old_line")
+    stored = spark.read.schema(STORED_SCHEMA).parquet(out_dir)
+    rejects = stored.where("outcome = 'rejects' and reason is not null").select(
+        F.col("line").alias("old_line"), "source_file", F.col("reason").alias("old_reason"), F.col("_metadata.file_name").alias("rejects_file"))
     numbered = F.when(F.col("old_reason") == "bad_time", with_month_number(F.col("old_line")))
     parsed = materialize(weblog.parse_access_log(rejects.withColumn("line", F.coalesce(numbered, F.lit("")))))
-    recovered = parsed.where("reason is null")
+    recovered = parsed.where("reason is null").select(*weblog.CLEAN_COLUMNS, "source_file", "rejects_file", F.lit("recovered").alias("outcome"))
     if not recovered.isEmpty():
-        (recovered.select(*weblog.CLEAN_COLUMNS, "source_file", F.lit("recovered").alias("outcome")).hint("rebalance", "day")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("outcome", "day").parquet(out_dir))
-        (parsed.where("reason is not null")
-         .select(F.col("old_line").alias("line"), "source_file", F.col("old_reason").alias("reason"), F.lit(None).cast("string").alias("day"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(f"{out_dir}/outcome=rejects"))
+        files, days = parsed.select("rejects_file").distinct(), recovered.select("day").distinct()
+        earlier = (stored.where("outcome = 'recovered'").select(*recovered.columns).join(days, "day", "left_semi")
+                   .join(files, "rejects_file", "left_anti").select(*recovered.columns))
+        left = parsed.where("reason is not null").select(F.col("old_line").alias("line"), "source_file", F.col("old_reason").alias("reason"), F.lit("rejects").alias("outcome"))
+        # Without a line left, an empty mark still replaces the old rejects.
+        mark = spark.createDataFrame([("rejects",)], "outcome string")
+        rows = materialize(recovered.unionByName(earlier).unionByName(left, allowMissingColumns=True).unionByName(mark, allowMissingColumns=True))
+        (rows.hint("rebalance", "outcome", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("outcome", "day").parquet(out_dir))
     stored = spark.read.schema(f"{weblog.CLEAN_SCHEMA}, outcome string").parquet(out_dir)
     return stored.where(F.col("outcome") == "recovered").select(*weblog.CLEAN_COLUMNS)
 

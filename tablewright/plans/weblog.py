@@ -158,7 +158,7 @@ def read_cleaned(spark: SparkSession, out_dir: str) -> DataFrame:
 def read_rejected(spark: SparkSession, out_dir: str) -> DataFrame:
     """The rejected lines that :func:`write_clean_and_rejects` wrote."""
     stored = spark.read.schema("line string, source_file string, reason string, outcome string").parquet(out_dir)
-    return stored.where(F.col("outcome") == "rejects").select("line", "source_file", "reason")
+    return stored.where((F.col("outcome") == "rejects") & F.col("reason").isNotNull()).select("line", "source_file", "reason")
 
 
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:

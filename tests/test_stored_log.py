@@ -1,6 +1,9 @@
 """Jobs on the stored access log. All log lines here are made up for the tests."""
 
+import shutil
+
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.plans import stored_log, weblog
 
@@ -30,16 +33,45 @@ def test_recovered_lines_move_once(spark, out):
         assert {r.source_file for r in left} == {"web1/a.log"} and line("32/Mar/2024:11:00:00") in {r.line for r in left}
 
 
-def test_recovery_repeats_after_a_stop_before_the_rejects_are_shortened(spark, out):
+def lines_kept(spark, out):
+    """Clean rows and rejected lines together."""
+    return weblog.read_cleaned(spark, out).count() + weblog.read_rejected(spark, out).count()
+
+
+def test_a_failed_write_loses_no_line(spark, out, monkeypatch):
+    store(spark, [line("05/Mar/2024:11:00:00"), line("32/Mar/2024:11:00:00"), line("06/03/2024:10:00:00")], out)
+    fails = F.udf(lambda x: 1 // 0, "string")
+    with monkeypatch.context() as patch:  # the write begins and then fails in a task
+        patch.setattr(stored_log, "materialize", lambda df, real=stored_log.materialize: real(df) if "old_line" in df.columns else df.withColumn("url", fails("url")))
+        with pytest.raises(Exception):
+            stored_log.recover_named_months(spark, out)
+    assert lines_kept(spark, out) == 3 and weblog.read_rejected(spark, out).count() == 2
+    assert stored_log.recover_named_months(spark, out).count() == 1 and lines_kept(spark, out) == 3
+
+
+def test_recovery_repeats_after_a_stop_between_its_partitions(spark, tmp_path, out):
     named = line("05/Mar/2024:11:00:00")
-    store(spark, [named], out)
+    store(spark, [named, named], out)
+    old = tmp_path / "old"
+    shutil.copytree(f"{out}/outcome=rejects", old)
     stored_log.recover_named_months(spark, out)
-    # The state that a run leaves behind when it stops after its first write.
-    (spark.createDataFrame([(named, "web1/a.log", "bad_time", None)], "line string, source_file string, reason string, day string")
-     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("day").parquet(f"{out}/outcome=rejects"))
+    # The state that a run leaves behind when it stops before the rejects are exchanged.
+    for path in (tmp_path / "stored" / "outcome=rejects").rglob("*.parquet"):
+        path.write_bytes(b"")
+        path.rename(path.with_name("_gone"))
+    shutil.copytree(old, f"{out}/outcome=rejects", dirs_exist_ok=True)
     stored_log.recover_named_months(spark, out)
-    assert weblog.read_cleaned(spark, out).count() == 1
-    assert weblog.read_rejected(spark, out).count() == 0
+    assert weblog.read_cleaned(spark, out).count() == 2 and weblog.read_rejected(spark, out).count() == 0
+
+
+def test_later_rejects_of_a_recovered_day_are_added(spark, out):
+    store(spark, [line("05/Mar/2024:11:00:00", "video/1"), line("06/Mar/2024:11:00:00", "video/2")], out)
+    stored_log.recover_named_months(spark, out)
+    (spark.createDataFrame([(line("05/Mar/2024:12:00:00", "video/3"), "web1/b.log", "bad_time", None)], "line string, source_file string, reason string, day string")
+     .write.mode("append").partitionBy("day").parquet(f"{out}/outcome=rejects"))
+    for _ in range(2):
+        assert sorted(r.course_id for r in stored_log.recover_named_months(spark, out).collect()) == [1, 2, 3]
+        assert lines_kept(spark, out) == 3 and weblog.read_rejected(spark, out).count() == 0
 
 
 def test_nothing_to_recover(spark, out):
