@@ -8,12 +8,15 @@ behind a size check (:func:`tablewright.operators.joins.join_dimension`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.delimited import as_decimal, as_integer, csv_fields, unquote
 from tablewright.operators.joins import join_dimension
 from tablewright.operators.ranking import among_first, first_rows, top_k_per_group
+from tablewright.operators.running import known_before
 from tablewright.session import materialize, work_dir
 from tablewright.sinks.files import write_parquet
 from tablewright.sinks import keyed
@@ -29,53 +32,77 @@ NO_GENRES = "(no genres listed)"
 # Cleaning
 # --------------------------------------------------------------------------------------
 
-def parse_links(lines: DataFrame) -> DataFrame:
-    """``movieId,imdbId,tmdbId`` lines, minus those ending in a comma, as three bigints."""
+def checked(typed: DataFrame, right_count: Column, columns: Sequence[str], open_end: Column | None = None) -> DataFrame:
+    """Typed fields with ``reason``, the first fault of the line, null for a clean one: ``trailing_comma`` where ``open_end``
+    holds, ``field_count`` or ``bad_value``."""
+    missing = F.lit(False)
+    for column in columns:
+        missing = missing | F.col(column).isNull()
+    fault = F.when(~right_count, "field_count").when(missing, "bad_value")
+    return typed.withColumn("reason", fault if open_end is None else F.when(open_end, "trailing_comma").otherwise(fault)).drop("_n")
+
+
+def clean_only(fields: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return fields.where(F.col("reason").isNull()).select(*columns)
+
+
+LINK_COLUMNS = ("movie_id", "imdb_id", "tmdb_id")
+MOVIE_COLUMNS = ("movie_id", "title", "genres")
+RATING_COLUMNS = ("user_id", "movie_id", "rating", "timestamp")
+TAG_COLUMNS = ("user_id", "movie_id", "tag", "timestamp")
+
+
+def link_fields(lines: DataFrame) -> DataFrame:
+    """``movieId,imdbId,tmdbId`` lines as three bigints; a line that ends in a comma lacks the last."""
     f = F.split(F.col("line"), ",", -1)
-    typed = lines.where(~F.col("line").endswith(",")).select(
-        F.size(f).alias("_n"), as_integer(F.get(f, 0)).alias("movie_id"),
-        as_integer(F.get(f, 1)).alias("imdb_id"), as_integer(F.get(f, 2)).alias("tmdb_id"))
-    return typed.where((F.col("_n") == 3) & F.col("movie_id").isNotNull() & F.col("imdb_id").isNotNull()
-                       & F.col("tmdb_id").isNotNull()).drop("_n")
+    typed = with_fields_once(lines, {"_n": F.size(f), **{c: as_integer(F.get(f, i)) for i, c in enumerate(LINK_COLUMNS)}})
+    return checked(typed, F.col("_n") == 3, LINK_COLUMNS, F.col("line").endswith(","))
 
 
-def parse_movies(lines: DataFrame) -> DataFrame:
+def parse_links(lines: DataFrame) -> DataFrame:
+    return clean_only(link_fields(lines), LINK_COLUMNS)
+
+
+def movie_fields(lines: DataFrame) -> DataFrame:
     """``movieId,title,genres`` lines with quoted titles, as ``(movie_id int, title, genres)``."""
-    f = csv_fields(F.col("line"))
-    typed = lines.select(F.size(f).alias("_n"), as_integer(F.get(f, 0), "int").alias("movie_id"),
-                         unquote(F.get(f, 1)).alias("title"), unquote(F.get(f, 2)).alias("genres"))
-    return typed.where((F.col("_n") >= 3) & F.col("movie_id").isNotNull()).drop("_n")
+    split = with_fields_once(lines, {"_f": csv_fields(F.col("line"))})
+    f = F.col("_f")
+    typed = with_fields_once(split, {"_n": F.size(f), "movie_id": as_integer(F.get(f, 0), "int"), "title": unquote(F.get(f, 1)), "genres": unquote(F.get(f, 2))})
+    return checked(typed.drop("_f"), F.col("_n") >= 3, ["movie_id"])
+
+
+def parse_movies(lines: DataFrame) -> DataFrame:
+    return clean_only(movie_fields(lines), MOVIE_COLUMNS)
 
 
 def rating_fields(lines: DataFrame) -> DataFrame:
-    """Typed rating fields of every line plus ``_ok``: exactly four fields that all convert."""
+    """``userId,movieId,rating,timestamp`` lines with exactly four fields, typed."""
     split = with_fields_once(lines, {"_f": F.split(F.col("line"), ",", -1)})
     f = F.col("_f")
     typed = with_fields_once(split, {
         "_n": F.size(f), "user_id": as_integer(F.get(f, 0), "int"), "movie_id": as_integer(F.get(f, 1), "int"),
         "rating": as_decimal(F.get(f, 2)), "timestamp": as_integer(F.get(f, 3))}).drop("_f")
-    ok = ((F.col("_n") == 4) & F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
-          & F.col("rating").isNotNull() & F.col("timestamp").isNotNull())
-    return typed.withColumn("_ok", ok).drop("_n")
+    return checked(typed, F.col("_n") == 4, RATING_COLUMNS)
 
 
 def parse_ratings(lines: DataFrame) -> DataFrame:
-    """``userId,movieId,rating,timestamp`` lines with exactly four convertible fields."""
-    return rating_fields(lines).where(F.col("_ok")).select("user_id", "movie_id", "rating", "timestamp")
+    return clean_only(rating_fields(lines), RATING_COLUMNS)
 
 
-def parse_tags(lines: DataFrame) -> DataFrame:
+def tag_fields(lines: DataFrame) -> DataFrame:
     """``userId,movieId,tag,timestamp`` lines; the tag is every field between the second and
     the last joined with nothing, double quotes deleted, trimmed."""
     f = F.split(F.col("line"), ",", -1)
     n = F.size(f)
     middle = F.slice(f, F.lit(3), F.greatest(n - 3, F.lit(0)))
-    typed = lines.where(~F.col("line").endswith(",")).select(
-        n.alias("_n"), as_integer(F.get(f, 0), "int").alias("user_id"), as_integer(F.get(f, 1), "int").alias("movie_id"),
-        F.trim(F.replace(F.array_join(middle, ""), F.lit('"'), F.lit(""))).alias("tag"),
-        as_integer(F.get(f, n - 1)).alias("timestamp"))
-    return typed.where((F.col("_n") >= 4) & F.col("user_id").isNotNull() & F.col("movie_id").isNotNull()
-                       & F.col("timestamp").isNotNull()).drop("_n")
+    typed = with_fields_once(lines, {
+        "_n": n, "user_id": as_integer(F.get(f, 0), "int"), "movie_id": as_integer(F.get(f, 1), "int"),
+        "tag": F.trim(F.replace(F.array_join(middle, ""), F.lit('"'), F.lit(""))), "timestamp": as_integer(F.get(f, n - 1))})
+    return checked(typed, F.col("_n") >= 4, ["user_id", "movie_id", "timestamp"], F.col("line").endswith(","))
+
+
+def parse_tags(lines: DataFrame) -> DataFrame:
+    return clean_only(tag_fields(lines), TAG_COLUMNS)
 
 
 def clean_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,6 +326,15 @@ def rating_time_cutoff_split(spark: SparkSession, data_dir: str, cutoff: int = 1
     return ratings.select(split.alias("split"), "user_id", "movie_id", "rating", "timestamp")
 
 
+def rating_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct rating with the number and mean of the ratings that its movie and its user had before that second."""
+    ratings = materialize(clean_ratings(spark, data_dir).distinct())
+    for name in ("movie", "user"):
+        history = known_before(ratings, f"{name}_id", "timestamp", "rating")
+        ratings = ratings.join(history.withColumnsRenamed({"known": f"{name}_ratings", "mean": f"{name}_mean"}), [f"{name}_id", "timestamp"])
+    return ratings.select(*RATING_COLUMNS, "movie_ratings", "movie_mean", "user_ratings", "user_mean")
+
+
 # --------------------------------------------------------------------------------------
 # Tags and data quality
 # --------------------------------------------------------------------------------------
@@ -361,7 +397,7 @@ def rating_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     counts); the five one-row results are stacked with ``unionByName``.
     """
     fields = rating_fields(read_rating_lines(spark, data_dir))
-    ratings = fields.where(F.col("_ok"))
+    ratings = fields.where(F.col("reason").isNull())
     movie_ids = clean_movies(spark, data_dir).select("movie_id").distinct()
 
     def check(name: str, df: DataFrame, expr) -> DataFrame:
@@ -371,7 +407,7 @@ def rating_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     line_counts = fields.groupBy("line").agg(F.count(F.lit(1)).alias("c"))
     pair_counts = ratings.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("c"))
     parts = [
-        check("unparsable", fields, F.count(F.when(~F.col("_ok"), 1))),
+        check("unparsable", fields, F.count("reason")),
         check("out_of_range", ratings, F.count(F.when(~F.col("rating").isin(VALID_RATINGS), 1))),
         check("unknown_movie", ratings.join(movie_ids, "movie_id", "left_anti"), F.count(F.lit(1))),
         check("repeated_line", line_counts, F.sum(F.col("c") - 1)),
@@ -413,7 +449,7 @@ def merge_rating_batches(lines: DataFrame, table_path: str, batches: DataFrame |
 
 def parse_ratings_keeping(lines: DataFrame, extra: str) -> DataFrame:
     """Clean ratings that keep the input column ``extra`` (such as the batch id)."""
-    return rating_fields(lines).where(F.col("_ok")).select(extra, "user_id", "movie_id", "rating", "timestamp")
+    return rating_fields(lines).where(F.col("reason").isNull()).select(extra, "user_id", "movie_id", "rating", "timestamp")
 
 
 def read_ratings_table(spark: SparkSession, table_path: str) -> DataFrame:

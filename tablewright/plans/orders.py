@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablewright.functions import timefmt
 from tablewright.operators.transitions import expand, weighted_transitions
 from tablewright.sources.tables import read_table
 
@@ -83,3 +84,35 @@ def order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = reached.groupBy("state").agg(F.count(F.lit(1)).alias("orders"))
     created = F.max(F.when(F.col("state") == "created", F.col("orders"))).over(Window.partitionBy())
     return counts.withColumn("share_of_created", F.col("orders") / created)
+
+
+def fulfilment_times(steps: DataFrame, hours_to_pay: int = 24) -> DataFrame:
+    """When each created order was paid, shipped and delivered, in that order (see :func:`order_fulfilment_times`).
+
+    Steps are first made distinct, so the windows of an order hold each second at most once per state. Every step needs only
+    the time of the one before it, which one more column carries along.
+    """
+    seconds = epoch_of_utc_text(F.col("order_time"))
+    state = F.translate(F.trim(F.col("order_type")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    stages = ["created", "paid", "shipped", "delivered"]
+    timed = (steps.select("order_id", F.array_position(F.array(*map(F.lit, stages)), state).alias("stage"), seconds.alias("at"))
+             .where((F.col("stage") > 0) & F.col("at").isNotNull()).distinct())
+    # At the same second a step comes after the one that it needs.
+    order = Window.partitionBy("order_id").orderBy("at", "stage").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("order_id")
+    last_created = F.max(F.when(F.col("stage") == 1, F.col("at"))).over(order)
+    timed = timed.withColumn("created", F.min(F.when(F.col("stage") == 1, F.col("at"))).over(whole))
+    in_time = (F.col("stage") == 2) & (F.col("at") - last_created <= hours_to_pay * 3600)
+    timed = timed.withColumn("in_time", in_time).withColumn("paid", F.min(F.when(F.col("in_time"), F.col("at"))).over(whole))
+    timed = timed.withColumn("shipped", F.min(F.when((F.col("stage") == 3) & (F.col("at") >= F.col("paid")), F.col("at"))).over(whole))
+    delivered = F.min(F.when((F.col("stage") == 4) & (F.col("at") >= F.col("shipped")), F.col("at")))
+    found = timed.where("created is not null").groupBy("order_id").agg(*(F.first(c).alias(c) for c in ("created", "paid", "shipped")), delivered.alias("delivered"))
+    return found.select("order_id", *(timefmt.datetime_string(F.col(c)).alias(f"{c}_time") for c in stages))
+
+
+def order_fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First creation of every order, its first payment within a day of a creation, and the first shipping and delivery after that.
+
+    A time is null where the step is missing or the one before it is.
+    """
+    return fulfilment_times(read_steps(spark, data_dir))

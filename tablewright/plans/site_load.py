@@ -49,3 +49,20 @@ def peak_concurrent_sessions(spark: SparkSession, data_dir: str, gap_minutes: in
     moment = F.col("day_no") * day_length - F.col("peak.before")
     return peaks.select(timefmt.day_string(moment).alias("day"), F.col("peak.sessions").alias("peak_sessions"),
                         timefmt.time_string(moment).alias("peak_time"))
+
+
+def client_request_bursts(spark: SparkSession, data_dir: str, seconds: int = 60, bucket_seconds: int = 3600) -> DataFrame:
+    """Requests of every client address, the most of them within ``seconds``, and when the first such stretch begins.
+
+    Requests are counted per second first. The windows hold one address for ``bucket_seconds`` and the seconds right after, which
+    are copied from the next bucket, so a busy address is spread over many tasks.
+    """
+    per_second = weblog.timed_lines(weblog.read_access_log(spark, data_dir)).groupBy("ip", "epoch").agg(F.count(F.lit(1)).alias("n"))
+    bucket = F.floor(F.col("epoch") / bucket_seconds)
+    copied = F.pmod("epoch", F.lit(bucket_seconds)) < seconds - 1
+    placed = per_second.select("*", F.explode(F.when(copied, F.array(bucket, bucket - 1)).otherwise(F.array(bucket))).alias("bucket"))
+    within = Window.partitionBy("ip", "bucket").orderBy("epoch").rangeBetween(0, seconds - 1)
+    bursts = placed.withColumn("burst", F.sum("n").over(within)).where(F.col("bucket") == bucket)
+    busiest = F.max(F.struct("burst", (-F.col("epoch")).alias("before")))
+    found = bursts.groupBy("ip").agg(F.sum("n").alias("requests"), busiest.alias("peak"))
+    return found.select("ip", "requests", F.col("peak.burst").alias("peak_requests"), weblog.render_local(-F.col("peak.before")).alias("peak_start"))

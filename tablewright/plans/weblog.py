@@ -100,18 +100,19 @@ def clean_log_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
 # Formatting and cleaning jobs with their outputs
 # --------------------------------------------------------------------------------------
 
-def format_lines(lines: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
-    """Formatted rows ``(datetime, url, traffic, ip)`` of lines with enough tokens and a real time."""
-    offset_secs = timefmt.parse_offset(offset)
+def timed_lines(lines: DataFrame) -> DataFrame:
+    """``(epoch, url, traffic, ip)`` of lines with enough tokens and a real time, ``epoch`` in seconds."""
     toks = with_fields_once(lines.select("line"), {"_t": weblog.tokens(F.col("line"))})
     t = F.col("_t")
     staged = with_fields_once(toks, {
-        "_n": F.size(t), "_epoch": weblog.event_epoch(weblog.raw_time(t)), "url": weblog.referrer_url(t),
+        "_n": F.size(t), "epoch": weblog.event_epoch(weblog.raw_time(t)), "url": weblog.referrer_url(t),
         "traffic": F.get(t, 9), "ip": F.get(t, 0)})
-    local = timefmt.local_seconds(F.col("_epoch"), offset_secs)
-    return (staged.where((F.col("_n") >= weblog.MIN_TOKENS) & F.col("_epoch").isNotNull())
-            .select(timefmt.datetime_string(local).alias("datetime"),
-                    "url", "traffic", "ip"))
+    return staged.where((F.col("_n") >= weblog.MIN_TOKENS) & F.col("epoch").isNotNull()).select("epoch", "url", "traffic", "ip")
+
+
+def format_lines(lines: DataFrame, offset: str = LOCAL_OFFSET) -> DataFrame:
+    """Formatted rows ``(datetime, url, traffic, ip)`` of lines with enough tokens and a real time."""
+    return timed_lines(lines).select(render_local(F.col("epoch"), offset).alias("datetime"), "url", "traffic", "ip")
 
 
 def log_format(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,6 +70,14 @@ def epoch_upserts(table_path: str):
     return write
 
 
+def epochs(spark: SparkSession, table_path: str) -> list[int]:
+    """The epochs stored so far in a table of :func:`epoch_upserts`, which need not exist yet."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    return sorted(int(name.split("=")[1]) for name in names if name.startswith(f"{EPOCH_COL}="))
+
+
 def read_epoch_upserts(spark: SparkSession, table_path: str, schema: str, keys: list[str],
                        values: list[str]) -> DataFrame:
     """The current value of every key: its row from the latest epoch that updated it."""
