@@ -147,3 +147,20 @@ LOGIN_RETENTION_SQL = f"""WITH {SUCCESS_DAYS_CTE}
 SELECT first_day, CAST(day - first_day AS INTEGER) AS days_later, new_users, count(*) AS active_users, count(*) / new_users AS retention
 FROM days JOIN firsts USING (user_id) JOIN sizes USING (first_day) GROUP BY first_day, day, new_users
 """
+
+ORDER_FULFILMENT_TIMES_SQL = r"""
+WITH steps AS (
+  SELECT order_id, order_time AS time, lower(trim(order_type, ' ')) AS state, epoch(TRY_CAST(order_time AS TIMESTAMP)) AS s FROM order_steps
+  WHERE regexp_full_match(order_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') AND TRY_CAST(order_time AS TIMESTAMP) IS NOT NULL
+), created AS (SELECT order_id, min(time) AS created_time FROM steps WHERE state = 'created' GROUP BY order_id
+), paid AS (
+  SELECT p.order_id, min(p.time) AS paid_time FROM steps p JOIN steps c ON c.order_id = p.order_id AND c.state = 'created' AND p.s - c.s BETWEEN 0 AND 86400
+  WHERE p.state = 'paid' GROUP BY p.order_id
+), shipped AS (
+  SELECT order_id, min(time) AS shipped_time FROM steps JOIN paid USING (order_id) WHERE state = 'shipped' AND time >= paid_time GROUP BY order_id
+), delivered AS (
+  SELECT order_id, min(time) AS delivered_time FROM steps JOIN shipped USING (order_id) WHERE state = 'delivered' AND time >= shipped_time GROUP BY order_id
+)
+SELECT order_id, created_time, paid_time, shipped_time, delivered_time
+FROM created LEFT JOIN paid USING (order_id) LEFT JOIN shipped USING (order_id) LEFT JOIN delivered USING (order_id)
+"""

@@ -219,3 +219,30 @@ SELECT strftime(a.m, '%Y-%m') AS month, CAST(row_number() OVER (PARTITION BY a.m
        a.tag, a.uses, a.users, a.uses - coalesce(b.uses, 0) AS change
 FROM months a LEFT JOIN months b ON a.tag = b.tag AND b.m = a.m - INTERVAL 1 MONTH
 """
+
+RATING_HISTORY_FEATURES_SQL = f"""WITH {CLEAN_CTE}, once AS (SELECT DISTINCT * FROM ratings)
+SELECT user_id, movie_id, rating, timestamp, count(*) OVER m AS movie_ratings, avg(rating) OVER m AS movie_mean,
+       count(*) OVER u AS user_ratings, avg(rating) OVER u AS user_mean
+FROM once WINDOW m AS (PARTITION BY movie_id ORDER BY timestamp RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                 u AS (PARTITION BY user_id ORDER BY timestamp RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
+# Lines by export and first fault: how many fields a line has, and whether those that count convert.
+MOVIE_LOAD_SQL = f"""
+WITH checked AS (
+  SELECT 'links' AS export, ends_with(line, ',') AS open_end, len(f) = 3 AS right_count,
+         {_int('f[1]')} IS NOT NULL AND {_int('f[2]')} IS NOT NULL AND {_int('f[3]')} IS NOT NULL AS converts
+  FROM (SELECT line, string_split(line, ',') AS f FROM link_lines)
+  UNION ALL SELECT 'movies', false, len(f) >= 3, {_int('f[1]', 'INTEGER')} IS NOT NULL
+  FROM (SELECT regexp_extract_all(line, {CSV_FIELD}, 1) AS f FROM movie_lines)
+  UNION ALL SELECT 'ratings', false, len(f) = 4,
+         {_int('f[1]', 'INTEGER')} IS NOT NULL AND {_int('f[2]', 'INTEGER')} IS NOT NULL AND {_dec('f[3]')} IS NOT NULL AND {_int('f[4]')} IS NOT NULL
+  FROM (SELECT string_split(line, ',') AS f FROM rating_lines)
+  UNION ALL SELECT 'tags', ends_with(line, ','), len(f) >= 4,
+         {_int('f[1]', 'INTEGER')} IS NOT NULL AND {_int('f[2]', 'INTEGER')} IS NOT NULL AND {_int('f[len(f)]')} IS NOT NULL
+  FROM (SELECT line, string_split(line, ',') AS f FROM tag_lines)
+)
+SELECT export, CASE WHEN open_end THEN 'trailing_comma' WHEN NOT right_count THEN 'field_count' WHEN NOT converts THEN 'bad_value' ELSE 'clean' END AS outcome,
+       count(*) AS lines
+FROM checked GROUP BY ALL
+"""

@@ -240,3 +240,23 @@ COURSE_GROWTH_SQL = PARSED_LOG_CTE + """
 SELECT CAST(row_number() OVER (ORDER BY visits - prev_visits DESC, course_type, course_id) AS INTEGER) AS position,
        course_type, course_id, visits, prev_visits, visits - prev_visits AS change FROM weeks
 """
+
+# Each version holds the loads up to its last file day; the last one holds everything.
+LOG_VERSIONS_SQL = PARSED_LOG_CTE + r"""
+, loads AS (
+  SELECT *, regexp_extract(source_file, '([0-9]{8})\.log$', 1) AS file_day FROM clean
+), limits AS (
+  SELECT * FROM (VALUES (1, '20240307'), (2, '20240314'), (3, '20240321'), (4, '20240328'), (5, NULL)) v(version, last)
+)
+SELECT version, day, count(*) AS visits, sum(traffic) AS total_traffic
+FROM loads JOIN limits ON last IS NULL OR (file_day <> '' AND file_day <= last) GROUP BY version, day
+"""
+
+CLIENT_REQUEST_BURSTS_SQL = PARSED_LOG_CTE + """
+, requests AS (SELECT ip, ep FROM stage2 WHERE n >= 11 AND ep IS NOT NULL), bursts AS (
+  SELECT ip, ep, count(*) OVER (PARTITION BY ip ORDER BY ep RANGE BETWEEN CURRENT ROW AND 59 FOLLOWING) AS burst,
+         count(*) OVER (PARTITION BY ip) AS requests FROM requests
+)
+SELECT ip, requests, burst AS peak_requests, strftime(make_timestamp((ep + 28800) * 1000000), '%Y-%m-%d %H:%M:%S') AS peak_start
+FROM bursts QUALIFY row_number() OVER (PARTITION BY ip ORDER BY burst DESC, ep) = 1
+"""
