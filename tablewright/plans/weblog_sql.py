@@ -260,3 +260,12 @@ CLIENT_REQUEST_BURSTS_SQL = PARSED_LOG_CTE + """
 SELECT ip, requests, burst AS peak_requests, strftime(make_timestamp((ep + 28800) * 1000000), '%Y-%m-%d %H:%M:%S') AS peak_start
 FROM bursts QUALIFY row_number() OVER (PARTITION BY ip ORDER BY burst DESC, ep) = 1
 """
+
+# Lines without a file day come last. Late ones are left out, and the others cut into sessions.
+LIVE_VISITOR_SESSIONS_SQL = VISITOR_SESSIONS_SQL.replace("FROM clean", "FROM in_time").replace(PARSED_LOG_CTE, PARSED_LOG_CTE + r"""
+, dated AS (
+  SELECT *, coalesce(nullif(regexp_extract(source_file, '([0-9]{8})\.log$', 1), ''), '~') AS file_day FROM clean
+), file_days AS (
+  SELECT file_day, max(max(epoch)) OVER (ORDER BY file_day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 86400 AS oldest FROM dated GROUP BY file_day
+), in_time AS (SELECT dated.* FROM dated JOIN file_days USING (file_day) WHERE oldest IS NULL OR epoch >= oldest)
+""")
