@@ -24,6 +24,8 @@ from tablewright.llm.scratch import Scratch
 
 #: Turns and characters after which a chunk ends.
 CHUNK_TURNS, CHUNK_CHARS = 2000, 1 << 20
+#: Short conversations that a task takes or puts out together.
+TOGETHER = 64
 #: Costs of edits: delete a turn, give it another role, insert an empty one; a kept text that breaks off costs CUT_SHORT.
 DELETE, REROLE, INSERT, CUT_SHORT = 3, 2, 2, 1
 
@@ -39,6 +41,9 @@ BLANK, REPEATED, BROKEN = 1, 2, 3
 LONGS = pa.list_(pa.int64())
 
 CHUNK = "conv_id long, part int, chunk int, roles array<string>, texts array<string>, faults array<int>, copies array<long>, behind array<long>, begin array<long>, costs binary"
+CHUNK_KINDS = [pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.string()), pa.list_(pa.string()), pa.list_(pa.int32()), *[LONGS] * 3, pa.binary()]
+DIGEST = "conv_id long, blank long, duplicate long, truncated long, illegal long, cost long, audit string, repaired_sha256 string"
+DIGEST_KINDS = [pa.int64()] * 6 + [pa.string()] * 2
 REPAIRED = "conv_id long, part int, chunk int, edits string, cost long, roles array<string>, texts array<string>, blank long, duplicate long, truncated long, illegal long, first string, last string"
 
 
@@ -99,6 +104,11 @@ def trace(roles: list[str], faults: list[int], copies: list[int], costs: list[li
         yield "I", len(roles), state
 
 
+def _batch(rows: list[tuple], schema: str, kinds: list[pa.DataType]) -> pa.RecordBatch:
+    """Rows with the column names of ``schema``."""
+    return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(zip(*rows), kinds)], names=[x.split()[0] for x in schema.split(", ")])
+
+
 def _turns(rows: DataFrame) -> DataFrame:
     """Distinct turns with their copies and first fault; of equal texts in one role, all but the first are repeated."""
     text, role = F.coalesce("text", F.lit("")), F.coalesce("role", F.lit(""))
@@ -115,25 +125,27 @@ def _chunks(turns: DataFrame, chunk_turns: int) -> DataFrame:
     All turns are dealt out in order, so a long conversation spans several tasks.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, number, chars, held, conversation = TaskContext.get().partitionId(), 0, 0, [], None
+        part, number, chars, held, conversation, ready = TaskContext.get().partitionId(), 0, 0, [], None, []
 
-        def done() -> pa.RecordBatch:
+        def done() -> tuple:
             roles, texts, copies, faults = map(list, zip(*held))
             costs = backward(roles, faults, copies, END)
-            values = conversation, part, number, roles, texts, faults, copies, END, costs[0].tolist(), costs.tobytes()
-            kinds = pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.string()), pa.list_(pa.string()), pa.list_(pa.int32()), *[LONGS] * 3, pa.binary()
-            return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], names=[x.split()[0] for x in CHUNK.split(", ")])
+            return conversation, part, number, roles, texts, faults, copies, END, costs[0].tolist(), costs.tobytes()
 
         for batch in batches:
             for conv, *turn in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text", "copies", "fault"))):
                 if held and (conv != conversation or len(held) >= chunk_turns or chars > CHUNK_CHARS):
-                    yield done()
-                    number, chars, held = number + 1, 0, []
+                    ready.append(done())
+                    number, held = number + 1, []
+                    if len(ready) >= TOGETHER or chars > CHUNK_CHARS:
+                        yield _batch(ready, CHUNK, CHUNK_KINDS)
+                        ready = []
+                    chars = 0
                 conversation = conv
                 held.append(turn)
                 chars += len(turn[1])
         if held:
-            yield done()
+            yield _batch([*ready, done()], CHUNK, CHUNK_KINDS)
 
     order = ["conv_id", "turn", "role", "text"]
     return turns.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pack, CHUNK)
@@ -143,8 +155,8 @@ def _mapped(function, columns: list[str], kinds: dict[str, pa.DataType]):
     """A function of one row's values, returning the values of new columns, for all rows of a task. ``columns`` pass through."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 64):
-                part = batch.slice(at, 64)
+            for at in range(0, len(batch), TOGETHER):
+                part = batch.slice(at, TOGETHER)
                 new = zip(*(function(row) for row in part.to_pylist()))
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in columns), *(pa.array(v, k) for v, k in zip(new, kinds.values()))], names=[*columns, *kinds])
     return run
@@ -251,33 +263,32 @@ def repair_digests(rows: DataFrame, conversations: DataFrame) -> DataFrame:
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict = {}
-
-        def done() -> pa.RecordBatch:
-            values = [total["conv_id"], *(total[c] for c in counts), "".join(total["edits"]), total["said"].hexdigest()]
-            return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, [pa.int64()] * 6 + [pa.string()] * 2)], names=["conv_id", *counts, "audit", "repaired_sha256"])
-
-        for batch in batches:
-            for i in range(len(batch)):
-                row = batch.slice(i, 1).to_pylist()[0]
-                if total and row["conv_id"] != total["conv_id"]:
-                    yield done()
-                    total = {}
-                if not total:
-                    total = {"conv_id": row["conv_id"], "edits": [], "said": hashlib.sha256(), "turns": 0, "last": None, **dict.fromkeys(counts, 0)}
-                for name in counts:
-                    total[name] += row[name]
-                total["illegal"] += total["last"] is not None and total["last"] + row["first"] not in {"su", "ua", "au"}
-                total["last"] = row["last"]
-                total["edits"].append(row["edits"])
-                for role, text in zip(row["roles"], row["texts"]):
-                    total["said"].update(f"{chr(10) * (total['turns'] > 0)}{role}:{text}".encode())
-                    total["turns"] += 1
+        ready: list[tuple] = []
+        done = lambda: (total["conv_id"], *(total[c] for c in counts), "".join(total["edits"]), total["said"].hexdigest())
+        rows = (row for batch in batches for at in range(0, len(batch), TOGETHER) for row in batch.slice(at, TOGETHER).to_pylist())
+        for row in rows:
+            if total and row["conv_id"] != total["conv_id"]:
+                ready.append(done())
+                total = {}
+                if len(ready) >= TOGETHER:
+                    yield _batch(ready, DIGEST, DIGEST_KINDS)
+                    ready = []
+            if not total:
+                total = {"conv_id": row["conv_id"], "edits": [], "said": hashlib.sha256(), "turns": 0, "last": None, **dict.fromkeys(counts, 0)}
+            for name in counts:
+                total[name] += row[name]
+            total["illegal"] += total["last"] is not None and total["last"] + row["first"] not in {"su", "ua", "au"}
+            total["last"] = row["last"]
+            total["edits"].append(row["edits"])
+            for role, text in zip(row["roles"], row["texts"]):
+                total["said"].update(f"{chr(10) * (total['turns'] > 0)}{role}:{text}".encode())
+                total["turns"] += 1
         if total:
-            yield done()
+            yield _batch([*ready, done()], DIGEST, DIGEST_KINDS)
 
     order = ["conv_id", "part", "chunk"]
     repaired = repair_conversations(rows).repartition("conv_id").sortWithinPartitions(*order)
-    found = repaired.mapInArrow(digest, ", ".join(["conv_id long", *(f"{c} long" for c in counts), "audit string", "repaired_sha256 string"]))
+    found = repaired.mapInArrow(digest, DIGEST)
     gaps = rows.groupBy("conv_id").agg((F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn")).alias("gaps"))
     ids = conversations.select(F.col("conv_id").alias("id")).distinct()
     joined = ids.join(found, F.col("id").eqNullSafe(found["conv_id"]), "left").drop("conv_id").join(gaps, F.col("id").eqNullSafe(gaps["conv_id"]), "left").drop("conv_id")
