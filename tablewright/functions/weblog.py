@@ -38,10 +38,10 @@ def raw_time(toks: Column) -> Column:
     return F.translate(F.concat_ws(" ", F.get(toks, 3), F.get(toks, 4)), "[]", "")
 
 
-def event_epoch(time_text: Column) -> Column:
-    """Epoch seconds of a well-formed time, null for anything that is not a real instant."""
-    parsed = F.try_to_timestamp(time_text, F.lit(TIME_PATTERN))
-    return F.when(time_text.rlike(TIME_SHAPE), F.unix_seconds(parsed))
+def event_epoch(time_text: Column, time_format: str = TIME_PATTERN) -> Column:
+    """Epoch seconds of a time written in ``time_format``, null for anything that is not a real instant."""
+    seconds = F.unix_seconds(F.try_to_timestamp(time_text, F.lit(time_format)))
+    return F.when(time_text.rlike(TIME_SHAPE), seconds) if time_format == TIME_PATTERN else seconds
 
 
 def referrer_url(toks: Column) -> Column:

@@ -21,18 +21,29 @@ def best_per_group(df: DataFrame, group: str, score: str, tie: str, keep: Sequen
     return picked.select(group, *[F.col(f"_best.{c}").alias(c) for c in keep if c != group])
 
 
-def top_k_with_gap(df: DataFrame, group: str, score: str, tie: str, k: int) -> DataFrame:
+def top_k_with_gap(df: DataFrame, group: str, score: str, tie: str, k: int, ties: str = "row_number") -> DataFrame:
     """The first ``k`` rows of each group by ``score`` descending, then ``tie`` ascending, with
     ``row_no``, ``score_rank`` (1 + rows with a strictly higher score) and ``gap`` (score minus
     the previous kept score; the first row's own score).
 
-    The cut is a ``row_number`` filter, which Spark plans as a ``WindowGroupLimit`` that keeps
-    ``k`` rows per group inside each task before the shuffle. Rank and gap are computed after
-    the cut on at most ``k`` rows per group: every row with a higher score than a kept row is
+    ``ties`` says what counts up to ``k``: rows (``row_number``), places that equal scores share (``rank``: a tie
+    for the last place keeps all its rows), or distinct scores (``dense_rank``).
+
+    The cut is a filter on a ranking, which Spark plans as a ``WindowGroupLimit`` that keeps
+    ``k`` places per group inside each task before the shuffle. Rank and gap are computed after
+    the cut on the kept rows: every row with a higher score than a kept row is
     itself kept, so the rank is unchanged by the cut.
     """
-    cut_w = Window.partitionBy(group).orderBy(F.col(score).desc(), F.col(tie).asc())
-    kept = df.withColumn("row_no", F.row_number().over(cut_w)).where(F.col("row_no") <= k)
+    places = {"row_number": F.row_number, "rank": F.rank, "dense_rank": F.dense_rank}
+    if ties not in places:
+        raise ValueError(f"ties must be one of {', '.join(places)}")
+    row_w = Window.partitionBy(group).orderBy(F.col(score).desc(), F.col(tie).asc())
+    if ties != "row_number":
+        shared = Window.partitionBy(group).orderBy(F.col(score).desc())
+        df = df.withColumn("_place", places[ties]().over(shared)).where(F.col("_place") <= k).drop("_place")
+    kept = df.withColumn("row_no", F.row_number().over(row_w))
+    if ties == "row_number":
+        kept = kept.where(F.col("row_no") <= k)
     w = Window.partitionBy(group).orderBy("row_no")
     rank_w = Window.partitionBy(group).orderBy(F.col(score).desc())
     return (kept.withColumn("score_rank", F.rank().over(rank_w))

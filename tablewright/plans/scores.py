@@ -22,17 +22,19 @@ def best_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_union(spark: SparkSession, data_dir: str, sex_a: str = "0", min_a: int = 80, sex_b: str = "1",
-                 min_b: int = 70, score: str = "chinese_score") -> DataFrame:
+                 min_b: int = 70, score: str = "chinese_score", score_b: str | None = None) -> DataFrame:
     """Sex ``sex_a`` scoring above ``min_a`` together with sex ``sex_b`` above ``min_b``, without
-    duplicates. The two cohorts are one ORed filter over a single scan, then a distinct."""
+    duplicates. The two cohorts are one ORed filter over a single scan, then a distinct.
+
+    ``score`` is returned and decides for both cohorts, unless ``score_b`` names another one for the second."""
     scores = read_table(spark, data_dir, "exam_scores")
-    keep = (((F.col("sex") == sex_a) & (F.col(score) > min_a)) | ((F.col("sex") == sex_b) & (F.col(score) > min_b)))
+    keep = (((F.col("sex") == sex_a) & (F.col(score) > min_a)) | ((F.col("sex") == sex_b) & (F.col(score_b or score) > min_b)))
     return scores.where(keep).select("student_id", "sex", score).distinct()
 
 
-def top_k_with_gap(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+def top_k_with_gap(spark: SparkSession, data_dir: str, k: int = 3, ties: str = "row_number") -> DataFrame:
     scores = read_scores(spark, data_dir).where(F.col("math_score").isNotNull())
-    return ranking.top_k_with_gap(scores, "class_id", "math_score", "student_id", k).select(
+    return ranking.top_k_with_gap(scores, "class_id", "math_score", "student_id", k, ties).select(
         "class_id", "row_no", "student_id", "math_score", "score_rank", "gap")
 
 

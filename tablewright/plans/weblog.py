@@ -27,13 +27,16 @@ LOCAL_OFFSET = "+08:00"
 
 
 def parse_access_log(lines: DataFrame, offset: str = LOCAL_OFFSET, city: str = weblog.DEFAULT_CITY,
-                     line_col: str = "line") -> DataFrame:
+                     line_col: str = "line", time_format: str = weblog.TIME_PATTERN, strict: bool = False) -> DataFrame:
     """Parse raw lines into the clean columns plus ``reason``, null for a clean line.
 
     Other input columns (such as ``source_file``) pass through. ``reason`` names the first
     failed check: ``short_line`` (fewer than 11 tokens), ``bad_time`` (tokens 3-4 are not a
     real ``dd/MM/yyyy:HH:mm:ss`` instant with a numeric offset), ``bad_bytes`` (token 9 is not
     digits only) or ``bad_url`` (the referrer lacks a type and an all-digit id).
+
+    ``time_format`` is the datetime pattern of tokens 3-4, with an offset: ``dd/MMM/yyyy:HH:mm:ss Z`` for logs that
+    name the month. With ``strict`` the job fails at the first line that is not clean, and names line and reason.
     """
     offset_secs = timefmt.parse_offset(offset)
     passthrough = [c for c in lines.columns if c != line_col]
@@ -45,7 +48,7 @@ def parse_access_log(lines: DataFrame, offset: str = LOCAL_OFFSET, city: str = w
     fields = with_fields_once(toks, {
         "_n": F.size(t),
         "ip": F.get(t, 0),
-        "_epoch": weblog.event_epoch(weblog.raw_time(t)),
+        "_epoch": weblog.event_epoch(weblog.raw_time(t), time_format),
         "traffic": weblog.digits_to_long(F.get(t, 9)),
         "url": url,
         "course_type": F.get(parts, 2),
@@ -56,6 +59,8 @@ def parse_access_log(lines: DataFrame, offset: str = LOCAL_OFFSET, city: str = w
               .when(F.col("_epoch").isNull(), F.lit("bad_time"))
               .when(F.col("traffic").isNull(), F.lit("bad_bytes"))
               .when(F.col("course_type").isNull() | F.col("course_id").isNull(), F.lit("bad_url")))
+    if strict:
+        reason = F.when(reason.isNotNull(), F.raise_error(F.concat(reason, F.lit(": "), F.coalesce("line", F.lit("null")))).cast("string"))
     return fields.select(
         "line", *passthrough,
         "url", "course_type", "course_id", "traffic", "ip",

@@ -13,6 +13,8 @@ from tablewright.streaming import runner
 LINE_SCHEMA = "line string"
 LOGIN_SCHEMA = "user_id bigint, dt string, login_status string"
 RATINGS_SCHEMA = "user_id int, movie_id int, rating double, timestamp bigint"
+#: Schema, keys and values of the table of rating counts.
+COUNTS = ("movie_id int, rating_count bigint", ["movie_id"], ["rating_count"])
 
 
 def start_rating_ingest(spark: SparkSession, source, ratings_path: str, checkpoint: str,
@@ -35,13 +37,13 @@ def start_live_rating_counts(spark: SparkSession, source, table: str, checkpoint
     """Running rating count per movie, kept in the query's state and stored per epoch."""
     ratings = movies.parse_ratings(runner.read_stream(spark, source, LINE_SCHEMA, max_files_per_trigger))
     counts = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("rating_count"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(runner.epoch_upserts(table))
+    writer = counts.writeStream.outputMode("update").foreachBatch(runner.keyed_upserts(table, *COUNTS))
     return runner.start(writer, checkpoint, available_now)
 
 
 def read_popular_movies(spark: SparkSession, table: str, titles: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` most-rated catalogued movies from the live counts."""
-    counts = runner.read_epoch_upserts(spark, table, "movie_id int, rating_count bigint", ["movie_id"], ["rating_count"])
+    counts = runner.read_epoch_upserts(spark, table, *COUNTS)
     order = [F.col("rating_count").desc(), F.col("movie_id").asc(), F.col("title").asc()]
     top = counts.join(titles, "movie_id").orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "movie_id", "title", "rating_count")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tablewright.sinks import versions
 from tablewright.sinks.keyed import latest_per_key
 from tablewright.sources.text import with_file_names
 
@@ -70,6 +71,27 @@ def epoch_upserts(table_path: str):
     return write
 
 
+def keyed_upserts(table_path: str, schema: str, keys: list[str], values: list[str], compact_every: int = 100):
+    """:func:`epoch_upserts` for a table that is read by key, with all keys put together every so many batches.
+
+    The current value of every key is then published as a version beside the epochs, and readers take it and the epochs
+    after it. So a read opens at most ``compact_every`` epochs, however long the stream has run. A batch that runs again
+    after a stop finds its version published, or publishes the same one.
+    """
+    store = epoch_upserts(table_path)
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        store(batch, epoch_id)
+        if (epoch_id + 1) % compact_every == 0:
+            versions.publish(read_epoch_upserts(batch.sparkSession, table_path, schema, keys, values), _compacted(table_path), epoch_id)
+
+    return write
+
+
+def _compacted(table_path: str) -> str:
+    return f"{table_path}/_compacted"  # readers of the folder skip such names
+
+
 def epochs(spark: SparkSession, table_path: str) -> list[int]:
     """The epochs stored so far in a table of :func:`epoch_upserts`, which need not exist yet."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path)
@@ -81,5 +103,12 @@ def epochs(spark: SparkSession, table_path: str) -> list[int]:
 def read_epoch_upserts(spark: SparkSession, table_path: str, schema: str, keys: list[str],
                        values: list[str]) -> DataFrame:
     """The current value of every key: its row from the latest epoch that updated it."""
-    stored = spark.read.schema(f"{schema}, {EPOCH_COL} long").parquet(table_path)
+    columns = f"{schema}, {EPOCH_COL} long"
+    whole = versions.versions(spark, _compacted(table_path))
+    last = whole[-1] if whole else -1
+    later = [f"{table_path}/{EPOCH_COL}={epoch}" for epoch in epochs(spark, table_path) if epoch > last]
+    stored = spark.read.schema(columns).option("basePath", table_path).parquet(*later) if later else spark.createDataFrame([], columns)
+    if whole:
+        before = versions.read_version(spark, _compacted(table_path), schema, last)
+        stored = stored.unionByName(before.withColumn(EPOCH_COL, F.lit(last).cast("long")))
     return latest_per_key(stored, keys, [EPOCH_COL], values)

@@ -11,8 +11,11 @@ from tablewright.session import work_dir
 from tablewright.streaming import runner
 
 LOG_SCHEMA = "line string, source_file string"
-TOTALS_SCHEMA = "day string, course_type string, course_id bigint, visits bigint, total_traffic bigint"
-HOURLY_SCHEMA = "window_start string, course_type string, course_id bigint, visits bigint"
+# Schema, keys and values of the live tables.
+TOTALS = ("day string, course_type string, course_id bigint, visits bigint, total_traffic bigint",
+          ["day", "course_type", "course_id"], ["visits", "total_traffic"])
+HOURLY = ("window_start string, course_type string, course_id bigint, visits bigint",
+          ["window_start", "course_type", "course_id"], ["visits"])
 
 
 def clean_stream(spark: SparkSession, source, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -42,20 +45,19 @@ def log_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def start_live_course_traffic(spark: SparkSession, source, table: str, checkpoint: str,
-                              available_now: bool = True, max_files_per_trigger: int | None = None):
+                              available_now: bool = True, max_files_per_trigger: int | None = None, compact_every: int = 100):
     """Running visits and bytes per ``(day, course_type, course_id)``.
 
     The totals live in the query's state store; each batch emits only the keys it changed
-    (update mode), stored per epoch by :func:`runner.epoch_upserts`.
+    (update mode), stored per epoch and put together by :func:`runner.keyed_upserts`.
     """
     totals = weblog.course_totals(weblog.clean_rows(clean_stream(spark, source, max_files_per_trigger)))
-    writer = totals.writeStream.outputMode("update").foreachBatch(runner.epoch_upserts(table))
+    writer = totals.writeStream.outputMode("update").foreachBatch(runner.keyed_upserts(table, *TOTALS, compact_every))
     return runner.start(writer, checkpoint, available_now)
 
 
 def read_live_course_traffic(spark: SparkSession, table: str) -> DataFrame:
-    return runner.read_epoch_upserts(spark, table, TOTALS_SCHEMA, ["day", "course_type", "course_id"],
-                                     ["visits", "total_traffic"])
+    return runner.read_epoch_upserts(spark, table, *TOTALS)
 
 
 def live_course_traffic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -83,13 +85,12 @@ def start_live_hourly_course_visits(spark: SparkSession, source, table: str, che
                                     available_now: bool = True, max_files_per_trigger: int | None = None):
     parsed = clean_stream(spark, source, max_files_per_trigger)
     counts = hourly_visits(parsed.where(F.col("reason").isNull()).select(*weblog.CLEAN_COLUMNS, "epoch"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(runner.epoch_upserts(table))
+    writer = counts.writeStream.outputMode("update").foreachBatch(runner.keyed_upserts(table, *HOURLY))
     return runner.start(writer, checkpoint, available_now)
 
 
 def read_live_hourly_course_visits(spark: SparkSession, table: str) -> DataFrame:
-    return runner.read_epoch_upserts(spark, table, HOURLY_SCHEMA, ["window_start", "course_type", "course_id"],
-                                     ["visits"])
+    return runner.read_epoch_upserts(spark, table, *HOURLY)
 
 
 def live_hourly_course_visits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from tablewright.operators.intervals import disjoint_segments, lookup_segment
 from tablewright.operators.ranking import rank_variants, top_k_with_gap
 from tablewright.operators.runs import day_runs_summary, label_day_runs
 from tablewright.operators.sessions import assign_sessions
-from tablewright.plans import geo, movies, weblog
+from tablewright.plans import geo, movies, scores, weblog
 
 # A made-up access-log line for these tests; the fields are filled in per case.
 LINE = ('192.0.2.7 - - [{t}] "POST /api/ping HTTP/1.1" 200 {b} "{u}" "Mozilla/5.0 (X11; Linux)" uid=1')
@@ -64,6 +64,27 @@ def test_other_offset_renders_at_chosen_zone(spark):
     assert (r.day, r.time) == ("2020-02-02", "16:05:00")
 
 
+def test_log_that_names_the_month(spark):
+    df = spark.createDataFrame([(LINE.format(t=t, b=1, u="http://a/code/1"),) for t in ("05/Mar/2024:17:30:51 +0800", "05/03/2024:17:30:51 +0800")], "line string")
+    rows = weblog.parse_access_log(df, time_format="dd/MMM/yyyy:HH:mm:ss Z").collect()
+    assert [(r.day, r.time, r.reason) for r in rows] == [("2024-03-05", "17:30:51", None), (None, None, "bad_time")]
+
+
+def test_strict_parse_fails_at_a_bad_line(spark):
+    good, bad = (LINE.format(t="19/07/2024:14:25:36 +0800", b=b, u="http://a/code/1") for b in (7, "x"))
+    parse_strictly = lambda *lines: weblog.clean_rows(weblog.parse_access_log(spark.createDataFrame([(x,) for x in lines], "line string"), strict=True))
+    assert [r.traffic for r in parse_strictly(good).collect()] == [7]
+    with pytest.raises(Exception, match="bad_bytes: 192.0.2.7"):
+        parse_strictly(good, bad).collect()
+
+
+def test_cohorts_by_different_scores(spark, tmp_path):
+    rows = [("a", "0", 81, 10), ("b", "0", 80, 99), ("c", "1", 10, 71), ("d", "1", 99, 70), ("c", "1", 10, 71)]
+    spark.createDataFrame(rows, "student_id string, sex string, chinese_score int, math_score int").write.parquet(f"{tmp_path}/exam_scores.parquet")
+    pick = lambda **options: sorted(r.student_id for r in scores.cohort_union(spark, str(tmp_path), **options).collect())
+    assert pick() == ["a", "d"] and pick(score_b="math_score") == ["a", "c"]
+
+
 def test_movie_lines(spark):
     links = spark.createDataFrame([("1,0012345,77",), ("2,0054321,",), ("movieId,imdbId,tmdbId",), ("3,1,2,4",)], "line string")
     assert [tuple(r) for r in movies.parse_links(links).collect()] == [(1, 12345, 77)]
@@ -143,6 +164,9 @@ def test_top_k_ties_and_ranks(spark):
     top = top_k_with_gap(df, "class_id", "score", "student_id", 3).orderBy("row_no").collect()
     assert [(r.student_id, r.row_no, r.score_rank, r.gap) for r in top] == [("a", 1, 1, 90), ("b", 2, 2, -10),
                                                                              ("d", 3, 3, -10)]
+    tied = lambda k, ties: [(r.student_id, r.row_no, r.score_rank) for r in top_k_with_gap(df, "class_id", "score", "student_id", k, ties).orderBy("row_no").collect()]
+    assert tied(3, "rank") == tied(3, "dense_rank") == [("a", 1, 1), ("b", 2, 2), ("d", 3, 3), ("e", 4, 3)]
+    assert tied(2, "rank") == [("a", 1, 1), ("b", 2, 2)]
     ranks = rank_variants(df, "class_id", "score", "student_id").orderBy("row_no").collect()
     assert [(r.row_no, r.score_rank, r.dense_rank) for r in ranks] == [(1, 1, 1), (2, 2, 2), (3, 3, 3), (4, 3, 3)]
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from support import assert_same_rows, data_root, duck, rows_of_duck, rows_of_spark
 from tablewright.plans import activity_sql, movies_sql, weblog, weblog_sql
+from tablewright.sinks import versions
 from tablewright.streaming import activity_stream, runner, weblog_stream
 
 
@@ -62,6 +63,22 @@ def test_live_course_traffic_restart(spark, folders):
     assert_same_rows(got, rows_of_duck(duck(data_dir), weblog_sql.COURSE_DAILY_TOTALS_SQL), "live totals")
 
 
+def test_live_totals_are_put_together_and_stay_right(spark, folders):
+    data_dir = f"{data_root()}/odd"
+    staging = land_in_parts(spark, data_dir, "access_log", 5)
+    landing, table = f"{folders}/landing", f"{folders}/t"
+    want = duck(data_dir)
+    for part in range(5):
+        arrive(spark, staging, landing, part)
+        runner.run_to_end(weblog_stream.start_live_course_traffic(spark, landing, table, f"{folders}/c", compact_every=2))
+    whole = versions.versions(spark, f"{table}/_compacted")
+    assert len(whole) >= 2 and all(v % 2 for v in whole)
+    read = weblog_stream.read_live_course_traffic(spark, table)
+    opened = {f.split("epoch_id=")[1].split("/")[0] for f in read.inputFiles() if "epoch_id=" in f}
+    assert all(int(epoch) > whole[-1] for epoch in opened)
+    assert_same_rows(rows_of_spark(read), rows_of_duck(want, weblog_sql.COURSE_DAILY_TOTALS_SQL), "compacted totals")
+
+
 HOURLY_SQL = weblog_sql.LIVE_HOURLY_COURSE_VISITS_SQL
 
 
