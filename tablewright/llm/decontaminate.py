@@ -6,23 +6,26 @@ longest match that ends there, and a match as long as a window (``window`` conse
 words, or a whole shorter item) marks its words as hit.
 
 The items are dealt into blocks of bounded size. Each block is one automaton, built once and
-broadcast, and all documents stream past it in place: no document is shuffled, and every row is
-handled by itself, so repeated ids and hot sources need no special care.
+broadcast. One block suffices for small benchmarks: all documents stream past it in place. For
+larger ones the documents are read once, to cut out the stretches whose neighbouring words are
+neighbours in some item as well, and only these stream past every automaton. Every row is handled
+by itself, so repeated ids and hot sources need no special care.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.llm.bits import FILTER_BITS, bit_table, has_bit
 from tablewright.llm.edits import replace_spans
+from tablewright.llm.scratch import Scratch
 from tablewright.llm.words import ALPHANUMERIC, mix, words_of
-from tablewright.session import materialize
 from tablewright.sources.tables import read_table
 
 #: Bytes of item text in one automaton.
@@ -30,6 +33,9 @@ BLOCK_BYTES = 1 << 20
 
 #: Hit passages: first and last word, and code points (end exclusive), in text order and disjoint.
 HITS = T.ArrayType(T.StructType([T.StructField(c, T.LongType()) for c in ("first", "last", "start", "end")]))
+ARROW_HITS = pa.list_(pa.struct([(f.name, pa.int64()) for f in HITS.elementType.fields]))
+#: The columns that a search adds.
+ADDED = {"overlap_words": T.LongType(), "overlap_hits": HITS, "overlap_items": T.ArrayType(T.StringType())}
 
 
 class ItemAutomaton:
@@ -94,23 +100,14 @@ class ItemAutomaton:
         return state
 
     def stretches(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """First and last words of the stretches that can hold a window.
-
-        Inside a match every two neighbouring words are neighbours in some item too. Where they
-        are not, the longest match drops to one word at most, so the automaton may start afresh.
-        """
-        pair = np.zeros(len(words), bool)
-        if len(words) > 1:
-            hashes = _pair_hash(words[:-1], words[1:])
+        """First and last words of the stretches that can hold a window, see :func:`_stretches`."""
+        def paired(hashes: np.ndarray) -> np.ndarray:
             near = np.flatnonzero(self.may_pair[hashes >> np.uint64(44)])
-            pair[near] = _among(hashes[near], self.pairs)
-            pair[bounds[1:-1][bounds[1:-1] > 0] - 1] = False
-        last = np.flatnonzero(~pair)
-        first = np.concatenate([[0], last[:-1] + 1]) if len(last) else last
-        long = last - first + 1 >= self.sizes[-1]
-        first, last = first[long], last[long]
-        known = (last > first) | _among(words[first], self.words)
-        return first[known], last[known]
+            out = np.zeros(len(hashes), bool)
+            out[near] = _among(hashes[near], self.pairs)
+            return out
+
+        return _stretches(words, bounds, self.sizes[-1], paired, lambda single: _among(single, self.words))
 
     def stream(self, words: list[int]) -> Iterator[tuple[int, int, set[str | None]]]:
         """Length of every window that ends at each position, with its owners."""
@@ -139,6 +136,26 @@ def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
 
 
+def _stretches(words: np.ndarray, bounds: np.ndarray, least: int, paired: Callable[[np.ndarray], np.ndarray],
+               known: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """First and last words of the stretches of at least ``least`` words that can hold a window.
+
+    Inside a match every two neighbouring words are neighbours in some item too (``paired``, by their common hash).
+    Where they are not, the longest match drops to one word at most, so the automaton may start afresh. A stretch of
+    one word must be ``known``.
+    """
+    pair = np.zeros(len(words), bool)
+    if len(words) > 1:
+        pair[:-1] = paired(_pair_hash(words[:-1], words[1:]))
+        pair[bounds[1:-1][bounds[1:-1] > 0] - 1] = False
+    last = np.flatnonzero(~pair)
+    first = np.concatenate([[0], last[:-1] + 1]) if len(last) else last
+    long = last - first + 1 >= least
+    first, last = first[long], last[long]
+    kept = (last > first) | known(words[first])
+    return first[kept], last[kept]
+
+
 def _scan(texts: pa.Array, automaton: ItemAutomaton) -> tuple[list[int], list[dict[int, int]], list[set[str | None]]]:
     """Per text: number of words, hit passages by first word, and owners of the windows found."""
     counts: list[int] = []
@@ -161,23 +178,24 @@ def _scan(texts: pa.Array, automaton: ItemAutomaton) -> tuple[list[int], list[di
             text = piece.data[piece.text_starts[row]:piece.text_starts[row + 1]] if found else None
             for start, end in found:
                 low, high = (int(x) - int(piece.text_starts[row]) for x in (piece.starts[start], piece.ends[end]))
-                points = lambda byte: int(np.count_nonzero((text[:byte] & 0xC0) != 0x80))
+                points = lambda byte: _points(text[:byte])
                 hits[piece.first_row + row].append({
                     "first": start - int(piece.bounds[row]), "last": end - int(piece.bounds[row]),
                     "start": points(low), "end": points(high)})
     return counts, hits, owners
 
 
-def _item_blocks(items: DataFrame, item_id: str, item_text: str) -> Iterator[list[tuple[str | None, list[int]]]]:
-    """The items' word hashes, in blocks of about ``BLOCK_BYTES`` of text."""
-    items = items.select(F.col(item_id).cast("string").alias("item"), F.coalesce(F.col(item_text), F.lit("")).alias("text"))
-    size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    blocks = size // BLOCK_BYTES + 1
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
-        texts = pa.array([r.text for r in rows], pa.string())
-        words = [p.hashes[p.bounds[i]:p.bounds[i + 1]].tolist() for p in words_of(texts, ALPHANUMERIC) for i in range(len(p.bounds) - 1)]
-        yield [(r.item, w) for r, w in zip(rows, words) if w]
+def _points(text: np.ndarray) -> int:
+    """Number of code points in UTF-8 bytes."""
+    return int(np.count_nonzero((text & 0xC0) != 0x80))
+
+
+def _automaton(items: DataFrame, window: int) -> ItemAutomaton:
+    """The automaton of ``(item, text)`` rows, which the driver holds."""
+    rows = items.collect()
+    words = [p.hashes[p.bounds[i]:p.bounds[i + 1]].tolist() for p in words_of(pa.array([r.text for r in rows], pa.string()), ALPHANUMERIC)
+             for i in range(len(p.bounds) - 1)]
+    return ItemAutomaton([(r.item, w) for r, w in zip(rows, words) if w], window)
 
 
 def find_overlaps(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id",
@@ -190,57 +208,112 @@ def find_overlaps(docs: DataFrame, items: DataFrame, text: str = "text", item_id
     hit. Items that share an id count as one; a null item id marks words but is not listed.
     Columns of ``docs`` named like the three added ones are replaced.
     """
-    added = ("overlap_words", "overlap_hits", "overlap_items")
-    docs = docs.drop(*added)
-    columns = docs.columns
-    schema = T.StructType([*docs.schema.fields, T.StructField(added[0], T.LongType()), T.StructField(added[1], HITS),
-                           T.StructField(added[2], T.ArrayType(T.StringType()))])
-    out = docs
-    for number, block in enumerate(_item_blocks(items, item_id, item_text)):
-        automaton = ItemAutomaton(block, window)
-
-        def mark(batches: Iterator[pa.RecordBatch], automaton=automaton) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                counts, hits, owners = _scan(batch.column(columns.index(text)), automaton)
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns[:len(columns)], pa.array(counts, pa.int64()),
-                     pa.array(hits, pa.list_(pa.struct([(f.name, pa.int64()) for f in HITS.elementType.fields]))),
-                     pa.array([sorted(o - {None}) for o in owners], pa.list_(pa.string()))],
-                    names=[*columns, *added])
-
-        if not number:
-            out = out.mapInArrow(mark, schema)
-            continue
-        # Every further block streams the documents past its own automaton; the copy written
-        # in between keeps one automaton in memory at a time.
-        before = materialize(out).withColumnsRenamed({c: f"_{c}" for c in added[1:]}).drop(added[0])
-        earlier = T.StructType([*docs.schema.fields, *(T.StructField(f"_{c}", schema[c].dataType) for c in added[1:])])
-        out = _merged(before.mapInArrow(_carrying(mark, len(columns)), T.StructType([*schema.fields, *earlier.fields[-2:]])))
-    return out
+    docs = docs.drop(*ADDED)
+    items = items.select(F.col(item_id).cast("string").alias("item"), F.coalesce(F.col(item_text), F.lit("")).alias("text")).distinct()
+    blocks = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0] // BLOCK_BYTES + 1
+    if blocks > 1:
+        return _find_in_blocks(docs, items, text, window, blocks)
+    automaton, columns = _automaton(items, window), docs.columns
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts, hits, owners = _scan(batch.column(columns.index(text)), automaton)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(counts, pa.int64()), pa.array(hits, ARROW_HITS),
+                                              pa.array([sorted(o - {None}) for o in owners], pa.list_(pa.string()))], names=[*columns, *ADDED])
+
+    return docs.mapInArrow(mark, T.StructType([*docs.schema.fields, *(T.StructField(*x) for x in ADDED.items())]))
 
 
-def _carrying(mark, width: int):
-    """``mark`` over batches whose columns after the first ``width`` are passed on."""
-    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find_in_blocks(docs: DataFrame, items: DataFrame, text: str, window: int, blocks: int) -> DataFrame:
+    """:func:`find_overlaps` for items that need several automata."""
+    scratch = Scratch(docs.sparkSession, "overlaps")
+    items = scratch.keep(items.withColumn("block", F.pmod(F.xxhash64("item", "text"), F.lit(blocks))))
+    names = [f"column_{i}" for i in range(len(docs.columns))]  # so that no column can clash
+    rows = docs.toDF(*names).withColumn("row", F.monotonically_increasing_id())
+    rows = scratch.keep(_cut_stretches(rows, names[docs.columns.index(text)], *_neighbours(items, window)))
+    stretches = scratch.keep(rows.select("row", F.explode("stretches").alias("x")).select("row", "x.*").repartition("row", "first"))
+
+    found = None
+    for block in range(blocks):
+        automaton = _automaton(items.where(F.col("block") == block), window)
+
+        def search(batches: Iterator[pa.RecordBatch], automaton=automaton) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                _, hits, owners = _scan(batch.column(1), automaton)
+                at = [i for i, own in enumerate(owners) if own]
+                moved = [[{"first": h["first"] + first, "last": h["last"] + first, "start": h["start"] + start, "end": h["end"] + start} for h in hits[i]]
+                         for i in at for first, start in [(batch.column(2)[i].as_py(), batch.column(3)[i].as_py())]]
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at, pa.int64())), pa.array(moved, ARROW_HITS),
+                                                  pa.array([sorted(owners[i] - {None}) for i in at], pa.list_(pa.string()))], names=["row", "hits", "items"])
+
+        part = scratch.keep(stretches.mapInArrow(search, T.StructType([T.StructField("row", T.LongType()), T.StructField("hits", HITS),
+                                                                       T.StructField("items", T.ArrayType(T.StringType()))])))
+        found = part if found is None else found.unionByName(part)
+
+    # Passages found by different automata are one where they touch.
+    earlier = Window.partitionBy("row").orderBy("first", "last")
+    hits = found.select("row", F.explode("hits").alias("x")).select("row", "x.*")
+    apart = F.col("first") > F.coalesce(F.max("last").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-2)) + 1
+    hits = (hits.withColumn("apart", apart.cast("int")).withColumn("passage", F.sum("apart").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("row", "passage").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.min("start").alias("start"), F.max("end").alias("end"))
+            .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("first", "last", "start", "end"))).alias("hits")))
+    owners = found.select("row", F.explode("items").alias("item")).groupBy("row").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    none = [F.lit(None).cast(kind) for kind in (HITS, T.ArrayType(T.StringType()))]
+    few = F.size("stretches") > 0  # the other documents are not moved
+    marked = rows.where(few).join(hits, "row", "left").join(owners, "row", "left").unionByName(
+        rows.where(~few).withColumn("hits", none[0]).withColumn("items", none[1]))
+    filled = [F.coalesce(c, F.array().cast(kind)) for c, kind in (("hits", HITS), ("items", T.ArrayType(T.StringType())))]
+    return scratch.finish(marked.select(*names, "words", *filled).toDF(*docs.columns, *ADDED))
+
+
+def _neighbours(items: DataFrame, window: int) -> tuple[np.ndarray, int]:
+    """Table of the neighbouring words in items, by hash, and the size of the smallest window.
+
+    Where that is one word, every word is in the table too, as a neighbour of nothing.
+    """
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in words_of(batch.column(0), ALPHANUMERIC):
+                sizes = np.diff(piece.bounds)
+                hashes = [_pair_hash(piece.hashes[:-1], piece.hashes[1:])]  # a few pairs across items do no harm
+                if least := min((min(window, n) for n in sizes[sizes > 0].tolist()), default=0):
+                    hashes += [_pair_hash(piece.hashes, np.uint64(0))] * (least == 1)
+                    slots = np.unique(np.concatenate(hashes) & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+                    slots = np.append(slots, -1)  # one row for the size alone
+                    yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(np.full(len(slots), least))], names=["slot", "least"])
+
+    found = items.select("text").mapInArrow(pairs, "slot long, least long").groupBy("slot").agg(F.min("least").alias("least"))
+    return bit_table(found.where("slot >= 0")), found.agg(F.min("least")).first()[0] or 1
+
+
+def _cut_stretches(rows: DataFrame, text: str, table: np.ndarray, least: int) -> DataFrame:
+    """``rows`` with ``words``, their number, and ``stretches`` of the text that may hold a window: the text, and the
+    number of words and code points before it."""
+    columns = rows.columns
+    piece_type = "array<struct<text: string, first: bigint, start: bigint>>"
+    known = lambda hashes: has_bit(table, (hashes & np.uint64(FILTER_BITS - 1)).astype(np.int64))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marked = next(mark(iter([batch])))
-            yield pa.RecordBatch.from_arrays([*marked.columns, *batch.columns[width:]],
-                                             names=[*marked.schema.names, *batch.schema.names[width:]])
-    return both
-
-
-def _merged(marked: DataFrame) -> DataFrame:
-    """Unite the passages and items found by two automata in the same row."""
-    joined = F.expr("""aggregate(array_sort(concat(_overlap_hits, overlap_hits)),
-        cast(array() as array<struct<first: bigint, last: bigint, start: bigint, end: bigint>>),
-        (done, x) -> if(size(done) > 0 and element_at(done, -1).last >= x.first - 1,
-            concat(slice(done, 1, size(done) - 1), array(named_struct('first', element_at(done, -1).first,
-                'last', greatest(element_at(done, -1).last, x.last), 'start', element_at(done, -1).start,
-                'end', greatest(element_at(done, -1).end, x.end)))),
-            concat(done, array(x))))""")
-    return (marked.withColumn("overlap_hits", joined)
-            .withColumn("overlap_items", F.array_sort(F.array_union("_overlap_items", "overlap_items")))
-            .drop("_overlap_hits", "_overlap_items"))
+            counts: list[int] = []
+            out: list[list[dict]] = [[] for _ in range(len(batch))]
+            for piece in words_of(batch.column(columns.index(text)), ALPHANUMERIC):
+                counts += np.diff(piece.bounds).tolist()
+                if not len(piece.hashes):
+                    continue
+                place = points = row = 0
+                for first, last in zip(*_stretches(piece.hashes, piece.bounds, least, known, lambda words: known(_pair_hash(words, np.uint64(0))))):
+                    own = int(np.searchsorted(piece.bounds, first, "right")) - 1
+                    if own != row or not place:
+                        row, place, points = own, int(piece.text_starts[own]), 0
+                    low, high = int(piece.starts[first]), int(piece.ends[last])
+                    points += _points(piece.data[place:low])
+                    place = low
+                    out[piece.first_row + row].append({"text": piece.data[low:high].tobytes().decode(), "first": int(first - piece.bounds[row]), "start": points})
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(counts, pa.int64()), pa.array(out, pa.list_(pa.struct(
+                [("text", pa.string()), ("first", pa.int64()), ("start", pa.int64())])))], names=[*columns, "words", "stretches"])
+
+    return rows.mapInArrow(cut, T.StructType([*rows.schema.fields, T.StructField("words", T.LongType()), T.StructField("stretches", T.DataType.fromDDL(piece_type))]))
 
 
 def hit_words(hits="overlap_hits"):

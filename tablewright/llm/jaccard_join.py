@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.llm.bits import FILTER_BITS, bit_table, has_bit
 from tablewright.llm.components import connected_components
 from tablewright.llm.scratch import Scratch
 from tablewright.llm.words import NON_SPACE, mix, windows_of, words_of
@@ -35,8 +36,6 @@ MAX_SHARED = 4
 MAX_FREQUENT = 1 << 19
 #: A shingle is counted as frequent where this many of about COUNTED_TOGETHER shingles are the same.
 FREQUENT, COUNTED_TOGETHER = 3, 1 << 21
-#: Bits of the tables that spare rows a join which surely have no partner there.
-FILTER_BITS = 1 << 25
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -160,12 +159,12 @@ def _prefixes(nodes: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """
     required = F.floor((percent * F.col("n") + 99) / 100).cast("int")
     counts = scratch.keep(nodes.select(F.explode("prefix").alias("h")).groupBy("h").count().where("count > 1"))
-    bits = _bit_table(counts.select(F.col("h").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("slot")))
+    bits = bit_table(counts.select(F.col("h").bitwiseAND(F.lit(FILTER_BITS - 1)).alias("slot")))
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             h, bounds = np.asarray(batch.column(2).flatten()), np.concatenate([[0], np.cumsum(batch.column(2).value_lengths())]).astype(np.int64)
-            kept = np.flatnonzero(_has(bits, h & (FILTER_BITS - 1)))
+            kept = np.flatnonzero(has_bit(bits, h & (FILTER_BITS - 1)))
             row = np.searchsorted(bounds, kept, "right") - 1
             n = np.asarray(batch.column(1))[row]
             level = kept - bounds[row] - (n - _required(n, percent)) + 1
@@ -191,33 +190,17 @@ def _prefixes(nodes: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     return shared.join(chosen, "id").where("level <= l").select("h", "id", "n", "alone", "most", "l", "level")
 
 
-def _bit_table(slots: DataFrame) -> np.ndarray:
-    """One bit for each number from 0 to ``FILTER_BITS`` in the column ``slot``: 4 MB, however many rows."""
-    rows = (slots.groupBy(F.bitmap_bucket_number("slot").alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())
-    table = np.zeros((FILTER_BITS // 32768 + 2, 4096), np.uint8)
-    for row in rows:
-        table[row.bucket] = np.frombuffer(row.bits, np.uint8)
-    return table.reshape(-1)
-
-
-def _has(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    """Whether the bit of each slot is set; Spark's bitmaps keep number 0 apart from the others."""
-    place = np.where(slots == 0, 0, slots + 32767)
-    return (table[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
-
-
 def _sets_of(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     """``(id, shingles)`` of the documents named in ``ids``, read again from their texts.
 
     A bit table spares most other documents the work; the join that follows is exact.
     """
     slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)).alias("slot")
-    bits = _bit_table(ids.select(slot))
+    bits = bit_table(ids.select(slot))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pa.array(_has(bits, np.asarray(batch.column(2)))))
+            batch = batch.filter(pa.array(has_bit(bits, np.asarray(batch.column(2)))))
             if len(batch):
                 yield pa.RecordBatch.from_arrays([batch.column(0), _lists(list(shingle_sets(batch.column(1), size)))], names=["id", "shingles"])
 

@@ -58,6 +58,27 @@ def test_items_in_several_blocks_match_brute_force(spark, monkeypatch):
     assert found(spark, docs, items, window=5) == brute(docs, items, 5)
 
 
+def test_passages_in_several_blocks_have_their_places(spark, monkeypatch):
+    """Equal to the search in one block, places in the text included."""
+    docs, items = random_case(11)
+    docs = [(i, t and f"Ünder, {t}. É {t}") for i, t in docs]
+    search = lambda: {r.doc_id: r for r in decontaminate.find_overlaps(spark.createDataFrame([(*d, "x") for d in docs], "doc_id long, text string, row string"),
+                                                                      spark.createDataFrame(items + items, ITEMS), window=5).collect()}
+    once = search()
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 30)
+    several = search()
+    covered = lambda r: {w for h in r.overlap_hits for w in range(h.first, h.last + 1)}
+    for doc, text in docs:
+        assert covered(several[doc]) == covered(once[doc]) and several[doc].row == "x" and several[doc].overlap_items == once[doc].overlap_items
+        for h in several[doc].overlap_hits:
+            assert words(text[h.start:h.end]) == words(text)[h.first:h.last + 1]
+
+
+def test_one_word_items_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 3)
+    assert found(spark, [(1, "x Stop y go"), (2, "none"), (3, None)], [(4, "stop"), (5, "go"), (5, "go"), (6, "a b c")]) == {1: (4, 2, ["4", "5"]), 2: (1, 0, []), 3: (0, 0, [])}
+
+
 def test_one_word_item_and_no_items(spark):
     assert found(spark, [(1, "x Stop y stop")], [(4, "stop")]) == {1: (4, 2, ["4"])}
     assert found(spark, [(1, "x y")], []) == {1: (2, 0, [])}
