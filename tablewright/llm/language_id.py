@@ -158,6 +158,11 @@ def page_evidence(pages: DataFrame) -> DataFrame:
                         F.regexp_extract("url", r"(?i)^[a-z]+://([^/?#]+)", 1).alias("source"))
 
 
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every web page by its visible text, the language its markup declares, its host and address suffix."""
+    return identify_languages(page_evidence(read_table(spark, data_dir, "pages")), key="page_id")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, and whether it is certain enough to keep the document."""
     return identify_languages(read_table(spark, data_dir, "documents"))

@@ -2,6 +2,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,6 +59,28 @@ def test_toxic_passage_has_its_place(spark):
     assert rows[0][1][start:end] == "you grumblewit snorkface"
 
 
+def test_quality_by_words_alone(spark):
+    """Good and bad texts are made up of the same letters in words of the same lengths."""
+    r = random.Random(5)
+    said = {1: ["listen", "night", "state", "below"], 0: ["silent", "thing", "taste", "elbow"]}
+    text = lambda label: " ".join(r.choice(said[label] if r.random() < 0.4 else ["one", "of", "many"]) for _ in range(30))
+    model = quality.fit(spark.createDataFrame([(text(i % 2), i % 2) for i in range(400)], "text string, label int"))
+    fresh = [(i, text(i % 2)) for i in range(100)] + [(100, None), (101, "")]
+    got = {x.doc_id: x.quality for x in quality.score_quality(spark.createDataFrame(fresh, "doc_id long, text string"), model).collect()}
+    assert np.mean([(got[i] >= quality.CUT) == i % 2 for i in range(100)]) > 0.95 and got[100] == got[101]
+
+
+def test_word_evidence_by_definition(spark):
+    texts = [("a b b", 1), ("A c", 1), ("b c", 0), ("b d", 0), ("b", 0), ("", 0)]
+    counts = labelled.word_counts(spark.createDataFrame(texts, "text string, label int"), [0, 1])
+    have = lambda w, label: sum(w in t.lower().split() for t, y in texts if y == label)
+    total = [sum(have(w, y) for w in "abcd") for y in (0, 1)]
+    share = [(t + 1) / (sum(total) + 2) for t in total]
+    gain = lambda w: np.log((have(w, 1) / share[1] + quality.DOUBT) / (have(w, 0) / share[0] + quality.DOUBT))
+    got = quality.word_evidence(pa.array(["a b, B d", None, "new", "c"]), quality.word_gains(counts))
+    assert np.allclose(got, [(gain("a") + 2 * gain("b") + gain("d")) / 4, 0, 0, gain("c")], atol=1e-5)
+
+
 @pytest.mark.parametrize("module", [toxicity, quality])
 def test_one_kind_of_label_or_none(spark, module):
     score = toxicity.score_toxicity if module is toxicity else quality.score_quality
@@ -94,6 +117,7 @@ def test_every_declared_language_is_known(spark):
 
 
 def test_pages_by_markup_address_and_text(spark, data_dir):
-    pages = language_id.page_evidence(read_table(spark, data_dir.replace("sf0.001", "sf0.01"), "pages"))
-    got = language_id.identify_languages(pages, key="page_id").join(pages.select("page_id", "lang"), "page_id").collect()
+    folder = data_dir.replace("sf0.001", "sf0.01")
+    pages = language_id.page_evidence(read_table(spark, folder, "pages"))
+    got = language_id.page_languages(spark, folder).join(pages.select("page_id", "lang"), "page_id").collect()
     assert np.mean([r.language == r.lang for r in got if r.lang]) > 0.9
