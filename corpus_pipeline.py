@@ -14,7 +14,7 @@ from tablewright.llm.decontaminate import remove_overlaps
 from tablewright.llm.jaccard_join import similar_groups
 from tablewright.llm.language_id import identify_languages
 from tablewright.llm.secret_scan import redact_secrets
-from tablewright.session import work_dir
+from tablewright.session import materialize, work_dir
 from tablewright.sources.tables import read_table
 
 
@@ -29,15 +29,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates.
+    """Keep one document of every group of near duplicates: the one with the smallest id that no other row has.
 
-    Rows that share an id are one document, of which one row stays.
+    Different texts under one id are documents of their own; equal rows of id and text are one. Ids are below 2**62.
     """
-    groups = similar_groups(docs)
-    repeated = groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null")
-    kept = _without(docs, groups.where("doc_id != component_id"))
-    once = kept.join(repeated.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
-    return _without(kept, repeated).unionByName(once)
+    name = max(docs.columns, key=len) + "_"  # longer than every other column's, so it cannot clash
+    reused = materialize(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"))
+    named = docs.withColumn(name, F.col("doc_id"))
+    if not reused.isEmpty():
+        free = docs.agg(F.max("doc_id")).first()[0] + 1
+        shared = docs.join(reused, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+        named = materialize(_without(named, reused).unionByName(shared.withColumn(name, F.greatest(F.lit(free), F.lit(0)) + F.monotonically_increasing_id())))
+    others = similar_groups(named, name).where(F.col(name) != F.col("component_id")).select(name)
+    return named.join(others, name, "left_anti").select(*docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
