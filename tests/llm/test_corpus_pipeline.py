@@ -20,6 +20,14 @@ def test_stages_on_odd_rows(spark, data_dir):
         assert corpus_pipeline.tokenize(spark, docs, data_dir).count() == len(kept)
 
 
+def test_different_texts_under_one_id(spark, data_dir):
+    first, second = (" ".join(f"{word}{i}" for i in range(40)) for word in ("one", "two"))
+    rows = [(6, first), (6, second), (6, first), (6, None), (7, second + " more"), (8, "alone"), (9, "twice"), (9, "twice"), (None, "a"), (None, "b")]
+    docs = spark.createDataFrame([(i, text, "en", "a", 1) for i, text in rows], DOCS)
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, data_dir).collect()]
+    assert sorted(kept, key=str) == sorted([(6, first), (6, None), (7, second + " more"), (8, "alone"), (9, "twice"), (None, "a"), (None, "b")], key=str)
+
+
 def test_whole_chain(spark, data_dir):
     result = corpus_pipeline.run(spark, data_dir)
     total = read_table(spark, data_dir, "documents").count()
