@@ -42,9 +42,12 @@ def read_stream(spark: SparkSession, source: str | tuple[str, str] | TextFiles,
     return reader.parquet(source)
 
 
-def table_files(data_dir: str, name: str) -> tuple[str, str]:
-    """The stream source of table ``name`` in a data folder holding ``<name>.parquet``."""
-    return data_dir.rstrip("/"), f"{name}.parquet"
+def table_files(data_dir: str, name: str) -> str:
+    """The stream source of table ``name`` in a data folder holding ``<name>.parquet``, a file or a folder of files.
+
+    It is a pattern that only this name fits, as a stream takes a plain path for a folder.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True, path: str | None = None) -> StreamingQuery:

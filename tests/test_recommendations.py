@@ -59,6 +59,14 @@ def test_hidden_ratings_change_no_recommendation(spark):
     assert [(x.users, x.recommended, x.hit_rate) for x in nothing] == [(0, 0, None)] * 3
 
 
+def test_live_recommendations_from_a_table_of_several_files(spark, tmp_path):
+    """A table can be one file or a folder of files."""
+    for name in ("rating_lines", "movie_lines"):
+        spark.read.parquet(f"{data_root()}/odd/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert_same_rows(rows_of_spark(recommendation_stream.live_movie_recommendations(spark, str(tmp_path))),
+                     rows_of_duck(duck(f"{data_root()}/odd"), similar_sql.SIMILAR_RECOMMENDATIONS_SQL), "several files")
+
+
 def test_live_recommendations_in_any_order_and_after_restarts(spark, tmp_path):
     data, landing, table = f"{data_root()}/odd", runner.TextFiles(f"{tmp_path}/landing"), f"{tmp_path}/table"
     lines = spark.read.parquet(f"{data}/rating_lines.parquet").select("line", F.pmod(F.xxhash64("line"), F.lit(3)).alias("part"))
