@@ -1,9 +1,10 @@
 """How many groups two items have in common, for all pairs of items that share any.
 
 The count is a sparse matrix product: the items of each group, times themselves. Tasks add up the
-products of their groups in square blocks of bounded size and put out one row for each pair of items that
+products of their groups for some items at a time and put out one row for each pair of items that
 met, not one for each meeting. So what is shuffled grows with the pairs of items and the number of tasks, not
-with the square of a group's size.
+with the square of a group's size. Items that seldom meet are counted by sorting their meetings, others in an
+array of counters, so the work grows with the meetings and not with the square of the number of items.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Items on each side of a block, which makes 32 MB of counters, and entries and meetings taken at a time.
-BLOCK, ENTRIES, MEETINGS = 2048, 1 << 22, 1 << 22
+#: Items on each side of a square of counters, which takes 8 MB, and entries and meetings taken at a time.
+BLOCK, ENTRIES, MEETINGS = 1024, 1 << 20, 1 << 20
 
 
 def _meetings(left: np.ndarray, first: np.ndarray, many: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -32,23 +33,28 @@ def _meetings(left: np.ndarray, first: np.ndarray, many: np.ndarray, right: np.n
 
 
 def count_pairs(group: np.ndarray, item: np.ndarray, block: int = BLOCK) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """``(a, b, common)`` with a < b for the distinct entries ``(group, item)``, block by block."""
-    items, item = np.unique(item, return_inverse=True)
+    """``(a, b, common)`` with a < b for the distinct entries ``(group, item)``, for some items a at a time."""
     order = np.lexsort([item, group])
-    group, item = np.unique(group, return_inverse=True)[1][order], item[order]
-    side, groups = item // block, int(group[-1]) + 1 if len(group) else 0
-    for j in range(0, (len(items) + block - 1) // block):
-        right = np.flatnonzero(side == j)
-        starts = np.searchsorted(group[right], np.arange(groups + 1))
-        for i in range(j + 1):
-            left = np.flatnonzero(side == i)
-            counts = np.zeros(block * block, np.int64)
-            for a, b in _meetings(item[left], starts[group[left]], np.diff(starts)[group[left]], item[right]):
-                counts += np.bincount((a - i * block) * block + b - j * block, minlength=block * block)
+    group, (items, item) = group[order], np.unique(item[order], return_inverse=True)
+    many = np.searchsorted(group, group, "right") - np.arange(len(group)) - 1  # the greater items of the same group follow
+    entries = np.argsort(item, kind="stable")
+    bounds = np.searchsorted(item[entries], np.arange(len(items) + 1))
+    met = np.concatenate([[0], np.cumsum(many[entries])])[bounds]
+    at = 0
+    while at < len(items):
+        end = min(len(items), max(at + 1, at + block * block // len(items), int(np.searchsorted(met, met[at] + MEETINGS, "right")) - 1))
+        left = entries[bounds[at]:bounds[end]]
+        pairs = ((a - at) * len(items) + b for a, b in _meetings(item[left], left + 1, many[left], item))
+        if met[end] - met[at] <= MEETINGS:
+            found, common = np.unique(np.concatenate([np.zeros(0, np.int64), *pairs]), return_counts=True)
+        else:
+            counts = np.zeros((end - at) * len(items), np.int64)
+            for some in pairs:
+                counts += np.bincount(some, minlength=len(counts))
             found = np.flatnonzero(counts)
-            a, b = found // block + i * block, found % block + j * block
-            upper = a < b
-            yield items[a[upper]], items[b[upper]], counts[found[upper]]
+            common = counts[found]
+        yield items[found // len(items) + at], items[found % len(items)], common
+        at = end
 
 
 def common_groups(entries: DataFrame, group: str, item: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Similar movies, the recommendations from them and their backtest. Ratings in the small cases are made up for the tests."""
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -34,6 +35,19 @@ def test_common_groups_in_small_blocks(monkeypatch):
     assert len(got) == len(want) and {(a, b): n for a, b, n in got} == want
 
 
+def test_counting_takes_steps_and_room_by_meetings():
+    """Many items that seldom meet take few steps, and a full piece of entries little memory."""
+    item = np.random.default_rng(3).permutation(200_000)
+    steps = list(pairs.count_pairs(np.arange(200_000) // 2, item))
+    assert len(steps) < 10 and sum(len(a) for a, *_ in steps) == 100_000
+    group, item = np.divmod(np.arange(1_000_000), 25)
+    tracemalloc.start()
+    met = sum(int(common.sum()) for *_, common in pairs.count_pairs(group, item * 160 + group % 160))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert met == 40_000 * 300 and peak < 160 << 20
+
+
 def test_pieces_of_a_task_end_between_groups(spark, monkeypatch):
     monkeypatch.setattr(pairs, "ENTRIES", 5)
     monkeypatch.setattr(pairs, "BLOCK", 4)
