@@ -48,13 +48,13 @@ def start_live_sessions(spark: SparkSession, source, table: str, checkpoint: str
 
     def update(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
-        lines = materialize(weblog.parse_access_log(batch).where("reason is null").withColumn("file_day", F.coalesce(weblog.file_day_of(F.col("source_file")), F.lit(NO_DAY))))
+        lines = materialize(weblog.parse_access_log(batch).where("reason is null").withColumn("file_day", F.coalesce(weblog.file_day_of(F.col("source_file")), F.lit(NO_DAY))).drop("line", "reason"))
         days = (_kept(session, f"{table}/days", DAYS_SCHEMA, epoch - 1).unionByName(lines.select("file_day", F.col("epoch").alias("newest")))
                 .groupBy("file_day").agg(F.max("newest").alias("newest")))
         # One row for each file day, so one task can put them in order.
         before = F.max("newest").over(Window.orderBy("file_day").rowsBetween(Window.unboundedPreceding, -1)) - late_hours * 3600
         days = materialize(days.withColumn("oldest", before))
-        dated = materialize(lines.join(F.broadcast(days.select("file_day", "oldest")), "file_day").withColumn("late", F.coalesce(F.col("epoch") < F.col("oldest"), F.lit(False))))
+        dated = lines.join(F.broadcast(days.select("file_day", "oldest")), "file_day").withColumn("late", F.coalesce(F.col("epoch") < F.col("oldest"), F.lit(False)))
         write["late"](dated.where("late").select(*weblog.CLEAN_COLUMNS, "source_file"), epoch)
 
         new = dated.where("not late").select("ip", "epoch", "course_type", "course_id", F.lit(1).cast("long").alias("requests"), "traffic")
