@@ -3,8 +3,10 @@
 A Bradley-Terry model gives each document a worth; the chance that one is preferred to another is
 the logistic function of the difference. Worth is linear in the make-up of the text and in how
 much oftener its words stand in good texts than in bad ones, so it is
-learned as a logistic regression on feature differences of preference pairs (a good document and
-a bad one). Documents are then kept or not by a quantile of the worths of the training texts.
+learned as a logistic regression on the feature differences of all preference pairs (a good document and
+a bad one). How a document fares in its pairs depends only on its own worth and on how the worths of the other kind are
+spread, so a pass over the documents sums over all pairs without forming any.
+Documents are then kept or not by a quantile of the worths of the training texts.
 """
 
 from __future__ import annotations
@@ -18,12 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.llm.labelled import fit_logistic, is_held_out, slots, training_texts, word_counts
+from tablewright.llm.labelled import is_held_out, newton, slots, summed, training_texts, word_counts
 from tablewright.llm.words import ALPHANUMERIC, NON_SPACE, words_of
+from tablewright.session import materialize
 from tablewright.sources.tables import read_table
 
-#: Preference pairs from which the model is learned.
-PAIRS = 100_000
+#: Weight of the ridge penalty beside the mean loss of a pair.
+PENALTY = 0.001
+#: Places between which worths are told apart: some for the spread of worths while learning, many for the cut.
+PLACES, CUTS = np.linspace(-30, 30, 241), np.linspace(-30, 30, 60_001)
 #: Texts' worth of belief that a word says nothing about quality.
 DOUBT = 4.0
 #: Score of a document at the quantile that parts good from bad.
@@ -109,25 +114,59 @@ def fit(texts: DataFrame) -> Model:
             x = np.column_stack([features(batch.column(0)), evidence])
             yield pa.RecordBatch.from_arrays([pa.array(x.tolist(), pa.list_(pa.float64())), batch.column(1)], names=["x", "label"])
 
-    rows = texts.select("text", "label", half.alias("half")).mapInArrow(measure, "x array<double>, label int").toPandas()
-    x, label = np.array(rows["x"].tolist(), float).reshape(len(rows), _WIDTH + 4), rows["label"].to_numpy()
-    gains = word_gains(counts[:, :2] + counts[:, 2:])
-    order = np.lexsort([*x.T, label])  # the same model whatever order the rows arrive in
-    x, label = x[order], label[order]
-    if len(set(label)) < 2:
-        return Model(gains, np.zeros(x.shape[1]), np.ones(x.shape[1]), np.zeros(x.shape[1]), 0.0)
-    centre, spread = x.mean(0), x.std(0) + 0.01
-    x = (x - centre) / spread
-    pick = np.random.default_rng(7)
-    good, bad = np.flatnonzero(label == 1), np.flatnonzero(label == 0)
-    better, worse = pick.choice(good, PAIRS), pick.choice(bad, PAIRS)
-    sign = np.where(pick.random(PAIRS) < 0.5, 1, -1)
-    weights = fit_logistic((x[better] - x[worse]) * sign[:, None], (sign > 0).astype(float), penalty=PAIRS / 1000)
-    worth = x @ weights
+    rows = materialize(texts.select("text", "label", half.alias("half")).mapInArrow(measure, "x array<double>, label int"))
+    gains, width = word_gains(counts[:, :2] + counts[:, 2:]), _WIDTH + 4
+    total = summed(rows, lambda x, label: np.concatenate([[(label == 0).sum(), (label == 1).sum()], x.sum(0), (x * x).sum(0)]))
+    if not len(total) or not total[:2].all():
+        return Model(gains, np.zeros(width), np.ones(width), np.zeros(width), 0.0)
+    centre, squares = total[2:].reshape(2, width) / total[:2].sum()
+    spread = np.sqrt(np.maximum(squares - centre ** 2, 0)) + 0.01
+    weights = newton(lambda w: _pair_slopes(rows, centre, spread, w, total[:2]), width, PENALTY)
+
+    def spread_of(x: np.ndarray, label: np.ndarray) -> np.ndarray:
+        place = np.searchsorted(CUTS[1:-1], (x - centre) / spread @ weights, "right")
+        return np.bincount(label * (len(CUTS) - 1) + place, minlength=2 * (len(CUTS) - 1))
+
     # Of all quantiles, the one that parts the labels best, errors on either side weighing the same.
-    cuts = np.quantile(worth, np.arange(1, 100) / 100)
-    right = [(worth[good] >= c).mean() + (worth[bad] < c).mean() for c in cuts]
-    return Model(gains, centre, spread, weights, float(cuts[int(np.argmax(right))]))
+    below = np.cumsum(summed(rows, spread_of).reshape(2, -1), axis=1)
+    cuts = np.searchsorted(below.sum(0), np.arange(1, 100) / 100 * below[:, -1].sum())
+    right = below[0, cuts] / below[0, -1] - below[1, cuts] / below[1, -1]
+    return Model(gains, centre, spread, weights, float(CUTS[cuts[int(np.argmax(right))] + 1]))
+
+
+def _pair_slopes(rows: DataFrame, centre: np.ndarray, spread: np.ndarray, w: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Gradient and Hessian of the mean loss over all pairs of a good and a bad text.
+
+    The first pass finds how the worths of either kind are spread over ``PLACES``, each shared by the two places beside it.
+    """
+    n, width = len(PLACES), len(w)
+
+    def placed(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        x = (x - centre) / spread
+        worth = np.clip(x @ w, PLACES[0], PLACES[-1])
+        return x, worth, np.minimum(np.searchsorted(PLACES, worth, "right") - 1, n - 2)
+
+    def worths(x: np.ndarray, label: np.ndarray) -> np.ndarray:
+        _, worth, at = placed(x)
+        share = (worth - PLACES[at]) / (PLACES[1] - PLACES[0])
+        return np.bincount(label * n + at, 1 - share, 2 * n) + np.bincount(label * n + at + 1, share, 2 * n)
+
+    bad, good = summed(rows, worths).reshape(2, n) / sizes[:, None]
+    wrong = 1 / (1 + np.exp(PLACES[:, None] - PLACES))  # chance that a good text at the first place loses to a bad one at the second
+    tied = wrong * (1 - wrong)
+    pull, bend = np.stack([good @ wrong, -(wrong @ bad)]), np.stack([good @ tied, tied @ bad])
+
+    def slopes(x: np.ndarray, label: np.ndarray) -> np.ndarray:
+        x, worth, at = placed(x)
+        pulled, bent = (np.where(label == 0, *(np.interp(worth, PLACES, f) for f in of)) / sizes[label] for of in (pull, bend))
+        sums = np.zeros((2 * n, width))
+        np.add.at(sums, label * n + at, x / sizes[label][:, None])
+        return np.concatenate([x.T @ pulled, ((x * bent[:, None]).T @ x).ravel(), sums.ravel()])
+
+    total = summed(rows, slopes)
+    of_bad, of_good = total[width * (width + 1):].reshape(2, n, width)
+    both = of_good.T @ tied @ of_bad
+    return total[:width], total[width:width * (width + 1)].reshape(width, width) - both - both.T
 
 
 def score_quality(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.llm.labelled import fit_logistic, is_held_out, slots, training_texts, word_counts
+from tablewright.llm.labelled import fit_logistic, is_held_out, slots, summed, training_texts, word_counts
 from tablewright.llm.words import ALPHANUMERIC, words_of
+from tablewright.session import materialize
 from tablewright.sources.tables import read_table
 
 #: Prior belief in each word, as a share of its occurrences, and what every word costs a segment.
@@ -95,19 +96,23 @@ def fit(texts: DataFrame) -> Model:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = [(n, max((s for *_, s in found), default=0.0)) for n, found in _evidence(batch.column(0), weights)]
-            yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in seen], pa.int64()), pa.array([s for _, s in seen], pa.float64()), batch.column(1)],
-                                             names=["words", "best", "label"])
+            seen = [[float(n), max((s for *_, s in found), default=0.0)] for n, found in _evidence(batch.column(0), weights)]
+            yield pa.RecordBatch.from_arrays([pa.array(seen, pa.list_(pa.float64())), batch.column(1)], names=["x", "label"])
 
-    seen = texts.mapInArrow(measure, "words long, best double, label int").toPandas()
-    label, words, best = seen["label"].to_numpy(float), seen["words"].to_numpy(float), seen["best"].to_numpy(float)
-    clean = best[(label == 0) & (best > 0)]
+    def of_clean(x: np.ndarray, label: np.ndarray) -> np.ndarray:
+        """Texts by label; clean texts with a sum, those sums, and words of clean texts."""
+        words, best = x[label == 0].T
+        return np.array([(label == 0).sum(), (label == 1).sum(), (best > 0).sum(), best.sum(), words.sum()])
+
+    seen = materialize(texts.mapInArrow(measure, "x array<double>, label int"))  # two numbers for each text
+    total = summed(seen, of_clean)
+    zeros, ones, hit, sums, words = total if len(total) else np.zeros(5)
     # Above zero the sums of clean texts fall off exponentially; the scale is their number per word.
-    decay = 1 / max(float(clean.mean()), 0.1) if len(clean) else 1.0
-    scale = max(len(clean), 1) / max(float(words[label == 0].sum()), 1)
-    model = Model(weights, decay, scale, np.zeros(3))
-    x = np.stack([np.ones(len(best)), model.excess(best, words), best > 0], axis=1)
-    return model._replace(calibration=fit_logistic(x, label)) if len(set(label)) == 2 else model
+    model = Model(weights, 1 / max(sums / hit, 0.1) if hit else 1.0, max(hit, 1) / max(words, 1), np.zeros(3))
+    if not zeros or not ones:
+        return model
+    columns = lambda x: np.stack([np.ones(len(x)), model.excess(x[:, 1], x[:, 0]), x[:, 1] > 0], axis=1)
+    return model._replace(calibration=fit_logistic(seen, 3, columns))
 
 
 def score_toxicity(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:

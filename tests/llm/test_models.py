@@ -70,6 +70,24 @@ def test_quality_by_words_alone(spark):
     assert np.mean([(got[i] >= quality.CUT) == i % 2 for i in range(100)]) > 0.95 and got[100] == got[101]
 
 
+def test_all_pairs_count(spark):
+    """Slopes from the spread of worths against those of every pair of a good and a bad text; the features are made up."""
+    r = np.random.default_rng(6)
+    x, label = r.normal(size=(60, 3)), np.arange(60) % 3 // 2
+    rows = spark.createDataFrame([(a.tolist(), int(b)) for a, b in zip(x, label)], "x array<double>, label int")
+    w, pairs = np.array([0.5, -1.0, 0.2]), (x[label == 1][:, None] - x[label == 0]).reshape(-1, 3)
+    p = 1 / (1 + np.exp(pairs @ w))
+    gradient, curvature = quality._pair_slopes(rows, np.zeros(3), np.ones(3), w, np.array([40, 20]))
+    assert np.allclose(gradient, -(pairs * p[:, None]).mean(0), atol=2e-3)
+    assert np.allclose(curvature, (pairs * (p * (1 - p))[:, None]).T @ pairs / len(pairs), atol=3e-2)
+
+
+def test_every_labelled_text_is_learned_from(spark):
+    ids = spark.range(30_000).select(F.col("id").alias("doc_id"))
+    texts = labelled.training_texts(ids.withColumn("text", F.lit("a")), ids.withColumn("quality", F.lit(1)), "quality")
+    assert texts.count() == 30_000
+
+
 def test_word_evidence_by_definition(spark):
     texts = [("a b b", 1), ("A c", 1), ("b c", 0), ("b d", 0), ("b", 0), ("", 0)]
     counts = labelled.word_counts(spark.createDataFrame(texts, "text string, label int"), [0, 1])
