@@ -190,7 +190,7 @@ def _prefixes(nodes: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     return shared.join(chosen, "id").where("level <= l").select("h", "id", "n", "alone", "most", "l", "level")
 
 
-def _sets_of(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+def sets_of(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     """``(id, shingles)`` of the documents named in ``ids``, read again from their texts.
 
     A bit table spares most other documents the work; the join that follows is exact.
@@ -208,14 +208,18 @@ def _sets_of(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     return found.join(ids, "id", "left_semi").dropDuplicates(["id"])
 
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame, size: int, percent: int, scratch: Scratch) -> DataFrame:
-    """The pairs ``(a, b)`` whose whole sets are similar enough."""
-    ids = scratch.keep(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
-    sets = scratch.keep(_sets_of(docs, ids, size))
+def overlapping(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose whole ``sets``, rows ``(id, shingles)``, are similar enough."""
     both = (pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b")
             .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a")
             .select("a", "b", F.size("sa").alias("na"), F.size("sb").alias("nb"), F.size(F.array_intersect("sa", "sb")).alias("same")))
-    return scratch.keep(both.where(100 * F.col("same") >= percent * (F.col("na") + F.col("nb") - F.col("same"))).select("a", "b"))
+    return both.where(100 * F.col("same") >= percent * (F.col("na") + F.col("nb") - F.col("same"))).select("a", "b")
+
+
+def similar_pairs(pairs: DataFrame, docs: DataFrame, size: int, percent: int, scratch: Scratch) -> DataFrame:
+    """The pairs ``(a, b)`` of documents that are similar enough."""
+    ids = scratch.keep(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
+    return scratch.keep(overlapping(pairs, scratch.keep(sets_of(docs, ids, size)), percent))
 
 
 def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:

@@ -6,9 +6,9 @@ of places are candidates. A candidate's signatures are compared batch by batch;
 leave less than ``MISS`` belief that the pair is similar enough, it is dropped. What survives is checked on
 the whole sets, so that every link is true.
 
-Equal sets are one node from the start. Each band's documents are first held against one of them, which
-joins up dense groups with as many comparisons as members. Only pairs that are still apart are then
-enumerated.
+Equal sets are one node from the start. Each band's documents are first held against one of them, its leader, which
+joins up dense groups with as many comparisons as members. Of the pairs that are still apart, only those are
+compared that share enough of what sets them off from the leader.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.llm.components import connected_components
-from tablewright.llm.jaccard_join import shingle_sets, similar_pairs
+from tablewright.llm.jaccard_join import overlapping, sets_of, shingle_sets, similar_pairs
 from tablewright.llm.scratch import Scratch
 from tablewright.llm.words import mix
 from tablewright.sources.tables import read_table
@@ -120,6 +120,45 @@ def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "pa", "pb").mapInArrow(compare, T.StructType([pairs.schema["a"], pairs.schema["b"]]))
 
 
+def _bands(nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """``(band, id, n, leader, leader_n)``: the members of each band that several nodes share. It is led by the one that meets most others
+    over all its bands, which is likely to be in the middle of a dense group."""
+    entries = nodes.select(F.explode("bands").alias("band"), "id", "n")
+    lists = scratch.keep(entries.join(entries.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "band"))
+    meets = lists.groupBy("id").agg(F.sum("members").alias("meets"))
+    leaders = lists.join(meets, "id").groupBy("band").agg(F.max(F.struct("meets", "id", "n")).alias("x"))
+    return scratch.keep(lists.drop("members").join(leaders.select("band", F.col("x.id").alias("leader"), F.col("x.n").alias("leader_n")), "band"))
+
+
+def _pairs_apart(placed: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """The pairs ``(a, b)`` that share a band, have different roots and can be similar, from how they differ from the band's leader.
+
+    Sets are similar if few shingles are in only one of them, and those are just the shingles in only one of their differences from a
+    third set. Of two documents with different roots one at least is too far from the leader to be similar to it, so the other must share
+    some of its differences. These are ordered, those found under one root first, then rare ones. All before the first shared one are
+    unmatched, which rules out nearly all pairs of a group of texts made from one.
+    """
+    members = scratch.keep(placed.select("leader", "id", "n", "root").distinct())
+    leaders = members.where("id = leader").select("leader", F.col("n").alias("leader_n"), F.col("root").alias("main"))
+    differ = (members.where("id != leader").join(leaders, "leader").join(sets, "id").join(sets.select(F.col("id").alias("leader"), F.col("shingles").alias("theirs")), "leader")
+              .select("leader", "id", "n", "leader_n", "root", (F.col("root") == F.col("main")).alias("near"),
+                      F.concat(F.array_except("shingles", "theirs"), F.array_except("theirs", "shingles")).alias("differences")))
+    single = scratch.keep(differ.withColumn("d", F.size("differences")).withColumn("h", F.explode("differences")).drop("differences"))
+    common = single.groupBy("leader", "h").agg(F.count(F.lit(1)).alias("count"), F.min("root").alias("r0"), F.max("root").alias("r1")).where("r0 != r1")
+    ordered = (single.join(common.drop("r0", "r1"), ["leader", "h"]).groupBy("leader", "id", "n", "leader_n", "root", "near", "d")
+               .agg(F.sort_array(F.collect_list(F.struct("count", "h"))).alias("shared")))
+    entries = ordered.select("*", F.posexplode("shared").alias("at", "x")).withColumn("before", F.col("d") - F.size("shared") + F.col("at"))
+    # Places too late for any partner: one near the leader needs a partner that is not, the others one of a similar size.
+    late = F.when(F.col("near"), (100 + percent) * (2 * F.col("before") - F.col("d")) > (100 - percent) * (F.col("n") - F.col("leader_n")))
+    entries = scratch.keep(entries.where(~late.otherwise(percent * F.col("before") > (100 - percent) * F.col("n")))
+                           .select("leader", F.col("x.h").alias("h"), "id", "n", "root", "near", "d", "before"))
+    other = entries.select("leader", "h", *(F.col(c).alias(f"{c}2") for c in ("id", "n", "root", "near", "d", "before")))
+    unmatched = F.col("before") + F.col("before2") + F.abs(F.col("d") - F.col("before") - F.col("d2") + F.col("before2"))
+    pairs = entries.where("not near").join(other, ["leader", "h"]).where(
+        (F.col("root") != F.col("root2")) & (F.col("near2") | (F.col("id") < F.col("id2"))) & ((100 + percent) * unmatched <= (100 - percent) * (F.col("n") + F.col("n2"))))
+    return pairs.select(F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 4, percent: int = 80) -> DataFrame:
     """Per row of ``docs``: its key, ``n_shingles``, ``component_id``, the smallest key that it reaches over links
     between similar documents, and ``kept``, true for the document with that key.
@@ -134,23 +173,17 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     signed = scratch.keep(_signed_documents(docs, size))
     nodes = scratch.keep(signed.where("n > 0").groupBy("key", "key2", "n").agg(
         F.min("id").alias("id"), F.min("doc").alias("doc"), F.first("bands").alias("bands"), F.first("places").alias("places")))
-    entries = nodes.select(F.explode("bands").alias("band"), "id", "n")
-    shared = entries.groupBy("band").agg(F.count(F.lit(1)).alias("members"), F.min("id").alias("leader"), F.min_by("n", "id").alias("leader_n")).where("members > 1")
-    lists = scratch.keep(entries.join(shared.drop("members"), "band"))
-
-    fits = lambda n, n2: 100 * F.least(n, n2) >= percent * F.greatest(n, n2)
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        return similar_pairs(scratch.keep(_likely(pairs.distinct(), nodes, percent)), docs, size, percent, scratch)
+    lists = _bands(nodes, scratch)
+    led = lists.where((F.col("id") != F.col("leader")) & (100 * F.least("n", "leader_n") >= percent * F.greatest("n", "leader_n")))
+    led = led.select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
+    links = similar_pairs(scratch.keep(_likely(led, nodes, percent)), docs, size, percent, scratch)
 
-    links = linked(lists.where((F.col("id") != F.col("leader")) & fits(F.col("n"), F.col("leader_n"))).select(F.col("leader").alias("a"), F.col("id").alias("b")))
-    roots = connected_components(links, scratch)
-    placed = lists.select("band", "id", "n").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    apart = placed.groupBy("band").agg(F.min("root").alias("r0"), F.max("root").alias("r1")).where("r0 != r1").select("band")
+    placed = lists.drop("leader_n").join(connected_components(links, scratch), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    apart = placed.where("id != leader").groupBy("band").agg(F.min("root").alias("r0"), F.max("root").alias("r1")).where("r0 != r1").select("band")
     placed = scratch.keep(placed.join(apart, "band", "left_semi"))
-    other = placed.select("band", *(F.col(c).alias(f"{c}2") for c in ("id", "n", "root")))
-    rest = placed.join(other, "band").where((F.col("id") < F.col("id2")) & (F.col("root") != F.col("root2")) & fits(F.col("n"), F.col("n2")))
-    links = links.unionByName(linked(rest.select(F.col("id").alias("a"), F.col("id2").alias("b"))))
+    sets = scratch.keep(sets_of(docs, scratch.keep(placed.select("id").distinct()), size))
+    rest = scratch.keep(_likely(_pairs_apart(placed, sets, percent, scratch), nodes, percent))
+    links = links.unionByName(scratch.keep(overlapping(rest, sets, percent)))
 
     grouped = scratch.keep(nodes.join(connected_components(links, scratch), "id", "left").select("key", "key2", "doc", F.coalesce("root", "id").alias("root")))
     names = grouped.groupBy("root").agg(F.min("doc").alias("component_id"))

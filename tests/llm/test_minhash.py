@@ -59,6 +59,22 @@ def test_families_match_all_pairs(spark):
     assert len({c for *_, c, _ in want}) > 30 and groups(spark, rows) == want
 
 
+def test_large_family_is_compared_in_proportion_to_its_size(spark, monkeypatch):
+    """Made-up versions of one text, about half of them too far from it: nearly all pairs are alike, but less than 0.8."""
+    r, compared, likely = random.Random(5), [], minhash._likely
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return likely(pairs, *rest)
+
+    monkeypatch.setattr(minhash, "_likely", counted)
+    base = [f"w{i}" for i in range(150)]
+    rows = [(k, edited(r, base, r.randrange(12))) for k in range(600)]
+    want = plain(rows)
+    assert 100 < len({c for *_, c, _ in want}) < 500 and groups(spark, rows) == want
+    assert sum(compared) < 10 * len(rows)
+
+
 def test_missing_ids_and_empty_table(spark):
     got = minhash.near_duplicate_groups(spark.createDataFrame([(None, "a b", ""), (4, "a b", ""), (None, "c", ""), (None, None, "")], DOCS)).collect()
     assert sorted(((r.doc_id, r.component_id, r.kept) for r in got), key=str) == [(4, 4, True), (None, 4, False), (None, None, True), (None, None, True)]
