log_text_load_job: find each line's file name with one short search

Symptom: Loading log files spent most of its CPU time on naming the file of each line, not on cleaning lines.
Evidence: Over 1,515,000 lines the stage that reads and cleans the text took 109 s of JVM CPU. Its plan decoded the file's path three times and ran the name pattern twice for every line, each time through all folders of the path.
Fix: The path is decoded once and the pattern runs once, on the last three parts of the path. Patterns given by the caller still see the whole path. The count per file still reads two small columns of the stored rows, as it reports what was stored.
Effect: at 1 GB of input CPU 1158 -> 506 s, shuffle 1.89 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 4.09 GB, longest task 30 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6952 -> 2116 s, shuffle 11.34 -> 11.34 GB, spill 0.00 -> 0.00 GB, read 24.55 -> 24.55 GB, longest task 41 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1407 -> 512 s, shuffle 1.89 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 4.09 -> 4.09 GB, longest task 42 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -39,6 +39,8 @@ def scan_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",",
 
 #: The last folder and the log file, such as web1/access.log, which may itself be a folder of parts.
 LOG_NAME = r"([^/]+/[^/]+\.log)(?:/part-[^/]*)?$"
+#: So many parts at the end of a path can belong to LOG_NAME.
+LOG_NAME_PARTS = 3
 
 
 def with_file_names(texts: DataFrame, name: str = LOG_NAME) -> DataFrame:
@@ -49,8 +51,11 @@ def with_file_names(texts: DataFrame, name: str = LOG_NAME) -> DataFrame:
     """
     # Paths arrive percent-encoded, but with a plain plus sign.
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    found = F.regexp_extract(path, name, 1)
-    return texts.select(F.col("value").alias("line"), F.when(found != "", found).otherwise(path).alias("source_file"))
+    # This runs for every line, and a pattern takes long to fail in the many folders above a log file.
+    searched = F.substring_index("_path", "/", -LOG_NAME_PARTS) if name == LOG_NAME else F.col("_path")
+    # Path and name are columns of their own, as an expression used twice would be worked out twice.
+    found = texts.select("value", path.alias("_path")).select("value", "_path", F.regexp_extract(searched, name, 1).alias("_name"))
+    return found.select(F.col("value").alias("line"), F.when(F.col("_name") != "", F.col("_name")).otherwise(F.col("_path")).alias("source_file"))
 
 
 def scan_named_lines(spark: SparkSession, folder: str, name: str = LOG_NAME) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.plans import stored_log, weblog
+from tablewright.sources.text import scan_named_lines
 
 
 def line(time, course="video/7", ip="192.0.2.1", sent="120"):
@@ -100,3 +101,22 @@ def test_growth_replaces_only_its_week(spark, tmp_path, out):
     assert {str(r.week) for r in spark.read.parquet(table).select("week").distinct().collect()} == {"2024-03-11", "2024-03-18"}
     plan = stored_log.course_growth(clean, "2024-03-11")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "day#" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_lines_are_named_after_their_file(spark, tmp_path):
+    names = {"web1/a.log": "web1/a.log", "web 2/50%+b.log": "web 2/50%+b.log", "deep/down/web3/c.log/part-0.txt": "web3/c.log", "w.log/part-1.log": "logs/w.log",
+             "web4/d.txt": None, "web5/e.log/other": None}
+    for path in names:
+        (tmp_path / "logs" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "logs" / path).write_text(f"{path}\n\n")
+    lines = scan_named_lines(spark, f"{tmp_path}/logs")
+    assert {r.line: r.source_file for r in lines.where("line != ''").collect()} == {k: v or f"file:{tmp_path}/logs/{k}" for k, v in names.items()}
+    assert lines.count() == 2 * len(names)
+    far = scan_named_lines(spark, f"{tmp_path}/logs", r"(deep/.*)/part-").where("line like 'deep%'")
+    assert far.first().source_file == "deep/down/web3/c.log"
+
+
+def test_a_path_is_searched_once_for_a_line(spark, tmp_path):
+    (tmp_path / "a.log").write_text("x\n")
+    plan = weblog.parse_access_log(scan_named_lines(spark, str(tmp_path)))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("regexp_extract(") == plan.count("UrlCodec.decode(") == 1
