live_visitor_sessions: form sessions only from rows that can have ended

Symptom: Every batch shuffled all rows still open several times, and the open rows of visitors who never pause grew with every day of the log.
Evidence: Over 1,515,000 lines 985 MB were shuffled, 126 MB of them to write the arriving files. Joins that carry session starts across days ran twice, and 4,765,752 open rows were passed on over nine batches.
Fix: Rows not older than the oldest time still in order are passed on without forming sessions. Older rows of a session that goes on become one row for each course. Session totals are added up once per batch and used for both the closed and the open sessions.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1243 -> 1316 s, shuffle 6.65 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.71 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 9572 -> 5444 s, shuffle 94.83 -> 36.40 GB, spill 0.00 -> 0.00 GB, read 14.23 -> 13.67 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 608 -> 403 MB; with hot keys, at 1 GB of input CPU 1346 -> 1088 s, shuffle 6.65 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.71 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -2,8 +2,10 @@
 
 Log files arrive in the order of the day in their name. A line is late if it is more than a day older than the newest line of
 any earlier file day; it goes to a table of its own. So a session that ended before the oldest time still in order is closed.
-What is open is kept per address, second and course. Each batch reads what the one before left open and leaves the rest to the
-next, so a batch that runs again after a stop finds what it needs and writes the same once more.
+What is open is kept per address, second and course. A batch forms sessions only from rows older than that time, as nothing newer
+can have ended, and passes newer rows on as they are. Of a session that goes on, older rows are put together into one for each
+course, so a visitor who never pauses doesn't leave more behind with every day. Each batch reads what the one before left open, so
+a batch that runs again after a stop finds what it needs and writes the same once more.
 """
 
 from __future__ import annotations
@@ -17,13 +19,14 @@ from tablewright.session import materialize
 from tablewright.streaming import runner
 from tablewright.streaming.weblog_stream import LOG_SCHEMA
 
-OPEN_SCHEMA = "ip string, epoch bigint, course_type string, course_id bigint, requests bigint, traffic bigint"
+OPEN_SCHEMA = "ip string, epoch bigint, course_type string, course_id bigint, requests bigint, traffic bigint, started bigint"
 DAYS_SCHEMA = "file_day string, newest bigint"
 SESSION_SCHEMA = "ip string, session_start bigint, session_end bigint, requests bigint, total_traffic bigint, courses bigint"
 LATE_SCHEMA = f"{weblog.CLEAN_SCHEMA}, source_file string"
 #: Stands for the day of files without one, which arrive last.
 NO_DAY = "~"
-OPEN = ["ip", "epoch", "course_type", "course_id", "requests", "traffic"]
+#: ``started`` is set where older rows of a session were put together at its latest second so far: the session's start.
+OPEN = ["ip", "epoch", "course_type", "course_id", "requests", "traffic", "started"]
 
 
 def _kept(spark: SparkSession, table: str, schema: str, epoch: int) -> DataFrame:
@@ -33,11 +36,20 @@ def _kept(spark: SparkSession, table: str, schema: str, epoch: int) -> DataFrame
     return spark.read.schema(f"{schema}, {runner.EPOCH_COL} long").parquet(table).where(F.col(runner.EPOCH_COL) == epoch).drop(runner.EPOCH_COL)
 
 
+def _per_second(rows: DataFrame) -> DataFrame:
+    """One row for each address, second and course."""
+    return rows.groupBy("ip", "epoch", "course_type", "course_id").agg(
+        F.sum("requests").alias("requests"), F.sum("traffic").alias("traffic"), F.min("started").alias("started"))
+
+
 def _sessions(rows: DataFrame, gap: int) -> tuple[DataFrame, DataFrame]:
-    """Rows with their ``session_start``, and one row for each session (see ``SESSION_SCHEMA``)."""
-    rows = assign_sessions(rows, "ip", "epoch", gap)
-    return rows, rows.groupBy("ip", "session_start").agg(
-        F.max("epoch").alias("session_end"), F.sum("requests").alias("requests"), F.sum("traffic").alias("total_traffic"), F.count_distinct("course_type", "course_id").alias("courses"))
+    """One row for each session and course, and one for each session (see ``SESSION_SCHEMA``); ``run`` links the two."""
+    rows = assign_sessions(materialize(_per_second(rows)), "ip", "epoch", gap).withColumnRenamed("session_start", "run")
+    courses = materialize(rows.groupBy("ip", "run", "course_type", "course_id").agg(
+        F.min(F.coalesce("started", "epoch")).alias("first"), F.max("epoch").alias("last"), F.sum("requests").alias("requests"), F.sum("traffic").alias("traffic")))
+    return courses, courses.groupBy("ip", "run").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("requests").alias("requests"), F.sum("traffic").alias("total_traffic"),
+        F.count(F.lit(1)).alias("courses"))
 
 
 def start_live_sessions(spark: SparkSession, source, table: str, checkpoint: str, gap_minutes: int = 30, late_hours: int = 24,
@@ -57,16 +69,16 @@ def start_live_sessions(spark: SparkSession, source, table: str, checkpoint: str
         dated = lines.join(F.broadcast(days.select("file_day", "oldest")), "file_day").withColumn("late", F.coalesce(F.col("epoch") < F.col("oldest"), F.lit(False)))
         write["late"](dated.where("late").select(*weblog.CLEAN_COLUMNS, "source_file"), epoch)
 
-        new = dated.where("not late").select("ip", "epoch", "course_type", "course_id", F.lit(1).cast("long").alias("requests"), "traffic")
-        rows = (_kept(session, f"{table}/open", OPEN_SCHEMA, epoch - 1).unionByName(new).groupBy("ip", "epoch", "course_type", "course_id")
-                .agg(F.sum("requests").alias("requests"), F.sum("traffic").alias("traffic")))
-        rows, sessions = _sessions(materialize(rows), gap)
+        new = dated.where("not late").select("ip", "epoch", "course_type", "course_id", F.lit(1).cast("long").alias("requests"), "traffic", F.lit(None).cast("long").alias("started"))
         # Lines to come belong to the latest file day or a later one.
-        oldest = days.agg(F.max_by("oldest", "file_day")).first()[0]
-        ended = F.lit(False) if oldest is None else F.col("session_end") + gap < oldest
-        sessions = materialize(sessions.withColumn("ended", ended))
-        write["sessions"](sessions.where("ended").drop("ended"), epoch)
-        write["open"](rows.join(sessions.where("not ended").select("ip", "session_start"), ["ip", "session_start"], "left_semi").select(*OPEN), epoch)
+        oldest = F.lit(days.agg(F.max_by("oldest", "file_day")).first()[0]).cast("long")
+        is_old = F.coalesce(F.col("epoch") < oldest, F.lit(False))
+        left = _kept(session, f"{table}/open", OPEN_SCHEMA, epoch - 1)
+        courses, sessions = _sessions(left.unionByName(new).where(is_old), gap)
+        sessions = materialize(sessions.withColumn("ended", F.col("session_end") + gap < oldest))
+        write["sessions"](sessions.where("ended").drop("run", "ended"), epoch)
+        going_on = sessions.where("not ended").select("ip", "run", F.col("session_end").alias("epoch"), F.col("session_start").alias("started"))
+        write["open"](left.where(~is_old).unionByName(_per_second(new.where(~is_old))).unionByName(courses.join(going_on, ["ip", "run"]).select(*OPEN)), epoch)
         write["days"](days.select("file_day", "newest"), epoch)
 
     lines = runner.read_stream(spark, source, LOG_SCHEMA, max_files_per_trigger)

@@ -31,3 +31,21 @@ def test_sessions_close_and_late_lines_are_kept(spark, tmp_path):
     assert_same_rows(rows_of_spark(session_stream.read_sessions(spark, table, ended=True)), SESSIONS, "sessions")
     late = session_stream.read_late_lines(spark, table).collect()
     assert sorted((r.day, r.time, r.source_file) for r in late) == [("2024-03-05", "11:59:59", "web1/access-20240307.log"), ("2024-03-06", "11:59:59", "web1/other.log")]
+
+
+def test_a_visitor_who_never_pauses_leaves_little_behind(spark, tmp_path):
+    """Requests every half hour over four file days, at two courses in turn, are one session; one line comes in two batches."""
+    landing, table = f"{tmp_path}/landing", f"{tmp_path}/table"
+    kept = []
+    for day in range(5, 9):
+        lines = [line(f"{day:02}/03/2024:{n // 2:02}:{n % 2 * 30:02}:00", course=f"video/{n % 2}") for n in range(48)]
+        for part in (lines, lines[-1:]):
+            rows = [(text, f"web1/access-202403{day:02}.log") for text in part]
+            spark.createDataFrame(rows, "line string, source_file string").coalesce(1).write.mode("append").parquet(landing)
+            runner.run_to_end(session_stream.start_live_sessions(spark, landing, table, f"{tmp_path}/c"))
+        last = max(runner.epochs(spark, f"{table}/days"))
+        kept.append(spark.read.parquet(f"{table}/open").where(f"epoch_id = {last}").selectExpr("count(distinct epoch)").first()[0])
+    assert kept == [48, 96, 98, 98]  # the seconds of the last two days, and one for all before
+    assert session_stream.read_sessions(spark, table).count() == 0
+    session = ("192.0.2.1", "2024-03-05 00:00:00", "2024-03-08 23:30:00", 4 * 49, 4 * 490, 2)
+    assert_same_rows(rows_of_spark(session_stream.read_sessions(spark, table, ended=True)), [session], "sessions")
