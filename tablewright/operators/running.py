rating_history_features: build each history from the ratings alone

Symptom: Far more was shuffled than read, although every rating only gets four more columns.
Evidence: Over 1,319,462 rating lines 387 MB were shuffled, in 27 exchanges with 8 joins. The history of users was built on ratings already joined with that of movies, so this join ran again for each use, and daily totals shuffled the ratings by second first.
Fix: Both histories start from the stored distinct ratings, and daily totals are added up straight from them.
Effect: at 1 GB of input CPU 772 -> 492 s, shuffle 3.83 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 3428 -> 2387 s, shuffle 22.77 -> 16.69 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 1141 -> 755 MB; with hot keys, at 1 GB of input CPU 635 -> 611 s, shuffle 3.83 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -29,12 +29,13 @@ def running(df: DataFrame, key: str, order: str, value: str, aggs: dict[str, str
 def known_before(events: DataFrame, key: str, time: str, value: str, bucket: int = 86400) -> DataFrame:
     """``(key, time, known, mean)``: the number and mean of the values that ``key`` had strictly before ``time``.
 
-    One row for each time at which the key has an event. Events are added up per time and bucket of times first. Windows run over
+    One row for each time at which the key has an event. Events are added up per time and per bucket of times first. Windows run over
     the times inside one bucket, and over the buckets of a key, so no task sorts all events of a busy key.
     """
-    times = events.groupBy(key, time).agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_sum")).withColumn("_bucket", F.floor(F.col(time) / bucket))
+    bucket_of, totals = F.floor(F.col(time) / bucket).alias("_bucket"), (F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_sum"))
+    times = events.groupBy(key, time).agg(*totals).select("*", bucket_of)
     before = lambda window, name: F.coalesce(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    buckets = times.groupBy(key, "_bucket").agg(F.sum("_n").alias("_n"), F.sum("_sum").alias("_sum"))
+    buckets = events.groupBy(key, bucket_of).agg(*totals)  # not from the times, which would be shuffled a second time for it
     earlier, inside = Window.partitionBy(key).orderBy("_bucket"), Window.partitionBy(key, "_bucket").orderBy(time)
     buckets = buckets.select(key, "_bucket", before(earlier, "_n").alias("_n0"), before(earlier, "_sum").alias("_sum0"))
     known = F.col("_n0") + before(inside, "_n")

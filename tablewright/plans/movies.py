@@ -328,11 +328,12 @@ def rating_time_cutoff_split(spark: SparkSession, data_dir: str, cutoff: int = 1
 
 def rating_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct rating with the number and mean of the ratings that its movie and its user had before that second."""
-    ratings = materialize(clean_ratings(spark, data_dir).distinct())
+    ratings = features = materialize(clean_ratings(spark, data_dir).distinct())
     for name in ("movie", "user"):
+        # From the ratings alone: with the columns joined so far, their join would run again for every use.
         history = known_before(ratings, f"{name}_id", "timestamp", "rating")
-        ratings = ratings.join(history.withColumnsRenamed({"known": f"{name}_ratings", "mean": f"{name}_mean"}), [f"{name}_id", "timestamp"])
-    return ratings.select(*RATING_COLUMNS, "movie_ratings", "movie_mean", "user_ratings", "user_mean")
+        features = features.join(history.withColumnsRenamed({"known": f"{name}_ratings", "mean": f"{name}_mean"}), [f"{name}_id", "timestamp"])
+    return features.select(*RATING_COLUMNS, "movie_ratings", "movie_mean", "user_ratings", "user_mean")
 
 
 # --------------------------------------------------------------------------------------

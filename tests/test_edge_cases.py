@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.ipv4 import ipv4_to_number
 from tablewright.operators.intervals import disjoint_segments, lookup_segment
 from tablewright.operators.ranking import rank_variants, top_k_with_gap
+from tablewright.operators.running import known_before
 from tablewright.operators.runs import day_runs_summary, label_day_runs
 from tablewright.operators.sessions import assign_sessions
 from tablewright.plans import geo, movies, scores, weblog
@@ -228,3 +229,11 @@ def test_day_without_traffic_has_no_traffic_share(spark, tmp_path):
     line = LINE.format(t="19/07/2024:14:25:36 +0800", b=0, u="http://www.coursehub.example/article/7734")
     spark.createDataFrame([(line, "f")], "line string, source_file string").write.parquet(f"{tmp_path}/access_log.parquet")
     assert [(r.visit_share, r.traffic_share) for r in weblog.course_type_daily_share(spark, str(tmp_path)).collect()] == [(1.0, None)]
+
+
+def test_known_before_with_missing_keys_times_and_values(spark):
+    """A missing time counts as before all others and gives no row; a missing value counts but is not in the sum."""
+    day = 86400
+    rows = [("a", 10, 1.0), ("a", 10, 1.0), ("a", 20, None), ("a", day, 4.0), ("a", 3 * day + 5, 2.0), ("b", None, 3.0), ("b", 7, 5.0), (None, 7, 9.0), ("c", 1, None), ("c", 2, 1.0)]
+    found = known_before(spark.createDataFrame(rows, "k string, t long, v double"), "k", "t", "v").collect()
+    assert sorted(map(tuple, found)) == [("a", 10, 0, None), ("a", 20, 2, 1.0), ("a", day, 3, 2 / 3), ("a", 3 * day + 5, 4, 1.5), ("b", 7, 1, 3.0), ("c", 1, 0, None), ("c", 2, 1, 0.0)]

@@ -1,5 +1,7 @@
 """Physical plans: the properties the jobs rely on to scale."""
 
+import re
+
 from support import data_root
 from tablewright.plans import geo, movies, scores, weblog
 
@@ -49,3 +51,10 @@ def test_duplicate_search_shuffles_hashes_before_lines(spark):
     assert "xxhash64(line" in p
     assert "hashpartitioning(_h" in p
     assert "LeftSemi" in p
+
+
+def test_rating_history_shuffles_the_ratings_once_for_each_use(spark):
+    """By movie and second: to add them up, to join them and to be joined."""
+    p = plan(movies.rating_history_features(spark, folder()))
+    for key in ("movie_id", "user_id"):
+        assert len(re.findall(rf"Exchange hashpartitioning\({key}#\d+, timestamp", p)) <= 3
