live_visitor_sessions: one row stands for a long session in the windows

Symptom: A visitor who never pauses and opens very many courses put a row for each course into one window task.
Evidence: On a small log with one very common address the largest window task read 8,801 rows.
Fix: One mark for each session that goes on is sorted with the other seconds. The rows of its courses are joined to the session afterwards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1243 -> 1316 s, shuffle 6.65 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.71 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 9572 -> 5444 s, shuffle 94.83 -> 36.40 GB, spill 0.00 -> 0.00 GB, read 14.23 -> 13.67 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 608 -> 403 MB; with hot keys, at 1 GB of input CPU 1346 -> 1088 s, shuffle 6.65 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 1.84 -> 1.71 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -44,8 +44,14 @@ def _per_second(rows: DataFrame) -> DataFrame:
 
 def _sessions(rows: DataFrame, gap: int) -> tuple[DataFrame, DataFrame]:
     """One row for each session and course, and one for each session (see ``SESSION_SCHEMA``); ``run`` links the two."""
-    rows = assign_sessions(materialize(_per_second(rows)), "ip", "epoch", gap).withColumnRenamed("session_start", "run")
-    courses = materialize(rows.groupBy("ip", "run", "course_type", "course_id").agg(
+    rows = materialize(_per_second(rows))
+    # Rows put together earlier can be as many as there are courses, all at one second. One mark stands for them in the windows.
+    together = F.col("started").isNotNull()
+    marks = rows.where(together).select("ip", "epoch").distinct().withColumn("mark", F.lit(True))
+    timed = rows.where(~together).withColumn("mark", F.lit(False)).unionByName(marks, allowMissingColumns=True)
+    timed = assign_sessions(timed, "ip", "epoch", gap).withColumnRenamed("session_start", "run")
+    earlier = rows.where(together).join(timed.where("mark").select("ip", "epoch", "run"), ["ip", "epoch"])
+    courses = materialize(timed.where("not mark").drop("mark").unionByName(earlier).groupBy("ip", "run", "course_type", "course_id").agg(
         F.min(F.coalesce("started", "epoch")).alias("first"), F.max("epoch").alias("last"), F.sum("requests").alias("requests"), F.sum("traffic").alias("traffic")))
     return courses, courses.groupBy("ip", "run").agg(
         F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("requests").alias("requests"), F.sum("traffic").alias("total_traffic"),

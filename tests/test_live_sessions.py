@@ -33,10 +33,16 @@ def test_sessions_close_and_late_lines_are_kept(spark, tmp_path):
     assert sorted((r.day, r.time, r.source_file) for r in late) == [("2024-03-05", "11:59:59", "web1/access-20240307.log"), ("2024-03-06", "11:59:59", "web1/other.log")]
 
 
-def test_a_visitor_who_never_pauses_leaves_little_behind(spark, tmp_path):
+def test_a_visitor_who_never_pauses_leaves_little_behind(spark, tmp_path, monkeypatch):
     """Requests every half hour over four file days, at two courses in turn, are one session; one line comes in two batches."""
     landing, table = f"{tmp_path}/landing", f"{tmp_path}/table"
-    kept = []
+    kept, at_once = [], []
+
+    def assign(rows, *args, real=session_stream.assign_sessions):
+        at_once.append(max((r["count"] for r in rows.groupBy("ip", "epoch").count().collect()), default=0))
+        return real(rows, *args)
+
+    monkeypatch.setattr(session_stream, "assign_sessions", assign)
     for day in range(5, 9):
         lines = [line(f"{day:02}/03/2024:{n // 2:02}:{n % 2 * 30:02}:00", course=f"video/{n % 2}") for n in range(48)]
         for part in (lines, lines[-1:]):
@@ -49,3 +55,4 @@ def test_a_visitor_who_never_pauses_leaves_little_behind(spark, tmp_path):
     assert session_stream.read_sessions(spark, table).count() == 0
     session = ("192.0.2.1", "2024-03-05 00:00:00", "2024-03-08 23:30:00", 4 * 49, 4 * 490, 2)
     assert_same_rows(rows_of_spark(session_stream.read_sessions(spark, table, ended=True)), [session], "sessions")
+    assert max(at_once) == 1  # no row for each course where windows sort the seconds
